@@ -75,3 +75,26 @@ def approx_daily_active_names(spark: SparkSession, folder: str) -> DataFrame:
     merges fixed-size sketches instead of shuffling every distinct name."""
     return _dated(spark, folder).groupBy("day").agg(
         F.greatest(F.approx_count_distinct("name", 0.01), F.lit(1)).cast("long").alias("est_active"))
+
+
+# DuckDB statements of the same results over tables registered under their own names.
+
+_ACCESS_NAMES = """
+WITH recs AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", decode(value) AS line
+  FROM log_records WHERE topic = 'access-lines' AND value IS NOT NULL),
+named AS (SELECT *, string_split(line, ',')[2] AS name, string_split(line, ',')[1] AS day_text FROM recs),
+blocked AS (SELECT DISTINCT name FROM blocked_names WHERE listed)"""
+
+UNBLOCKED_ACCESS_LINES_SQL = _ACCESS_NAMES + """
+SELECT "partition", "offset", line FROM named
+WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM blocked)"""
+
+ACCESS_LINES_FLAGGED_SQL = _ACCESS_NAMES + """
+SELECT "partition", "offset", name, coalesce(name IN (SELECT name FROM blocked), false) AS listed FROM named"""
+
+DAILY_DISTINCT_UNBLOCKED_NAMES_SQL = _ACCESS_NAMES + """
+, kept AS (SELECT name, CASE WHEN regexp_full_match(day_text, '[0-9]{8}')
+                             THEN try_strptime(day_text, '%Y%m%d')::DATE END AS day
+           FROM named WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM blocked))
+SELECT day, count(DISTINCT name) AS active, count(*) AS lines FROM kept WHERE day IS NOT NULL GROUP BY day"""

@@ -30,3 +30,19 @@ def sequence_prefix_values(spark: SparkSession, folder: str) -> DataFrame:
     earlier = F.col("running") - F.coalesce(ok, F.lit(0))
     return numbered.select("send_id", F.concat(earlier.cast("string"), F.lit(":"), F.col("payload"))
                            .alias("prefixed"))
+
+
+# DuckDB statements of the same results over tables registered under their own names.
+
+DELIVERY_STATS_SQL = """
+WITH a AS (SELECT *, CASE WHEN ok AND acked_at IS NOT NULL THEN epoch_ms(acked_at) - epoch_ms(sent_at) END AS ms
+           FROM send_acks)
+SELECT topic, count(*) AS sends, count(*) FILTER (WHERE ok) AS ok_sends, count(*) FILTER (WHERE NOT ok) AS failed,
+       min(ms) AS min_ms, max(ms) AS max_ms, avg(ms) AS avg_ms
+FROM a GROUP BY topic"""
+
+PREFIXED_PAYLOADS_SQL = """
+SELECT send_id,
+       coalesce(sum(ok::INTEGER) OVER (ORDER BY sent_at, send_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                0)::BIGINT::VARCHAR || ':' || payload AS prefixed
+FROM send_acks"""

@@ -110,3 +110,61 @@ def bulk_upsert_routed(spark: SparkSession, folder: str) -> DataFrame:
     out.write.mode("errorifexists").partitionBy("_index").parquet(f"{root}/collections")
     result = spark.read.parquet(f"{root}/collections")
     return result.select("_index", "_id", *PATCH_FIELDS)
+
+
+# DuckDB statements of the same results over tables registered under their own names.
+
+_FEED = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM doc_patches
+           WHERE op = '{op}' AND target_index = 'trace_docs' AND doc_id IS NOT NULL)"""
+
+_MERGED = """,
+m AS (SELECT doc_id,
+        arg_max(application_name, seq) FILTER (WHERE application_name IS NOT NULL) AS application_name,
+        arg_max(name, seq) FILTER (WHERE name IS NOT NULL) AS name,
+        arg_max(contrast_status, seq) FILTER (WHERE contrast_status IS NOT NULL) AS contrast_status,
+        arg_max(content_body, seq) FILTER (WHERE content_body IS NOT NULL) AS content_body,
+        arg_max(order_id, seq) FILTER (WHERE order_id IS NOT NULL) AS order_id,
+        arg_max(remark, seq) FILTER (WHERE remark IS NOT NULL) AS remark
+      FROM p GROUP BY doc_id)"""
+
+PUT_RESULT_SQL = _FEED.format(op="index") + """,
+latest AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1)
+SELECT _id, demo_id, agent_start_time, application_name, name, contrast_status, content_body, order_id
+FROM trace_docs WHERE _id NOT IN (SELECT doc_id FROM latest)
+UNION ALL
+SELECT doc_id, NULL::BIGINT, NULL::TIMESTAMPTZ, application_name, name, contrast_status, content_body, order_id
+FROM latest"""
+
+UPDATE_RESULT_SQL = _FEED.format(op="update") + _MERGED + """
+SELECT t._id, coalesce(m.application_name, t.application_name), coalesce(m.name, t.name),
+       coalesce(m.contrast_status, t.contrast_status), coalesce(m.content_body, t.content_body),
+       coalesce(m.order_id, t.order_id), m.remark
+FROM trace_docs t LEFT JOIN m ON m.doc_id = t._id"""
+
+UPSERT_RESULT_SQL = _FEED.format(op="upsert") + _MERGED + """
+SELECT coalesce(t._id, m.doc_id) AS _id, coalesce(m.application_name, t.application_name),
+       coalesce(m.name, t.name), coalesce(m.contrast_status, t.contrast_status),
+       coalesce(m.content_body, t.content_body), coalesce(m.order_id, t.order_id), m.remark
+FROM trace_docs t FULL OUTER JOIN m ON m.doc_id = t._id"""
+
+DELETE_RESULT_SQL = _FEED.format(op="delete") + """
+SELECT _id, demo_id, application_name FROM trace_docs WHERE _id NOT IN (SELECT doc_id FROM p)"""
+
+BULK_UPSERT_RESULT_SQL = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM doc_patches
+           WHERE target_index IS NOT NULL AND target_index <> '' AND doc_id IS NOT NULL),
+m AS (SELECT target_index AS _index, doc_id AS _id,
+        arg_max(application_name, seq) FILTER (WHERE application_name IS NOT NULL) AS application_name,
+        arg_max(name, seq) FILTER (WHERE name IS NOT NULL) AS name,
+        arg_max(contrast_status, seq) FILTER (WHERE contrast_status IS NOT NULL) AS contrast_status,
+        arg_max(content_body, seq) FILTER (WHERE content_body IS NOT NULL) AS content_body,
+        arg_max(order_id, seq) FILTER (WHERE order_id IS NOT NULL) AS order_id,
+        arg_max(remark, seq) FILTER (WHERE remark IS NOT NULL) AS remark
+      FROM p GROUP BY 1, 2),
+t AS (SELECT 'trace_docs' AS _index, * FROM trace_docs)
+SELECT coalesce(t._index, m._index) AS _index, coalesce(t._id, m._id) AS _id,
+       coalesce(m.application_name, t.application_name), coalesce(m.name, t.name),
+       coalesce(m.contrast_status, t.contrast_status), coalesce(m.content_body, t.content_body),
+       coalesce(m.order_id, t.order_id), m.remark
+FROM t FULL OUTER JOIN m ON m._index = t._index AND m._id = t._id"""

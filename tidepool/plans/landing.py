@@ -36,3 +36,33 @@ def numbers_file_top5(spark: SparkSession, folder: str) -> DataFrame:
         .select(parse_long("token").alias("value")).filter(F.col("value").isNotNull())
     top = global_top_n(values, [F.col("value").desc()], 5)
     return top.select(F.col("rank").cast("int"), "value")
+
+
+# DuckDB statements of the same results over tables registered under their own names.
+
+_COMMA_WORDS = """
+WITH w AS (SELECT path, unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+                                    ELSE string_split(rtrim(line, ','), ',') END) AS word
+           FROM landed_lines)"""
+
+COMMA_WORD_COUNTS_SQL = _COMMA_WORDS + """
+SELECT word, count(*) AS count FROM w GROUP BY word"""
+
+COMMA_WORD_COUNTS_PER_FILE_SQL = _COMMA_WORDS + """
+SELECT path, word, count(*) AS count FROM w GROUP BY path, word"""
+
+LINE_TOKENS_SQL = """
+SELECT path, line_no, t AS tokens, len(t)::INTEGER AS n_tokens FROM (
+  SELECT path, line_no,
+         CASE WHEN line = '' THEN [''] WHEN rtrim(line, ', ' || chr(9)) = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(rtrim(line, ', ' || chr(9)), '[, \\t]') END AS t
+  FROM landed_lines)"""
+
+TOP5_NUMBERS_SQL = """
+WITH tok AS (
+  SELECT unnest(CASE WHEN l = '' THEN [''] WHEN rtrim(l, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(l, ' '), ' ') END) AS t
+  FROM (SELECT lower(line) AS l FROM landed_lines WHERE regexp_extract(path, '([^/]*)$', 1) LIKE 'nums-%')),
+v AS (SELECT try_cast(t AS BIGINT) AS value FROM tok WHERE regexp_full_match(t, '[+-]?[0-9]+'))
+SELECT rank::INTEGER AS rank, value FROM (
+  SELECT value, row_number() OVER (ORDER BY value DESC) AS rank FROM v WHERE value IS NOT NULL) WHERE rank <= 5"""

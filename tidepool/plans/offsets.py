@@ -72,3 +72,54 @@ def log_assign_even_partitions(spark: SparkSession, folder: str) -> DataFrame:
     recs = log(spark, folder, [JSON_TOPIC]).filter(even_partition())
     recs = distinct_records(recs.select("partition", "offset", "timestamp", "value"), ["partition", "offset"])
     return decoded(recs, key=None).select("partition", "offset", "timestamp", "value_str")
+
+
+# DuckDB statements of the same results over tables registered under their own names.
+
+_CURRENT = """
+current AS (
+  SELECT group_id, topic, "partition", last_offset FROM offset_store
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
+                             ORDER BY committed_at DESC, last_offset DESC) = 1)"""
+
+PARTITION_PROGRESS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS next_offset,
+       count(DISTINCT "offset") AS records
+FROM log_records GROUP BY topic, "partition\""""
+
+CURRENT_COMMITS_SQL = "WITH" + _CURRENT + """
+SELECT group_id, topic, "partition", last_offset, last_offset + 1 AS next_offset FROM current"""
+
+RECORDS_TO_RESUME_SQL = "WITH" + _CURRENT + """,
+recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_records)
+SELECT r.topic, r."partition", r."offset", r."timestamp", r."key", r.value
+FROM recs r LEFT JOIN (SELECT * FROM current WHERE group_id = 'ingest-main') c USING (topic, "partition")
+WHERE r."offset" >= coalesce(c.last_offset + 1, 0)"""
+
+GROUP_LAG_SQL = "WITH" + _CURRENT + """,
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM log_records GROUP BY 1, 2),
+grid AS (SELECT g.group_id, e.* FROM (SELECT DISTINCT group_id FROM offset_store) g CROSS JOIN ends e)
+SELECT grid.group_id, grid.topic, grid."partition", end_offset,
+       coalesce(c.last_offset + 1, 0) AS committed_next, end_offset - coalesce(c.last_offset + 1, 0) AS lag
+FROM grid LEFT JOIN current c USING (group_id, topic, "partition")"""
+
+STORE_AFTER_FULL_INGEST_SQL = "WITH" + _CURRENT + """,
+processed AS (SELECT 'ingest-main' AS group_id, topic, "partition", max("offset") AS last_offset
+              FROM log_records GROUP BY topic, "partition")
+SELECT * FROM processed
+UNION ALL
+SELECT c.* FROM current c ANTI JOIN processed p USING (group_id, topic, "partition")"""
+
+RECENT_RECORDS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", "key", value
+FROM log_records
+WHERE epoch_us(TIMESTAMPTZ '2026-03-09 00:00:00+00') - epoch_us("timestamp") < 10000000"""
+
+SUBSCRIBED_DECODED_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+       decode("key") AS key_str, decode(value) AS value_str
+FROM log_records WHERE topic IN ('text-lines', 'json-messages')"""
+
+EVEN_PARTITIONS_SQL = """
+SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", decode(value) AS value_str
+FROM log_records WHERE topic = 'json-messages' AND "partition" % 2 = 0"""

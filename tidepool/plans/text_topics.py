@@ -119,3 +119,72 @@ def top_keys_per_window(spark: SparkSession, folder: str) -> DataFrame:
                                 keys=["key"], measures={"records": F.lit(1)})
     ranked = top_n(counted, ["window_start"], [F.col("records").desc(), F.col("key")], 5)
     return ranked.select("window_start", F.col("rank").cast("int"), "key", "records")
+
+
+# DuckDB statements of the same results over tables registered under their own names.
+
+_TEXT_RECORDS = """
+WITH recs AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", decode(value) AS line
+  FROM log_records WHERE topic = 'text-lines' AND value IS NOT NULL)"""
+
+_SPACE_TOKENS = """CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+  ELSE string_split(rtrim(line, ' '), ' ') END"""
+
+_COMMA_TOKENS = """CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+  ELSE string_split(rtrim(line, ','), ',') END"""
+
+_WORD_TOKENS = "list_filter(regexp_split_to_array(lower(line), '[^a-z0-9_]+'), lambda x: x <> '')"
+
+NORMALIZED_TOKENS_SQL = _TEXT_RECORDS + f"""
+SELECT "partition", "offset", {_WORD_TOKENS} AS tokens FROM recs"""
+
+SPACE_WORD_COUNTS_SQL = _TEXT_RECORDS + f"""
+, words AS (SELECT unnest({_SPACE_TOKENS}) AS word FROM recs)
+SELECT word, count(*) AS count FROM words GROUP BY word"""
+
+WHOLE_VALUE_COUNTS_SQL = _TEXT_RECORDS + """
+SELECT line AS value, count(*) AS count FROM recs GROUP BY line"""
+
+FIVE_SECOND_BATCH_WORD_COUNTS_SQL = _TEXT_RECORDS + f"""
+, words AS (SELECT epoch_ms("timestamp") // 5000 * 5000 AS b, unnest({_SPACE_TOKENS}) AS word FROM recs)
+SELECT to_timestamp(b / 1000) AS batch_start, word, count(*) AS count FROM words GROUP BY b, word"""
+
+TRAILING_30S_EVERY_20S_WORD_COUNTS_SQL = _TEXT_RECORDS + f"""
+, words AS (SELECT epoch_ms("timestamp") AS ms, unnest({_COMMA_TOKENS}) AS word FROM recs),
+ends AS (SELECT word, unnest(range((ms // 20000 + 1) * 20000, ms + 30001, 20000)) AS e FROM words)
+SELECT to_timestamp(e / 1000) AS window_end, word, count(*) AS count FROM ends GROUP BY e, word"""
+
+_SLIDING_600_20_COUNTS = _TEXT_RECORDS + f"""
+, words AS (SELECT epoch_ms("timestamp") AS ms, unnest({_WORD_TOKENS}) AS word FROM recs),
+starts AS (SELECT word, unnest(range(ms // 20000 * 20000 - 580000, ms // 20000 * 20000 + 1, 20000)) AS s
+           FROM words),
+counts AS (SELECT s, word, count(*) AS count FROM starts GROUP BY s, word)"""
+
+WINDOW_TOP5_WORDS_SQL = _SLIDING_600_20_COUNTS + """
+SELECT to_timestamp(s / 1000) AS window_start, to_timestamp((s + 600000) / 1000) AS window_end,
+       rank::INTEGER AS rank, word, count
+FROM (SELECT *, row_number() OVER (PARTITION BY s ORDER BY count DESC, word) AS rank FROM counts)
+WHERE rank <= 5"""
+
+WINDOW_TOP3_WORDS_PER_LETTER_SQL = _SLIDING_600_20_COUNTS + """
+SELECT to_timestamp(s / 1000) AS window_start, to_timestamp((s + 600000) / 1000) AS window_end,
+       letter, rank::INTEGER AS rank, word, count
+FROM (SELECT *, left(word, 1) AS letter,
+             row_number() OVER (PARTITION BY s, left(word, 1) ORDER BY count DESC, word) AS rank FROM counts)
+WHERE rank <= 3"""
+
+GLOBAL_TOP20_WORDS_SQL = _TEXT_RECORDS + f"""
+, words AS (SELECT unnest({_WORD_TOKENS}) AS word FROM recs),
+counts AS (SELECT word, count(*) AS count FROM words GROUP BY word)
+SELECT rank::INTEGER AS rank, word, count
+FROM (SELECT *, row_number() OVER (ORDER BY count DESC, word) AS rank FROM counts) WHERE rank <= 20"""
+
+WINDOW_TOP5_KEYS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") "timestamp", decode("key") AS k
+  FROM log_records WHERE "key" IS NOT NULL),
+counts AS (SELECT epoch_ms("timestamp") // 600000 * 600000 AS s, k, count(*) AS records FROM recs GROUP BY 1, 2)
+SELECT to_timestamp(s / 1000) AS window_start, rank::INTEGER AS rank, k AS "key", records
+FROM (SELECT *, row_number() OVER (PARTITION BY s ORDER BY records DESC, k) AS rank FROM counts)
+WHERE rank <= 5"""

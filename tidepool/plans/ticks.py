@@ -21,22 +21,28 @@ from tidepool.operators.sessions import sessions
 from tidepool.operators.windows import sliding_aggregate
 from tidepool.plans.common import table, ticks
 
-ARRIVAL_ORDER = [F.col("arrival_time"), F.col("event_id")]
-QUANTITY = F.coalesce(F.col("n"), F.lit(0))
+
+
+def arrival_order() -> list:
+    return [F.col("arrival_time"), F.col("event_id")]
+
+
+def quantity():
+    return F.coalesce(F.col("n"), F.lit(0))
 
 
 def tumbling_window_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Events and quantity per key in 10 s event-time windows."""
     df = ticks(spark, folder, ["key", "n", "event_time"])
     return sliding_aggregate(df, "event_time", "10 seconds", keys=["key"],
-                             measures={"events": F.lit(1), "total": QUANTITY})
+                             measures={"events": F.lit(1), "total": quantity()})
 
 
 def sliding_window_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Events and quantity per key in 60 s event-time windows sliding every 10 s."""
     df = ticks(spark, folder, ["key", "n", "event_time"])
     return sliding_aggregate(df, "event_time", "60 seconds", "10 seconds", keys=["key"],
-                             measures={"events": F.lit(1), "total": QUANTITY})
+                             measures={"events": F.lit(1), "total": quantity()})
 
 
 def subsecond_sliding_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +52,7 @@ def subsecond_sliding_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = table(spark, folder, "tick_events").select("key", "n", "arrival_time")
     out = sliding_aggregate(df, "arrival_time", "2500 ms", "500 ms", keys=["key"],
-                            measures={"rows": F.lit(1), "total": QUANTITY})
+                            measures={"rows": F.lit(1), "total": quantity()})
     return out.select("key", "window_start", "rows", "total")
 
 
@@ -80,7 +86,7 @@ def session_stats_per_key(spark: SparkSession, folder: str) -> DataFrame:
 def numbered_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Events per key in arrival order with ``ordinal`` and ``running`` quantity."""
     df = ticks(spark, folder, ["key", "n", "arrival_time"])
-    return running_totals(df, ["key"], ARRIVAL_ORDER, F.col("n"), time_chunk("arrival_time", "60 seconds"))
+    return running_totals(df, ["key"], arrival_order(), F.col("n"), time_chunk("arrival_time", "60 seconds"))
 
 
 def category_running_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +118,7 @@ def running_grand_total(spark: SparkSession, folder: str) -> DataFrame:
     Computed per 10-second arrival chunk plus the totals of earlier chunks, never in one task.
     """
     df = ticks(spark, folder, ["n", "arrival_time"])
-    out = running_totals(df, [], ARRIVAL_ORDER, F.col("n"), time_chunk("arrival_time", "10 seconds"))
+    out = running_totals(df, [], arrival_order(), F.col("n"), time_chunk("arrival_time", "10 seconds"))
     return out.select("event_id", "arrival_time", F.col("running").alias("grand_total"))
 
 
@@ -163,3 +169,111 @@ def hourly_tick_volume(spark: SparkSession, folder: str) -> DataFrame:
     df = ticks(spark, folder, ["n", "event_time"])
     return date_histogram(df, "event_time", "1 hour", "+08:00", measures={"quantity": F.col("n")},
                           count_name="events")
+
+
+# DuckDB statements of the same results over tables registered under their own names.
+
+_DISTINCT_TICKS = "WITH t AS (SELECT DISTINCT ON (event_id) * FROM tick_events)"
+
+TEN_SECOND_WINDOW_SUMS_SQL = _DISTINCT_TICKS + """
+SELECT "key", to_timestamp(w / 1000) AS window_start, to_timestamp((w + 10000) / 1000) AS window_end,
+       count(*) AS events, coalesce(sum(n), 0)::BIGINT AS total
+FROM (SELECT "key", n, epoch_ms(event_time) // 10000 * 10000 AS w FROM t WHERE event_time IS NOT NULL)
+GROUP BY "key", w"""
+
+MINUTE_WINDOWS_EVERY_10S_SUMS_SQL = _DISTINCT_TICKS + """
+, s AS (SELECT "key", n, unnest(range(epoch_ms(event_time) // 10000 * 10000 - 50000,
+                                     epoch_ms(event_time) // 10000 * 10000 + 1, 10000)) AS w
+        FROM t WHERE event_time IS NOT NULL)
+SELECT "key", to_timestamp(w / 1000) AS window_start, to_timestamp((w + 60000) / 1000) AS window_end,
+       count(*) AS events, coalesce(sum(n), 0)::BIGINT AS total
+FROM s GROUP BY "key", w"""
+
+SUBSECOND_ARRIVAL_WINDOW_SUMS_SQL = """
+WITH s AS (SELECT "key", n, unnest(range(epoch_ms(arrival_time) // 500 * 500 - 2000,
+                                        epoch_ms(arrival_time) // 500 * 500 + 1, 500)) AS w
+           FROM tick_events)
+SELECT "key", to_timestamp(w / 1000) AS window_start, count(*) AS "rows", coalesce(sum(n), 0)::BIGINT AS total
+FROM s GROUP BY "key", w"""
+
+_EVENT_SESSIONS = _DISTINCT_TICKS + """
+, e AS (SELECT "key", n, event_time, epoch_ms(event_time) AS ms FROM t WHERE event_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN ms - lag(ms) OVER (PARTITION BY "key" ORDER BY ms) <= 3000 THEN 0 ELSE 1 END AS fresh
+      FROM e),
+g AS (SELECT *, sum(fresh) OVER (PARTITION BY "key" ORDER BY ms, fresh DESC ROWS UNBOUNDED PRECEDING) AS sid FROM f),
+sessions AS (SELECT "key", min(event_time) AS session_start, max(event_time) + INTERVAL 3 SECOND AS session_end,
+                    count(*) AS events, coalesce(sum(n), 0)::BIGINT AS total
+             FROM g GROUP BY "key", sid)"""
+
+EVENT_TIME_SESSIONS_SQL = _EVENT_SESSIONS + """
+SELECT * FROM sessions"""
+
+SESSION_STATS_SQL = _EVENT_SESSIONS + """
+SELECT "key", count(*) AS sessions, sum(events)::BIGINT AS events, max(events) AS max_events,
+       avg(epoch_ms(session_end) - epoch_ms(session_start)) / 1000.0 AS avg_seconds
+FROM sessions GROUP BY "key\""""
+
+ARRIVAL_TIME_SESSIONS_SQL = _DISTINCT_TICKS + """
+, e AS (SELECT "key", n, arrival_time, epoch_ms(arrival_time) AS ms FROM t),
+f AS (SELECT *, CASE WHEN ms - lag(ms) OVER (PARTITION BY "key" ORDER BY ms) <= 10000 THEN 0 ELSE 1 END AS fresh
+      FROM e),
+g AS (SELECT *, sum(fresh) OVER (PARTITION BY "key" ORDER BY ms, fresh DESC ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT "key", min(arrival_time) AS session_start, max(arrival_time) + INTERVAL 10 SECOND AS session_end,
+       count(*) AS events, coalesce(sum(n), 0)::BIGINT AS total
+FROM g GROUP BY "key", sid"""
+
+_NUMBERED = _DISTINCT_TICKS + """
+, num AS (SELECT *, row_number() OVER (PARTITION BY "key" ORDER BY arrival_time, event_id) AS i,
+                 sum(coalesce(n, 0)) OVER (PARTITION BY "key" ORDER BY arrival_time, event_id
+                                           ROWS UNBOUNDED PRECEDING) AS run
+          FROM t)"""
+
+RUNNING_TOTALS_PER_KEY_SQL = _NUMBERED + """
+SELECT event_id, "key", arrival_time, n, run::BIGINT AS running_total FROM num"""
+
+COUNT_BLOCK_SUMS_SQL = _NUMBERED + """
+SELECT "key", (i + 2) // 3 AS block_no, arg_max(event_id, i) AS last_event_id,
+       coalesce(sum(n), 0)::BIGINT AS total
+FROM num GROUP BY "key", (i + 2) // 3 HAVING count(*) = 3"""
+
+SLIDING_COUNT_SUMS_SQL = _NUMBERED + """
+SELECT "key", i AS seq_no, event_id AS last_event_id, least(i, 5)::INTEGER AS events,
+       coalesce(sum(n) OVER (PARTITION BY "key" ORDER BY i ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), 0)::BIGINT
+         AS total
+FROM num QUALIFY i % 2 = 0"""
+
+EVERY_THIRD_RUNNING_TOTAL_SQL = _NUMBERED + """
+SELECT "key", i AS seq_no, event_id AS last_event_id, run::BIGINT AS total FROM num WHERE i % 3 = 0"""
+
+RUNNING_GRAND_TOTAL_SQL = _DISTINCT_TICKS + """
+SELECT event_id, arrival_time,
+       sum(coalesce(n, 0)) OVER (ORDER BY arrival_time, event_id ROWS UNBOUNDED PRECEDING)::BIGINT AS grand_total
+FROM t"""
+
+TOTALS_WITH_GRAND_TOTAL_SQL = _DISTINCT_TICKS + """
+SELECT "key", false AS is_total, coalesce(sum(n), 0)::BIGINT AS total FROM t GROUP BY "key"
+UNION ALL
+SELECT NULL, true, coalesce(sum(n), 0)::BIGINT FROM t"""
+
+LATEST_QUANTITY_SQL = """
+SELECT "key", event_id, arrival_time, n FROM tick_events WHERE n IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY "key" ORDER BY arrival_time DESC, event_id DESC) = 1"""
+
+TOP5_QUANTITIES_PER_KEY_SQL = _DISTINCT_TICKS + """
+SELECT "key", rank::INTEGER AS rank, event_id, n
+FROM (SELECT *, row_number() OVER (PARTITION BY "key" ORDER BY n DESC, event_id) AS rank
+      FROM t WHERE n IS NOT NULL)
+WHERE rank <= 5"""
+
+DISTINCT_EVENTS_PER_KEY_SQL = """
+SELECT "key", count(DISTINCT event_id) AS events FROM tick_events GROUP BY "key\""""
+
+HOURLY_VOLUME_UTC8_SQL = _DISTINCT_TICKS + """
+, c AS (SELECT (epoch_ms(event_time) + 28800000) // 3600000 AS b, count(*) AS events,
+               coalesce(sum(n), 0) AS quantity
+        FROM t WHERE event_time IS NOT NULL GROUP BY b),
+r AS (SELECT unnest(range(min(b), max(b) + 1)) AS b FROM c)
+SELECT to_timestamp((r.b * 3600000 - 28800000) / 1000) AS bucket_start,
+       strftime(make_timestamp(r.b * 3600000 * 1000), '%Y-%m-%d %H:00') AS label,
+       coalesce(events, 0)::BIGINT AS events, coalesce(quantity, 0)::BIGINT AS quantity
+FROM r LEFT JOIN c USING (b)"""

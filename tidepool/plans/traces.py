@@ -140,3 +140,72 @@ def step_latency_stats_per_app(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("steps"), F.min("s.elapsed_ms").alias("min_ms"),
         F.max("s.elapsed_ms").alias("max_ms"), F.avg("s.elapsed_ms").alias("avg_ms"),
         F.count_if(F.col("s.status").isNotNull() & (F.col("s.status") != 0)).alias("failed"))
+
+
+# DuckDB statements of the same results over tables registered under their own names.
+
+TRACE_SCAN_SQL = """
+SELECT _id, _version, demo_id, application_name, contrast_status, agent_start_time, steps FROM trace_docs"""
+
+TRACE_PROJECTION_SQL = "SELECT _id, agent_start_time, name, order_id FROM trace_docs"
+
+DOCS_FOR_DELETE_IDS_SQL = """
+SELECT _id, demo_id, application_name, name FROM trace_docs
+WHERE _id IN (SELECT doc_id FROM doc_patches WHERE op = 'delete' AND doc_id IS NOT NULL)"""
+
+NEWEST_1000_IN_DAY_SQL = """
+WITH hits AS (SELECT _id, agent_start_time, application_name FROM trace_docs
+              WHERE agent_start_time >= TIMESTAMPTZ '2026-03-04 00:00:00+00'
+                AND agent_start_time < TIMESTAMPTZ '2026-03-05 00:00:00+00')
+SELECT rank::INTEGER AS rank, _id, agent_start_time, application_name, (SELECT count(*) FROM hits) AS total
+FROM (SELECT *, row_number() OVER (ORDER BY agent_start_time DESC, _id) AS rank FROM hits) WHERE rank <= 1000"""
+
+HIT_COUNTS_SQL = """
+SELECT 'all' AS query, count(*) AS hits FROM trace_docs
+UNION ALL SELECT 'status_ge_2', count(*) FROM trace_docs WHERE contrast_status >= 2"""
+
+APPLICATION_TERMS_SQL = """
+SELECT _id, application_name FROM trace_docs
+WHERE application_name IN ('ledger-gateway', 'order-svc', 'auth-edge')"""
+
+CONJUNCTION_SQL = """
+SELECT _id, application_name, agent_start_time, contrast_status FROM trace_docs
+WHERE application_name IN ('ledger-gateway', 'cart-svc')
+  AND agent_start_time >= TIMESTAMPTZ '2026-03-03 00:00:00+00'
+  AND agent_start_time < TIMESTAMPTZ '2026-03-06 00:00:00+00'
+  AND contrast_status >= 1"""
+
+NESTED_STEP_MATCHES_SQL = """
+SELECT _id, m::INTEGER AS matching_steps FROM (
+  SELECT _id, len(list_filter(steps, lambda s: s.op = 'db.query' AND s.elapsed_ms >= 100 AND s.status <> 0)) AS m
+  FROM trace_docs) WHERE m > 0"""
+
+STATUS_STATS_SQL = """
+SELECT count(contrast_status) AS count, min(contrast_status) AS min, max(contrast_status) AS max,
+       avg(contrast_status) AS avg, coalesce(sum(contrast_status), 0)::BIGINT AS sum FROM trace_docs"""
+
+LEDGER_STATUS_STATS_SQL = STATUS_STATS_SQL + " WHERE application_name = 'ledger-gateway'"
+
+_LOCAL_STARTS = """
+WITH l AS (SELECT make_timestamp((epoch_ms(agent_start_time) + 28800000) * 1000) AS lt
+           FROM trace_docs WHERE agent_start_time IS NOT NULL)"""
+
+MONTHLY_STARTS_UTC8_SQL = _LOCAL_STARTS + """,
+c AS (SELECT date_trunc('month', lt) AS b, count(*) AS doc_count FROM l GROUP BY 1),
+r AS (SELECT unnest(range(min(b), max(b) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS b FROM c)
+SELECT to_timestamp((epoch_ms(r.b) - 28800000) / 1000) AS bucket_start, strftime(r.b, '%Y-%m-%d') AS label,
+       coalesce(doc_count, 0)::BIGINT AS doc_count
+FROM r LEFT JOIN c USING (b)"""
+
+WEEKLY_STARTS_UTC8_SQL = _LOCAL_STARTS + """,
+c AS (SELECT date_trunc('week', lt) AS b, count(*) AS doc_count FROM l GROUP BY 1),
+r AS (SELECT unnest(range(min(b), max(b) + INTERVAL 1 DAY, INTERVAL 7 DAY)) AS b FROM c)
+SELECT to_timestamp((epoch_ms(r.b) - 28800000) / 1000) AS bucket_start, strftime(r.b, '%Y-%m-%d') AS label,
+       coalesce(doc_count, 0)::BIGINT AS doc_count
+FROM r LEFT JOIN c USING (b)"""
+
+STEP_LATENCY_SQL = """
+WITH s AS (SELECT application_name, unnest(steps) AS st FROM trace_docs)
+SELECT application_name, count(*) AS steps, min(st.elapsed_ms) AS min_ms, max(st.elapsed_ms) AS max_ms,
+       avg(st.elapsed_ms) AS avg_ms, count(*) FILTER (WHERE st.status IS NOT NULL AND st.status <> 0) AS failed
+FROM s WHERE st IS NOT NULL AND st.elapsed_ms IS NOT NULL GROUP BY application_name"""

@@ -63,3 +63,30 @@ def append_mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     both = tr.unionByName(us, allowMissingColumns=True)
     return both.select(generated_id(F.col("origin"), F.col("origin_id")).alias("_id"),
                        "origin", "origin_id", "name", "application_name", "gender", "age")
+
+
+# DuckDB statements of the same results over tables registered under their own names.
+
+_AGE_HISTOGRAM = """
+WITH c AS (SELECT floor((age - {off}) / 10)::BIGINT AS b, count(*) AS doc_count
+           FROM user_docs WHERE age IS NOT NULL GROUP BY 1),
+r AS (SELECT unnest(range(min(b), max(b) + 1)) AS b FROM c)
+SELECT r.b * 10 + {off} AS bucket, coalesce(doc_count, 0)::BIGINT AS doc_count FROM r LEFT JOIN c USING (b)"""
+
+AGE_HISTOGRAM_SQL = _AGE_HISTOGRAM.format(off=0)
+AGE_HISTOGRAM_OFFSET_5_SQL = _AGE_HISTOGRAM.format(off=5)
+
+USER_FILTER_BUCKETS_SQL = """
+SELECT 'gender' AS bucket, count(*) FILTER (WHERE gender = 'female') AS doc_count FROM user_docs
+UNION ALL SELECT 'age', count(*) FILTER (WHERE age = 30) FROM user_docs
+UNION ALL SELECT 'addr', count(*) FILTER (WHERE addr = '12 Elm Row') FROM user_docs"""
+
+ANY_FIELD_IS_ONE_SQL = """
+SELECT 'string_1' AS probe, cid FROM user_docs WHERE name = '1' OR gender = '1' OR addr = '1'
+UNION ALL
+SELECT 'int_1', cid FROM user_docs WHERE cid = 1 OR age = 1 OR _version = 1"""
+
+TRACES_AND_USERS_SQL = """
+SELECT 'trace_docs' AS _index, _id, name, contrast_status, NULL::INTEGER AS age FROM trace_docs
+UNION ALL
+SELECT 'user_docs', cid::VARCHAR, name, NULL::INTEGER, age FROM user_docs"""
