@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tidepool.plans import access, acks, changes, landing, offsets, text_topics, ticks, traces, users
+from tidepool.plans import (access, acks, changes, landing, offsets, streams, text_topics, ticks, traces,
+                            users)
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -72,6 +73,10 @@ CASES = [
     (changes.upsert_documents, changes.UPSERT_RESULT_SQL),
     (changes.delete_documents, changes.DELETE_RESULT_SQL),
     (changes.bulk_upsert_routed, changes.BULK_UPSERT_RESULT_SQL),
+    (streams.stateful_word_count, streams.COMMA_WORD_TOTALS_SQL),
+    (streams.sql_word_count_per_batch, streams.COMMA_WORD_COUNTS_PER_5S_SQL),
+    (streams.exactly_once_log_ingest, streams.DISTINCT_LOG_RECORDS_SQL),
+    (streams.stream_snapshot_totals, streams.TICK_TOTALS_SQL),
 ]
 
 

@@ -40,15 +40,10 @@ def numbers_file_top5(spark: SparkSession, folder: str) -> DataFrame:
 
 # DuckDB statements of the same results over tables registered under their own names.
 
-_COMMA_WORDS = """
+COMMA_WORD_COUNTS_PER_FILE_SQL = """
 WITH w AS (SELECT path, unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
                                     ELSE string_split(rtrim(line, ','), ',') END) AS word
-           FROM landed_lines)"""
-
-COMMA_WORD_COUNTS_SQL = _COMMA_WORDS + """
-SELECT word, count(*) AS count FROM w GROUP BY word"""
-
-COMMA_WORD_COUNTS_PER_FILE_SQL = _COMMA_WORDS + """
+           FROM landed_lines)
 SELECT path, word, count(*) AS count FROM w GROUP BY path, word"""
 
 LINE_TOKENS_SQL = """
