@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from tidepool.plans import (access, acks, changes, landing, offsets, streams, text_topics, ticks, traces,
@@ -83,3 +84,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(rows_of_spark(job(spark, sf001)), rows_of_duck(duck_sf001, sql))
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
+    """The copy with nulls, repeated rows and repeated keys."""
+    try:
+        expected = rows_of_duck(duck_odd, sql)
+    except duckdb.InvalidInputException as err:
+        pytest.skip(f"DuckDB cannot decode this input: {err}")
+    assert_same_rows(rows_of_spark(job(spark, odd)), expected)
