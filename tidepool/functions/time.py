@@ -54,14 +54,25 @@ def instant(us: Column) -> Column:
 
 
 def floor_to(us: Column, width_us: int, origin_us: int = 0) -> Column:
-    """Start of the ``width``-long bucket holding ``us``, buckets aligned at ``origin``."""
-    return F.floor((us - F.lit(origin_us)) / F.lit(width_us)).cast("long") * F.lit(width_us) + F.lit(origin_us)
+    """Start of the ``width``-long bucket holding ``us``, buckets aligned at ``origin``.
+
+    Exact integer arithmetic (``pmod`` is never negative), also before the epoch.
+    """
+    return us - F.pmod(us - F.lit(origin_us), F.lit(width_us))
+
+
+def bucket_number(us: Column, width_us: int, origin_us: int = 0) -> Column:
+    """Index of the ``width``-long bucket holding ``us``: floor division, exact.
+
+    The numerator is an exact multiple of the width, so the quotient is an exact integer.
+    """
+    return ((floor_to(us, width_us, origin_us) - F.lit(origin_us)) / F.lit(width_us)).cast("long")
 
 
 def local_date(ts: Column | str, zone: str) -> Column:
     """Calendar date of an instant at a fixed offset."""
     us = micros(ts) + F.lit(offset_micros(zone))
-    return F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(bucket_number(us, MICROS_PER_DAY).cast("int"))
 
 
 def date_start_instant(d: Column, zone: str) -> Column:

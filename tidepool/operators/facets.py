@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import (MICROS_PER_DAY, date_start_instant, duration_micros, instant,
-                                     local_date, micros, offset_micros)
+from tidepool.functions.time import (MICROS_PER_DAY, bucket_number, date_start_instant, duration_micros,
+                                     instant, local_date, micros, offset_micros)
 
 _BLOCK = 4096
 
@@ -82,7 +82,7 @@ def _calendar_bucket(ts: str, interval: str, zone: str) -> tuple[Column, Column]
         return num, date_start_instant(F.make_date(F.col("b").cast("int"), F.lit(1), F.lit(1)), zone)
     width = duration_micros(interval if interval != "hour" else "1 hour")
     shift = offset_micros(zone)
-    num = F.floor((micros(ts) + F.lit(shift)) / F.lit(width)).cast("long")
+    num = bucket_number(micros(ts) + F.lit(shift), width)
     return num, instant(F.col("b") * F.lit(width) - F.lit(shift))
 
 

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import duration_micros, micros
+from tidepool.functions.time import bucket_number, duration_micros, micros
 
 
 def time_chunk(ts: str, width: str | int = "60 seconds") -> Column:
-    """A chunk number that grows with ``ts``: the instant floored to ``width``."""
-    return F.floor(micros(ts) / F.lit(duration_micros(width))).cast("long")
+    """A chunk number that grows with ``ts``: the index of its ``width``-long interval."""
+    return bucket_number(micros(ts), duration_micros(width))
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[Column | str], value: Column,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import duration_micros, instant, micros
+from tidepool.functions.time import bucket_number, duration_micros, instant, micros
 
 
 def sessions(df: DataFrame, keys: list[str], ts: str, gap: str | int,
@@ -27,7 +27,7 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap: str | int,
     rows = (df.filter(F.col(ts).isNotNull())
             .select(*keys, micros(ts).alias("_t"),
                     *[F.coalesce(c, F.lit(0)).alias(name) for name, c in measures.items()])
-            .withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_us)).cast("long")))
+            .withColumn("_c", bucket_number(F.col("_t"), chunk_us)))
     within = Window.partitionBy(*keys, "_c").orderBy("_t")
     prev = F.lag("_t").over(within)
     rows = rows.withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev > gap_us), 1).otherwise(0))

@@ -18,7 +18,8 @@ from tidepool.functions.time import duration_micros, floor_to, instant, micros
 
 
 def _ceil_to(us: Column, width: int, origin: int) -> Column:
-    return F.ceil((us - F.lit(origin)) / F.lit(width)).cast("long") * F.lit(width) + F.lit(origin)
+    """Smallest ``origin + k * width`` at or after ``us`` (exact integer arithmetic)."""
+    return floor_to(us + F.lit(width - 1), width, origin)
 
 
 def pane_sums(df: DataFrame, ts: str, pane_us: int, keys: list[str], measures: dict[str, Column]

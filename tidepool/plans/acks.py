@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import micros
+from tidepool.functions.time import bucket_number, micros
 from tidepool.operators.ordered import running_totals, time_chunk
 from tidepool.plans.common import table
 
@@ -14,7 +14,7 @@ def delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: sends, successes, failures and send-to-acknowledge milliseconds."""
     acks = table(spark, folder, "send_acks")
     ms = F.when(F.col("ok") & F.col("acked_at").isNotNull(),
-                F.floor((micros("acked_at") - micros("sent_at")) / 1000))
+                bucket_number(micros("acked_at") - micros("sent_at"), 1000))
     return acks.groupBy("topic").agg(
         F.count(F.lit(1)).alias("sends"), F.count_if(F.col("ok")).alias("ok_sends"),
         F.count_if(~F.col("ok")).alias("failed"), F.min(ms).cast("long").alias("min_ms"),

@@ -32,11 +32,15 @@ def topic_records(spark: SparkSession, folder: str, topic: str, columns=("timest
 
 
 def ticks(spark: SparkSession, folder: str, columns=None) -> DataFrame:
-    """Tick events with each event_id once (repeats are identical rows)."""
+    """Tick events with each event_id once.
+
+    Repeats are identical rows, so the distinct rows of a projection keeping ``event_id`` are the
+    distinct events; this stays a hash aggregate with a map-side step.
+    """
     df = read_table(spark, folder, "tick_events")
     if columns:
         df = df.select("event_id", *[c for c in columns if c != "event_id"])
-    return df.dropDuplicates(["event_id"])
+    return df.distinct()
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -72,10 +72,17 @@ def even_partition() -> Column:
 def distinct_records(df: DataFrame, id_columns: list[str] | None = None) -> DataFrame:
     """One row per record: a redelivered ``(topic, partition, offset)`` is kept once.
 
-    Redeliveries are identical rows, so any copy will do. Project the columns you need *before*
-    calling this, so the shuffle on the record id carries only those.
+    Redeliveries are identical rows, so the distinct rows of a projection that keeps the record id
+    are the distinct records. Grouping on all projected columns keeps the aggregation hash-based
+    with a partial (map-side) step; keeping "any copy" per id instead would need a sort-based
+    aggregate over the text and byte columns. Project the columns you need first, so the shuffle
+    carries only those.
     """
-    return df.dropDuplicates(id_columns or [c for c in RECORD_ID if c in df.columns])
+    ids = id_columns or [c for c in RECORD_ID if c in df.columns]
+    missing = [c for c in ids if c not in df.columns]
+    if missing:
+        raise ValueError(f"the projection must keep the record id columns {missing}")
+    return df.distinct()
 
 
 def decoded(df: DataFrame, key: str | None = "key_str", value: str | None = "value_str") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidepool.functions.text import split_tokens, utf8
+from tidepool.functions.time import floor_to, instant, micros
 from tidepool.sources.logs import stream_log
 from tidepool.sources.tables import stream_table
 from tidepool.streaming.ledger import BatchLedger
@@ -90,8 +91,7 @@ def sql_counts_per_batch(spark: SparkSession, log_path: str, root: str, separato
     """
     lines = text_topic_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)
     words = lines.select(
-        F.timestamp_micros(F.floor(F.unix_micros("timestamp") / 5_000_000).cast("long") * 5_000_000)
-        .alias("batch_start"),
+        instant(floor_to(micros("timestamp"), 5_000_000)).alias("batch_start"),
         F.explode(split_tokens("line", separators)).alias("word"))
     ledger = BatchLedger(f"{root}/out")
 
@@ -204,13 +204,16 @@ def jdbc_writer(url: str, table: str, properties: dict[str, str] | None = None
 
 
 def per_file_word_counts(spark: SparkSession, text_folder: str, root: str,
-                         writer: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
-    """Comma-separated word counts per landed file, one file per micro-batch, each batch appended
-    once through ``writer`` (default: Parquet under ``root``; ``jdbc_writer`` for a database).
+                         writer: Callable[[DataFrame, str], None] | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Comma-separated word counts per landed file, each micro-batch appended once through
+    ``writer`` (default: Parquet under ``root``; ``jdbc_writer`` for a database).
 
-    Returns the rows landed by the default writer.
+    A file is never split between micro-batches, so counting by (path, word) inside a batch gives
+    each file's own counts however many files a batch holds. Returns the rows landed by the
+    default writer.
     """
-    lines = text_file_stream(spark, text_folder, with_path=True, max_files_per_trigger=1)
+    lines = text_file_stream(spark, text_folder, with_path=True, max_files_per_trigger=max_files_per_trigger)
     ledger = BatchLedger(f"{root}/out")
 
     def count_file(batch: DataFrame, batch_id: int) -> None:
