@@ -45,6 +45,18 @@ def watermarked_window_counts(spark: SparkSession, folder: str) -> DataFrame:
                                           fresh_folder(spark, "tick-windows"))
 
 
+def keyed_count_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-key count windows of 3 ticks kept in keyed streaming state across batches and restarts."""
+    out = jobs.stream_count_window_sums(spark, table_path(folder, "tick_events"), fresh_folder(spark, "tick-blocks"))
+    return out.select("key", "block_no", "last_event_id", "total")
+
+
+def word_leaderboard_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 5 words per 600 s / 20 s window, emitted from the stream as the 1-hour watermark closes
+    each window; records later than the watermark are dropped, windows still open stay unemitted."""
+    return jobs.stream_word_leaderboard(spark, log_path(folder), fresh_folder(spark, "stream-top"))
+
+
 # DuckDB statements of the same results over tables registered under their own names.
 
 _TEXT_COMMA_WORDS = """

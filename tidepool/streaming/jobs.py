@@ -223,3 +223,51 @@ def per_file_word_counts(spark: SparkSession, text_folder: str, root: str,
 
     run_available(lines.writeStream.foreachBatch(count_file), f"{root}/checkpoint")
     return ledger.read(spark, "path string, word string, count long")
+
+
+# Stream forms of windowed rankings and count windows ---------------------------------------
+
+def stream_word_leaderboard(spark: SparkSession, log_path: str, root: str, size: str = "600 seconds",
+                            slide: str = "20 seconds", n: int = 5, delay: str = "1 hour",
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Top-n words per sliding window of the text topic, emitted once the watermark closes it.
+
+    Window counts are streaming state; append mode hands each closed window to ``foreachBatch``
+    exactly once, where it is ranked (ranking is not allowed on a stream itself) and landed through
+    the idempotent ledger. Records later than the watermark delay are dropped, as on a live feed.
+    """
+    from tidepool.functions.text import word_tokens
+    from tidepool.operators.ranking import top_n
+
+    recs = stream_log(spark, log_path, ["text-lines"], max_files_per_trigger=max_files_per_trigger)
+    recs = (recs.filter(F.col("value").isNotNull())
+            .select("topic", "partition", "offset", "timestamp", "value")
+            .withWatermark("timestamp", delay).dropDuplicates(["topic", "partition", "offset"]))
+    words = recs.select("timestamp", F.explode(word_tokens(utf8("value"))).alias("word"))
+    counts = (words.groupBy(F.window("timestamp", size, slide).alias("w"), "word")
+              .agg(F.count(F.lit(1)).alias("count")))
+    ledger = BatchLedger(f"{root}/out")
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        flat = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                            "word", "count")
+        ranked = top_n(flat, ["window_start"], [F.col("count").desc(), F.col("word")], n)
+        ledger.write(ranked.select("window_start", "window_end", F.col("rank").cast("int"), "word", "count"),
+                     batch_id)
+
+    run_available(counts.writeStream.outputMode("append").foreachBatch(rank), f"{root}/checkpoint")
+    return ledger.read(spark, "window_start timestamp, window_end timestamp, rank int, word string, count long")
+
+
+def stream_count_window_sums(spark: SparkSession, tick_path: str, root: str, size: int = 3,
+                             delay: str = "10 minutes", max_files_per_trigger: int | None = None
+                             ) -> DataFrame:
+    """Per-key count windows of ``size`` over the tick stream, kept in keyed state."""
+    from tidepool.streaming.keyed import stream_count_blocks
+
+    ticks = (tick_stream(spark, tick_path, max_files_per_trigger)
+             .withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(["event_id"]))
+    blocks = stream_count_blocks(ticks, size)
+    run_available(blocks.writeStream.format("parquet").option("path", f"{root}/blocks").outputMode("append"),
+                  f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/blocks")

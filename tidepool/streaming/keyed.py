@@ -1,0 +1,54 @@
+"""Keyed state on streams: count windows that carry across micro-batches.
+
+A per-key count window of ``size`` sums each complete block of ``size`` consecutive rows in
+arrival order; the rows of an unfinished block wait in state until later batches complete it.
+The state per key is the rows of the open block (at most ``size - 1``) and the count so far.
+Rows of one key within a batch are sorted by (arrival time, id) before folding, across all Arrow
+chunks of that key, so results do not depend on batch boundaries when batches arrive in order.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from tidepool.operators.callbacks import update_state
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_OUTPUT = "key string, block_no long, last_event_id long, total long"
+BLOCK_STATE = "seen long, open_ids array<long>, open_values array<long>"
+
+
+def count_block_folder(size: int):
+    """The state function for tumbling count windows of ``size`` rows per key."""
+
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "event_id"])
+        if state.exists:
+            seen, ids, values = state.get
+            ids, values = list(ids), list(values)
+        else:
+            seen, ids, values = 0, [], []
+        out = []
+        for event_id, n in zip(rows["event_id"].tolist(), rows["n"].tolist()):
+            seen += 1
+            ids.append(int(event_id))
+            values.append(0 if n is None or pd.isna(n) else int(n))
+            if len(ids) == size:
+                out.append((key[0], seen // size, ids[-1], sum(values)))
+                ids, values = [], []
+        state.update((seen, ids, values))
+        yield pd.DataFrame(out, columns=["key", "block_no", "last_event_id", "total"])
+
+    return fold
+
+
+def stream_count_blocks(ticks: DataFrame, size: int = 3) -> DataFrame:
+    """Per-key count windows of ``size`` on a stream of ``event_id, key, n, arrival_time``."""
+    return update_state(ticks.select("event_id", "key", "n", "arrival_time"), ["key"],
+                        count_block_folder(size), BLOCK_OUTPUT, BLOCK_STATE)
