@@ -240,9 +240,27 @@ def test_versioned_write_rejects_stale_versions(spark):
     target = spark.createDataFrame([("a", 2, "x")], "_id string, _version long, f string")
     writes = spark.createDataFrame([("a", 1, 2, "y"), ("a", 2, 3, "z"), ("a", 3, None, "w"), ("b", 4, None, "n")],
                                    "doc_id string, seq long, version long, f string")
-    out, conflicts = docs.versioned_write(target, writes, "doc_id", ["f"])
-    assert sorted((r._id, r._version, r.f) for r in out.collect()) == [("a", 4, "w"), ("b", 1, "n")]
-    assert [(r.seq, r.stored_version, r.offered_version) for r in conflicts.collect()] == [(1, 2, 2)]
+    for chunk_size in (1, 2, 1 << 20):
+        out, conflicts = docs.versioned_write(target, writes, "doc_id", ["f"], chunk_size=chunk_size)
+        assert sorted((r._id, r._version, r.f) for r in out.collect()) == [("a", 4, "w"), ("b", 1, "n")]
+        assert [(r.seq, r.stored_version, r.offered_version) for r in conflicts.collect()] == [(1, 2, 2)]
+
+
+def test_versioned_write_chunks_agree_on_long_histories(spark):
+    target = spark.createDataFrame([("a", None, "x")], "_id string, _version long, f string")
+    # Made-up write history: versions offered out of order, some missing, some stale.
+    versions = [None, 5, 3, None, 9, 9, None, 2, 12, None, None, 14]
+    writes = spark.createDataFrame([("a", i, v, f"v{i}") for i, v in enumerate(versions)],
+                                   "doc_id string, seq long, version long, f string")
+    results = set()
+    for chunk_size in (1, 3, 5, 1 << 20):
+        out, conflicts = docs.versioned_write(target, writes, "doc_id", ["f"], chunk_size=chunk_size)
+        results.add((tuple(sorted(tuple(r) for r in out.collect())),
+                     tuple(sorted(tuple(r) for r in conflicts.collect()))))
+    assert len(results) == 1
+    (final, rejected), = results
+    assert final == (("a", 14, "v10"),)
+    assert [r[1] for r in rejected] == [2, 5, 7, 11]
 
 
 def test_resume_positions(spark):

@@ -12,9 +12,12 @@ pre-aggregates before the shuffle, so an id with very many patches costs no sing
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import bucket_number
+from tidepool.operators.ordered import running_aggregate
+
 
 def latest_non_null(field: str, order: str) -> Column:
     """The value of ``field`` on the row with the greatest ``order`` among rows where it is set."""
@@ -104,9 +107,13 @@ def apply_feed(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str
     later = later.join(stored, id_col, "left")
     exists_before = F.when(F.col("_r_op") == "index", True).when(F.col("_r_op") == "delete", False) \
         .otherwise(F.coalesce(F.col("_stored"), F.lit(False)))
-    first_upsert = F.min(F.when(F.col(op) == "upsert", F.col(order))).over(Window.partitionBy(id_col))
+    # Position of the first upsert after the reset, per id: an aggregate joined back, so an id with
+    # very many changes is pre-aggregated per task rather than gathered into one window.
+    first_upsert = (later.filter(F.col(op) == "upsert").groupBy(id_col)
+                    .agg(F.min(order).alias("_first_upsert")))
+    later = later.join(first_upsert, id_col, "left")
     applied = later.withColumn("_applies", (F.col(op) == "upsert") | exists_before
-                               | (first_upsert < F.col(order)))
+                               | F.coalesce(F.col("_first_upsert") < F.col(order), F.lit(False)))
     applied = applied.filter("_applies")
     patch = applied.groupBy(id_col).agg(*[latest_non_null(f, order) for f in fields],
                                         F.max(F.col(op) == "upsert").alias("_created"))
@@ -140,7 +147,8 @@ def apply_feed(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str
 
 def versioned_write(target: DataFrame, writes: DataFrame, id_col: str, fields: list[str],
                     version: str = "version", order: str = "seq", target_id: str = "_id",
-                    target_version: str = "_version") -> tuple[DataFrame, DataFrame]:
+                    target_version: str = "_version", chunk_size: int = 1 << 20
+                    ) -> tuple[DataFrame, DataFrame]:
     """Write whole documents with optional versions, in ``order``, each against the state left by
     the writes before it. Returns ``(collection, conflicts)``.
 
@@ -153,11 +161,11 @@ def versioned_write(target: DataFrame, writes: DataFrame, id_col: str, fields: l
     stored = target.select(F.col(target_id).alias(id_col),
                            F.coalesce(F.col(target_version), F.lit(1)).alias("_stored_v"))
     w = writes.join(stored, id_col, "left").withColumn("_stored_v", F.coalesce("_stored_v", F.lit(0)))
-    by_id = Window.partitionBy(id_col).orderBy(order)
-    upto = by_id.rowsBetween(Window.unboundedPreceding, 0)
-    before = by_id.rowsBetween(Window.unboundedPreceding, -1)
-    w = w.withColumn("_a", F.sum(F.col(version).isNull().cast("long")).over(upto))
-    w = w.withColumn("_m", F.max(F.col(version) - F.col("_a")).over(before))
+    # Running aggregates per id in order chunks, so an id with very many writes spreads over tasks.
+    chunk = bucket_number(F.col(order).cast("long"), chunk_size)
+    w = running_aggregate(w, [id_col], [F.col(order)], chunk, F.col(version).isNull().cast("long"), "_a")
+    w = running_aggregate(w, [id_col], [F.col(order)], chunk, F.col(version) - F.col("_a"), "_m",
+                          how="max", inclusive=False)
     current = F.col("_a") - F.col(version).isNull().cast("long") + F.greatest(
         F.col("_stored_v"), F.coalesce(F.col("_m"), F.col("_stored_v")))
     w = w.withColumn("_current", current)

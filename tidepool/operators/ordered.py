@@ -20,6 +20,32 @@ def time_chunk(ts: str, width: str | int = "60 seconds") -> Column:
     return bucket_number(micros(ts), duration_micros(width))
 
 
+def running_aggregate(df: DataFrame, keys: list[str], order: list[Column | str], chunk: Column,
+                      value: Column, out: str, how: str = "sum", inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the running ``sum`` or ``max`` of ``value`` over the key's rows in ``order``,
+    up to and including the row (``inclusive``) or up to the row before it.
+
+    Each (key, chunk) is aggregated by its own window; a small table of per-chunk results gives each
+    chunk the aggregate of all earlier chunks, joined back on (key, chunk). A sum treats null as 0;
+    a max ignores nulls (null when nothing precedes).
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    base = df.withColumn("_chunk", chunk).withColumn("_v", F.coalesce(value, F.lit(0)) if how == "sum" else value)
+    local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    frame = local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    base = base.withColumn("_local", agg("_v").over(frame))
+    by_key = Window.partitionBy(*keys) if keys else Window
+    before = by_key.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (base.groupBy(*keys, "_chunk").agg(agg("_v").alias("_whole"))
+               .select(*keys, "_chunk", agg("_whole").over(before).alias("_earlier")))
+    joined = base.join(earlier, [*keys, "_chunk"], "inner")
+    if how == "sum":
+        result = F.coalesce(F.col("_earlier"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    else:
+        result = F.greatest(F.col("_earlier"), F.col("_local"))
+    return joined.withColumn(out, result).drop("_chunk", "_v", "_local", "_earlier")
+
+
 def running_totals(df: DataFrame, keys: list[str], order: list[Column | str], value: Column,
                    chunk: Column, ordinal: str = "ordinal", running: str = "running") -> DataFrame:
     """Add ``ordinal`` (1-based position within the key) and ``running`` (sum of ``value`` over
