@@ -73,3 +73,24 @@ def test_callbacks_match_builtins(spark):
     fn = callbacks.for_each_batch(lambda b: b.filter("v > 1"), lambda b, i: seen.append((i, b.count())))
     fn(df, 7)
     assert seen == [(7, 2)]
+
+
+def test_counts_stay_within_each_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-batches-")
+    # Batches [a, a, b] and [a]: counts do not carry over.
+    for i, words in enumerate([["a", "a", "b"], ["a"]]):
+        spark.createDataFrame([(w,) for w in words], "word string").coalesce(1).write.parquet(f"{root}/in/f{i}")
+    stream = spark.readStream.schema("word string").option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
+    out = jobs.count_each_batch(stream, "word", f"{root}/job")
+    got = sorted((r.batch_id, r.word, r["count"]) for r in out.collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (1, "a", 1)]
+
+
+def test_created_collection_reads_back_its_schema(spark):
+    from tidepool.operators.documents import create_collection
+
+    root = tempfile.mkdtemp(prefix="collection-")
+    schema = "demo_id bigint, content_body string, agent_start_time timestamp, contrast_status int"
+    made = create_collection(spark, root, schema)
+    assert made.count() == 0
+    assert made.schema.simpleString() == f"struct<{schema.replace(' ', ':').replace(',:', ',')}>"

@@ -19,6 +19,32 @@ from tidepool.functions.time import bucket_number
 from tidepool.operators.ordered import running_aggregate
 
 
+def create_collection(spark, root: str, schema: str) -> DataFrame:
+    """Create an empty collection with a declared schema as the first published snapshot, and
+    return it read back (so the stored schema can be checked)."""
+    from tidepool.streaming.sinks import current_snapshot, publish_snapshot
+
+    publish_snapshot(spark.createDataFrame([], schema), root)
+    return current_snapshot(spark, root)
+
+
+def document_id(*parts: Column) -> Column:
+    """A UUID-formatted id derived from the given columns, the same on every retry of a task."""
+    h = F.sha2(F.concat_ws("\u0000", *parts), 256)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def append(target: DataFrame | None, rows: DataFrame, origin: Column, origin_id: Column,
+           target_id: str = "_id") -> DataFrame:
+    """Append rows of any shape: fields are matched by name, missing ones are null, and each new
+    document gets a generated id derived from its origin (unique when the origin pair is)."""
+    new = rows.withColumn(target_id, document_id(origin, origin_id))
+    if target is None:
+        return new
+    return target.unionByName(new, allowMissingColumns=True)
+
+
 def latest_non_null(field: str, order: str) -> Column:
     """The value of ``field`` on the row with the greatest ``order`` among rows where it is set."""
     present = F.col(field).isNotNull()

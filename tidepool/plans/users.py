@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators import documents as docs
 from tidepool.operators.facets import filter_buckets, numeric_histogram
 from tidepool.operators.filters import any_field_equals
 from tidepool.plans.common import table
@@ -46,13 +47,6 @@ def union_collections_with_index(spark: SparkSession, folder: str) -> DataFrame:
     return tr.unionByName(us, allowMissingColumns=True).select("_index", "_id", "name", "contrast_status", "age")
 
 
-def generated_id(*parts) -> F.Column:
-    """A UUID-formatted id derived from the row's origin, the same on every retry of a task."""
-    h = F.sha2(F.concat_ws("\u0000", *parts), 256)
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
-
-
 def append_mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Traces and users appended into one collection with generated ids; missing fields null."""
     tr = table(spark, folder, "trace_docs").select(
@@ -60,9 +54,9 @@ def append_mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     us = users(spark, folder).select(
         F.lit("user_docs").alias("origin"), F.col("cid").cast("string").alias("origin_id"),
         "name", "gender", "age")
-    both = tr.unionByName(us, allowMissingColumns=True)
-    return both.select(generated_id(F.col("origin"), F.col("origin_id")).alias("_id"),
-                       "origin", "origin_id", "name", "application_name", "gender", "age")
+    both = docs.append(docs.append(None, tr, F.col("origin"), F.col("origin_id")), us,
+                       F.col("origin"), F.col("origin_id"))
+    return both.select("_id", "origin", "origin_id", "name", "application_name", "gender", "age")
 
 
 # DuckDB statements of the same results over tables registered under their own names.

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidepool.functions.text import split_tokens, utf8
 from tidepool.functions.time import floor_to, instant, micros
+from tidepool.sources.files import stream_lines
 from tidepool.sources.logs import stream_log
 from tidepool.sources.tables import stream_table
 from tidepool.streaming.ledger import BatchLedger
@@ -167,25 +168,10 @@ def watermarked_window_counts(spark: SparkSession, tick_path: str, root: str, si
 
 # Landed text files ----------------------------------------------------------------------------
 
-def text_file_stream(spark: SparkSession, folder: str, with_path: bool = False,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """New text files of a landing folder, one row per line, with a declared schema.
-
-    With ``with_path``, files sit in ``path=<name>`` sub-folders and the name becomes a column.
-    """
-    reader = spark.readStream.schema("value STRING, path STRING" if with_path else "value STRING") \
-        .option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if not with_path:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.text(folder)
-
-
 def landed_word_counts(spark: SparkSession, text_folder: str, root: str) -> DataFrame:
     """Comma-separated word counts over every file landed in ``text_folder``; each file counts once
     across restarts (the source records processed files in the checkpoint)."""
-    words = text_file_stream(spark, text_folder).select(F.explode(split_tokens("value", ",")).alias("word"))
+    words = stream_lines(spark, text_folder).select(F.explode(split_tokens("value", ",")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     run_available(counts.writeStream.outputMode("complete").foreachBatch(snapshot_publisher(f"{root}/out")),
                   f"{root}/checkpoint")
@@ -213,7 +199,7 @@ def per_file_word_counts(spark: SparkSession, text_folder: str, root: str,
     each file's own counts however many files a batch holds. Returns the rows landed by the
     default writer.
     """
-    lines = text_file_stream(spark, text_folder, with_path=True, max_files_per_trigger=max_files_per_trigger)
+    lines = stream_lines(spark, text_folder, with_path=True, max_files_per_trigger=max_files_per_trigger)
     ledger = BatchLedger(f"{root}/out")
 
     def count_file(batch: DataFrame, batch_id: int) -> None:
@@ -271,3 +257,22 @@ def stream_count_window_sums(spark: SparkSession, tick_path: str, root: str, siz
     run_available(blocks.writeStream.format("parquet").option("path", f"{root}/blocks").outputMode("append"),
                   f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/blocks")
+
+
+def count_each_batch(stream: DataFrame, key: str, root: str) -> DataFrame:
+    """Count rows per ``key`` within each micro-batch; nothing carries over between batches.
+
+    Returns the landed counts with their ``batch_id``.
+    """
+    ledger = BatchLedger(f"{root}/out")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        ledger.write(batch.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+                     .withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+    run_available(stream.writeStream.foreachBatch(count), f"{root}/checkpoint")
+    return ledger.read(spark_of(stream), f"{key} string, count long, batch_id long")
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession

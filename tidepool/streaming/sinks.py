@@ -68,3 +68,15 @@ def append_log(df: DataFrame, path: str, topic: str, key: str | None, value: str
                     (F.col(key).cast("binary") if key else F.lit(None).cast("binary")).alias("key"),
                     F.col(value).cast("binary").alias("value"))
     out.write.mode("append").parquet(path)
+
+
+def preview(df: DataFrame, n: int = 20, label: str | None = None) -> None:
+    """Print the first rows of a result, optionally under a label."""
+    if label:
+        print(f"== {label} ==")
+    df.show(n, truncate=False)
+
+
+def evaluate_and_discard(df: DataFrame) -> None:
+    """Run the whole plan and drop the rows (Spark's no-op sink), e.g. for load tests."""
+    df.write.format("noop").mode("overwrite").save()
