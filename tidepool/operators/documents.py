@@ -12,11 +12,10 @@ pre-aggregates before the shuffle, so an id with very many patches costs no sing
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import bucket_number
-from tidepool.operators.ordered import running_aggregate
 
 
 def create_collection(spark, root: str, schema: str) -> DataFrame:
@@ -92,6 +91,25 @@ def update_existing(target: DataFrame, patches: DataFrame, id_col: str, fields:
     return joined.select(*cols), rejects
 
 
+def replace_documents(target: DataFrame, latest: DataFrame, fields: list[str], target_id: str = "_id"
+                      ) -> DataFrame:
+    """Replace whole documents by ``latest`` rows (``target_id`` plus ``fields``): one full outer
+    join; a replaced document keeps only the new fields, others become null; new ids are added."""
+    marked = latest.select(target_id, F.lit(True).alias("_replaced"),
+                           *[F.col(f).alias(f"_p_{f}") for f in fields])
+    joined = target.join(marked, target_id, "full_outer")
+    hit = F.coalesce(F.col("_replaced"), F.lit(False))
+    cols = []
+    for c in target.columns:
+        if c == target_id:
+            cols.append(F.col(c))
+        elif c in fields:
+            cols.append(F.when(hit, F.col(f"_p_{c}")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.when(hit, F.lit(None)).otherwise(F.col(c)).alias(c))
+    return joined.select(*cols)
+
+
 def put(target: DataFrame, docs: DataFrame, id_col: str, fields: list[str], order: str = "seq",
         target_id: str = "_id") -> DataFrame:
     """Insert or wholly replace: per id the latest row replaces the whole document (fields it
@@ -99,8 +117,7 @@ def put(target: DataFrame, docs: DataFrame, id_col: str, fields: list[str], orde
     latest = (docs.groupBy(id_col)
               .agg(F.max_by(F.struct(*[F.col(f) for f in fields]), F.col(order)).alias("_doc"))
               .select(F.col(id_col).alias(target_id), "_doc.*"))
-    kept = target.join(latest.select(target_id), target_id, "left_anti")
-    return kept.unionByName(latest, allowMissingColumns=True).select(*target.columns)
+    return replace_documents(target, latest, fields, target_id)
 
 
 def delete(target: DataFrame, ids: DataFrame, id_col: str, target_id: str = "_id") -> DataFrame:
@@ -171,38 +188,73 @@ def apply_feed(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str
     return base.filter(exists).select(*cols)
 
 
-def versioned_write(target: DataFrame, writes: DataFrame, id_col: str, fields: list[str],
-                    version: str = "version", order: str = "seq", target_id: str = "_id",
-                    target_version: str = "_version", chunk_size: int = 1 << 20
-                    ) -> tuple[DataFrame, DataFrame]:
-    """Write whole documents with optional versions, in ``order``, each against the state left by
-    the writes before it. Returns ``(collection, conflicts)``.
+def version_decisions(target: DataFrame, writes: DataFrame, id_col: str, version: str = "version",
+                      order: str = "seq", target_id: str = "_id", target_version: str = "_version",
+                      chunk_size: int = 1 << 20) -> DataFrame:
+    """Decide every versioned write, in ``order``, against the state left by the writes before it.
 
-    The stored version counts as 1 when null and 0 for an unknown id. A write with version v is
-    accepted only when v exceeds the current version and then sets it to v; a write without one
-    is accepted and adds 1. The current version before write i is
+    Adds ``_current`` (the version before the write), ``_accepted`` and ``_new_v``. The stored
+    version counts as 1 when null and 0 for an unknown id. A write with version v is accepted only
+    when v exceeds the current version and then sets it to v; a write without one is accepted and
+    adds 1. The current version before write i is
     ``A + max(stored, max over earlier versioned writes j of (v_j - A_j))``, where ``A`` counts the
-    unversioned writes so far, so acceptance follows from running sums and maxima.
+    unversioned writes so far, so decisions follow from running sums and maxima.
     """
     stored = target.select(F.col(target_id).alias(id_col),
                            F.coalesce(F.col(target_version), F.lit(1)).alias("_stored_v"))
     w = writes.join(stored, id_col, "left").withColumn("_stored_v", F.coalesce("_stored_v", F.lit(0)))
-    # Running aggregates per id in order chunks, so an id with very many writes spreads over tasks.
-    chunk = bucket_number(F.col(order).cast("long"), chunk_size)
-    w = running_aggregate(w, [id_col], [F.col(order)], chunk, F.col(version).isNull().cast("long"), "_a")
-    w = running_aggregate(w, [id_col], [F.col(order)], chunk, F.col(version) - F.col("_a"), "_m",
-                          how="max", inclusive=False)
-    current = F.col("_a") - F.col(version).isNull().cast("long") + F.greatest(
-        F.col("_stored_v"), F.coalesce(F.col("_m"), F.col("_stored_v")))
+    # Per id, in order chunks (an id with very many writes spreads over tasks): within a chunk,
+    # a = unversioned writes so far and m = max over earlier rows of (v - a); a small per-chunk
+    # table carries both across chunks, joined back once.
+    w = w.withColumn("_chunk", bucket_number(F.col(order).cast("long"), chunk_size))
+    within = Window.partitionBy(id_col, "_chunk").orderBy(order)
+    unversioned = F.col(version).isNull().cast("long")
+    w = w.withColumn("_la", F.sum(unversioned).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    w = w.withColumn("_lm", F.max(F.col(version) - F.col("_la")).over(
+        within.rowsBetween(Window.unboundedPreceding, -1)))
+    by_chunk = Window.partitionBy(id_col).orderBy("_chunk")
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (w.groupBy(id_col, "_chunk")
+              .agg(F.sum(unversioned).alias("_ca"), F.max(F.col(version) - F.col("_la")).alias("_cm"))
+              .withColumn("_off", F.coalesce(F.sum("_ca").over(earlier), F.lit(0)))
+              .withColumn("_prior_m", F.max(F.col("_cm") - F.col("_off")).over(earlier))
+              .select(id_col, "_chunk", "_off", "_prior_m"))
+    w = w.join(chunks, [id_col, "_chunk"], "inner")
+    a = F.col("_off") + F.col("_la")
+    m = F.greatest(F.col("_prior_m"), F.col("_lm") - F.col("_off"))
+    current = a - unversioned + F.greatest(F.col("_stored_v"), F.coalesce(m, F.col("_stored_v")))
     w = w.withColumn("_current", current)
     w = w.withColumn("_accepted", F.col(version).isNull() | (F.col(version) > F.col("_current")))
     w = w.withColumn("_new_v", F.when(F.col(version).isNull(), F.col("_current") + 1).otherwise(F.col(version)))
-    conflicts = (w.filter(~F.col("_accepted"))
-                 .select(id_col, order, F.col("_current").alias("stored_version"),
-                         F.col(version).alias("offered_version")))
-    last = (w.filter("_accepted").groupBy(id_col)
+    return w.drop("_chunk", "_la", "_lm", "_off", "_prior_m", "_stored_v")
+
+
+def apply_version_decisions(target: DataFrame, decisions: DataFrame, id_col: str, fields: list[str],
+                            order: str = "seq", target_id: str = "_id", target_version: str = "_version"
+                            ) -> DataFrame:
+    """The collection after the accepted writes: the last accepted write per id replaces it."""
+    last = (decisions.filter("_accepted").groupBy(id_col)
             .agg(F.max_by(F.struct(F.col("_new_v").alias(target_version), *[F.col(f) for f in fields]),
                           F.col(order)).alias("_doc"))
             .select(F.col(id_col).alias(target_id), "_doc.*"))
-    kept = target.join(last.select(target_id), target_id, "left_anti")
-    return kept.unionByName(last, allowMissingColumns=True).select(*target.columns), conflicts
+    return replace_documents(target, last, [target_version, *fields], target_id)
+
+
+def version_conflicts(decisions: DataFrame, id_col: str, version: str = "version", order: str = "seq"
+                      ) -> DataFrame:
+    """Rejected writes with the version they met and the one they offered."""
+    return decisions.filter(~F.col("_accepted")).select(
+        id_col, order, F.col("_current").alias("stored_version"), F.col(version).alias("offered_version"))
+
+
+def versioned_write(target: DataFrame, writes: DataFrame, id_col: str, fields: list[str],
+                    version: str = "version", order: str = "seq", target_id: str = "_id",
+                    target_version: str = "_version", chunk_size: int = 1 << 20
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Write whole documents with optional versions. Returns ``(collection, conflicts)``.
+
+    Both come from the same decisions; checkpoint them first when writing both outputs.
+    """
+    decisions = version_decisions(target, writes, id_col, version, order, target_id, target_version, chunk_size)
+    return (apply_version_decisions(target, decisions, id_col, fields, order, target_id, target_version),
+            version_conflicts(decisions, id_col, version, order))

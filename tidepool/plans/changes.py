@@ -27,7 +27,8 @@ def feed(spark: SparkSession, folder: str, op: str | None = None) -> DataFrame:
         (F.col("target_index") == TARGET) & F.col("doc_id").isNotNull() & F.col("op").isNotNull())
     if op is not None:
         df = df.filter(F.col("op") == op)
-    return df.dropDuplicates(["seq"])
+    # Rows repeated with the same seq are identical copies: a hash distinct keeps one.
+    return df.distinct()
 
 
 def publish(spark: SparkSession, df: DataFrame, label: str, side: dict[str, DataFrame] | None = None
@@ -72,8 +73,11 @@ def delete_documents(spark: SparkSession, folder: str) -> DataFrame:
 def versioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Index writes with optional versions; stale versions go to a conflict table."""
     target = table(spark, folder, TARGET).select("_id", "_version", *FIELDS)
-    out, conflicts = docs.versioned_write(target, feed(spark, folder, "index"), "doc_id", FIELDS)
-    return publish(spark, out, "versioned-write", {"conflicts": conflicts})
+    # Decisions feed both the collection and the conflict table: computed once and checkpointed
+    # to the shared folder, which also cuts the lineage before the two writes.
+    decisions = docs.version_decisions(target, feed(spark, folder, "index"), "doc_id").checkpoint()
+    out = docs.apply_version_decisions(target, decisions, "doc_id", FIELDS)
+    return publish(spark, out, "versioned-write", {"conflicts": docs.version_conflicts(decisions, "doc_id")})
 
 
 def apply_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +95,7 @@ def bulk_upsert_routed(spark: SparkSession, folder: str) -> DataFrame:
     """Every change row as an upsert routed by (target collection, id); rows lacking either are
     skipped and counted. trace_docs starts from the table, trace_docs_v2 empty. Each collection is
     written to its own folder; the skipped count is written beside them."""
-    rows = table(spark, folder, "doc_patches").dropDuplicates(["seq"])
+    rows = table(spark, folder, "doc_patches").distinct()
     routable = F.col("target_index").isNotNull() & (F.col("target_index") != "") & F.col("doc_id").isNotNull()
     patches = rows.filter(routable)
     skipped = rows.filter(~F.coalesce(routable, F.lit(False))).agg(F.count(F.lit(1)).alias("skipped"))

@@ -230,8 +230,13 @@ def stream_word_leaderboard(spark: SparkSession, log_path: str, root: str, size:
             .select("topic", "partition", "offset", "timestamp", "value")
             .withWatermark("timestamp", delay).dropDuplicates(["topic", "partition", "offset"]))
     words = recs.select("timestamp", F.explode(word_tokens(utf8("value"))).alias("word"))
-    counts = (words.groupBy(F.window("timestamp", size, slide).alias("w"), "word")
-              .agg(F.count(F.lit(1)).alias("count")))
+    # Two chained window aggregates: words are first counted per slide-long pane, then the pane
+    # counts are summed into the sliding windows, so state holds one row per (pane, word) copied
+    # into size / slide windows instead of one copy of every word occurrence per window.
+    panes = (words.groupBy(F.window("timestamp", slide).alias("p"), "word")
+             .agg(F.count(F.lit(1)).alias("n")))
+    counts = (panes.groupBy(F.window(F.window_time("p"), size, slide).alias("w"), "word")
+              .agg(F.sum("n").alias("count")))
     ledger = BatchLedger(f"{root}/out")
 
     def rank(batch: DataFrame, batch_id: int) -> None:
