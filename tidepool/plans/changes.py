@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import documents as docs
 from tidepool.plans.common import table
 from tidepool.session import fresh_folder
-from tidepool.streaming.sinks import current_snapshot, publish_snapshot
+from tidepool.streaming.sinks import publish_snapshot
 
 FIELDS = ["application_name", "name", "contrast_status", "content_body", "order_id"]
 PATCH_FIELDS = FIELDS + ["remark"]
@@ -37,8 +37,7 @@ def publish(spark: SparkSession, df: DataFrame, label: str, side: dict[str, Data
     root = fresh_folder(spark, label)
     for name, side_df in (side or {}).items():
         side_df.write.mode("errorifexists").parquet(f"{root}/{name}")
-    publish_snapshot(df, root)
-    return current_snapshot(spark, root)
+    return spark.read.parquet(publish_snapshot(df, root))
 
 
 def put_documents(spark: SparkSession, folder: str) -> DataFrame:
