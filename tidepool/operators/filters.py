@@ -47,10 +47,11 @@ def terms(col: str, values: Iterable[object]) -> Column:
 
 
 def all_of(*predicates: Column) -> Column:
-    """Unscored conjunction; a null in any tested field fails the whole predicate."""
-    out = F.lit(True)
-    for p in predicates:
-        out = out & F.coalesce(p, F.lit(False))
+    """Unscored conjunction for a filter: a null in any tested field makes it not true, so the row
+    fails. Kept as a plain AND of comparisons so each part reaches the Parquet scan."""
+    out = predicates[0]
+    for p in predicates[1:]:
+        out = out & p
     return out
 
 
@@ -75,9 +76,12 @@ def any_field_equals(df: DataFrame, value: object) -> Column:
     else:
         wanted = (T.FloatType, T.DoubleType, T.DecimalType)
     fields = [f.name for f in df.schema.fields if isinstance(f.dataType, wanted)]
-    cond = F.lit(False)
-    for name in fields:
-        cond = cond | F.coalesce(F.col(name) == F.lit(value), F.lit(False))
+    if not fields:
+        return F.lit(False)
+    # A plain OR of equalities (null compares as not true), which the Parquet scan can take.
+    cond = F.col(fields[0]) == F.lit(value)
+    for name in fields[1:]:
+        cond = cond | (F.col(name) == F.lit(value))
     return cond
 
 
