@@ -54,11 +54,14 @@ def reduce_by_key(df: DataFrame, keys: list[str], value: str,
     """
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        yield rows.groupby(keys, dropna=False, sort=False)[value].agg(fn).reset_index()
+        reduced = None
+        for batch in batches:
+            part = batch.groupby(keys, dropna=False, sort=False)[value].agg(fn).reset_index()
+            both = part if reduced is None else pd.concat([reduced, part], ignore_index=True)
+            # Only one reduced row per key is kept between Arrow batches.
+            reduced = both.groupby(keys, dropna=False, sort=False)[value].agg(fn).reset_index()
+        if reduced is not None:
+            yield reduced
 
     def final(group: pd.DataFrame) -> pd.DataFrame:
         out = group[keys].iloc[:1].copy()

@@ -32,7 +32,10 @@ def dense_buckets(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
         F.explode(F.sequence(F.floor(F.col(lo) / _BLOCK), F.floor(F.col(hi) / _BLOCK))).alias("_blk"))
     start = F.greatest(F.col("_blk") * _BLOCK, F.col("_lo"))
     stop = F.least(F.col("_blk") * _BLOCK + (_BLOCK - 1), F.col("_hi"))
-    return blocks.select(F.explode(F.sequence(start.cast("long"), stop.cast("long"))).alias("b"))
+    # Spread the blocks over tasks before expanding them (adaptive execution folds this back into
+    # one small partition when there are only a few blocks).
+    return blocks.repartition("_blk").select(
+        F.explode(F.sequence(start.cast("long"), stop.cast("long"))).alias("b"))
 
 
 def _fill_buckets(counts: DataFrame, count_cols: list[str]) -> DataFrame:
