@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -25,25 +26,26 @@ BLOCK_STATE = "seen long, open_ids array<long>, open_values array<long>"
 
 
 def count_block_folder(size: int):
-    """The state function for tumbling count windows of ``size`` rows per key."""
+    """The state function for tumbling count windows of ``size`` rows per key (vectorized)."""
 
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "event_id"])
         if state.exists:
-            seen, ids, values = state.get
-            ids, values = list(ids), list(values)
+            seen, open_ids, open_values = state.get
         else:
-            seen, ids, values = 0, [], []
-        out = []
-        for event_id, n in zip(rows["event_id"].tolist(), rows["n"].tolist()):
-            seen += 1
-            ids.append(int(event_id))
-            values.append(0 if n is None or pd.isna(n) else int(n))
-            if len(ids) == size:
-                out.append((key[0], seen // size, ids[-1], sum(values)))
-                ids, values = [], []
-        state.update((seen, ids, values))
-        yield pd.DataFrame(out, columns=["key", "block_no", "last_event_id", "total"])
+            seen, open_ids, open_values = 0, [], []
+        ids = np.concatenate([np.asarray(open_ids, dtype="int64"), rows["event_id"].to_numpy("int64")])
+        values = np.concatenate([np.asarray(open_values, dtype="int64"),
+                                 rows["n"].fillna(0).to_numpy("int64")])
+        first_block = (seen - len(open_ids)) // size + 1
+        complete = len(ids) // size
+        used = complete * size
+        totals = values[:used].reshape(complete, size).sum(axis=1) if complete else np.array([], "int64")
+        out = pd.DataFrame({"key": [key[0]] * complete,
+                            "block_no": np.arange(first_block, first_block + complete, dtype="int64"),
+                            "last_event_id": ids[size - 1:used:size], "total": totals.astype("int64")})
+        state.update((seen + len(rows), ids[used:].tolist(), values[used:].tolist()))
+        yield out
 
     return fold
 
