@@ -94,3 +94,24 @@ def test_created_collection_reads_back_its_schema(spark):
     made = create_collection(spark, root, schema)
     assert made.count() == 0
     assert made.schema.simpleString() == f"struct<{schema.replace(' ', ':').replace(',:', ',')}>"
+
+
+def test_ranked_windows_with_end_marker_equal_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-ranked-")
+    # Made-up text records with ties, repeats and a redelivered record, over two files.
+    words = ["ant ape", "bee ant", "ape ape bee", "cat", "ant", "ape cat cat", "bee"]
+    rows = [("text-lines", i % 2, i, T0 + dt.timedelta(seconds=9 * i), None, w.encode()) for i, w in enumerate(words)]
+    rows.append(rows[2])
+    spark.createDataFrame(rows[:4], LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/log/f0")
+    spark.createDataFrame(rows[4:], LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/log/f1")
+    batch = spark.createDataFrame(rows, LOG_SCHEMA).dropDuplicates(["partition", "offset"])
+    tokens = batch.select("timestamp", F.explode(word_tokens(F.col("value").cast("string"))).alias("word"))
+    counts = sliding_aggregate(tokens, "timestamp", "60 seconds", "20 seconds", ["word"], {"count": F.lit(1)})
+    for by_letter, n in ((False, 2), (True, 1)):
+        streamed = jobs.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job-{by_letter}", size="60 seconds",
+                                            slide="20 seconds", n=n, by_letter=by_letter, delay="30 seconds",
+                                            max_files_per_trigger=1)
+        c = counts.withColumn("letter", F.substring("word", 1, 1)) if by_letter else counts
+        group = ["window_start", "letter"] if by_letter else ["window_start"]
+        expected = top_n(c, group, [F.col("count").desc(), F.col("word")], n).withColumn("rank", F.col("rank").cast("int"))
+        assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected.select(*streamed.columns)))
