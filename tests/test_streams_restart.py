@@ -99,3 +99,26 @@ def test_sql_counts_per_batch_view(spark):
     got = {(int(r.batch_start.timestamp()) % 3600, r.word): r.total for r in out.collect()}
     assert got[(0, "a")] == 2 and got[(0, "b")] == 1 and got[(5, "")] == 1 and got[(10, "a")] == 1
     assert got[(15, "x")] == 1 and (5, "a") not in got
+
+
+def test_message_collection_merges_by_log_order_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="stream-msgs-")
+    landing = os.path.join(root, "log")
+
+    def rec(offset, seconds, key, payload):
+        return ("json-messages", 0, offset, T0 + dt.timedelta(seconds=seconds), key, payload)
+
+    # Made-up messages: a later file holds an older message, a redelivery and a bad payload.
+    first = [rec(0, 10, b"k1", b'{"title":"t1","body":"b1"}'), rec(1, 20, b"k1", b'{"title":null,"body":"b2"}')]
+    second = [rec(2, 5, b"k1", b'{"title":"old","body":"older"}'), rec(1, 20, b"k1", b'{"title":null,"body":"b2"}'),
+              rec(3, 30, b"k2", b'{"title":"x"'), rec(4, 40, None, b'{"title":"nokey"}'),
+              rec(5, 50, b"k2", b'{"body":"only"}')]
+    _write(spark, first, landing, "f1")
+    jobs.upsert_messages_stream(spark, landing + "/*", os.path.join(root, "job"))
+    _write(spark, second, landing, "f2")
+    out = jobs.upsert_messages_stream(spark, landing + "/*", os.path.join(root, "job"))
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [("k1", "t1", "b2", 0, 1), ("k2", None, "only", 0, 5)]
+
+
+T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)

@@ -13,6 +13,8 @@ from tidepool.functions.messages import decode_messages, encode_message, string_
 from tidepool.functions.text import utf8
 from tidepool.plans.common import JSON_TOPIC, topic_records
 from tidepool.session import fresh_folder
+from tidepool.sources.tables import table_path
+from tidepool.streaming import jobs
 from tidepool.streaming.sinks import routed_job
 
 CLEAN_TOPIC = "messages-clean"
@@ -98,8 +100,15 @@ def append_json_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_messages_upsert_to_collection(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed good messages upserted into a collection keyed by record key, in log order
-    (timestamp, partition, offset): each field keeps its last non-null value."""
+    """Keyed good messages consumed as a checkpointed stream and upserted into a collection keyed
+    by record key, in log order (timestamp, partition, offset): each field keeps its last non-null
+    value. The collection is published as a snapshot per batch."""
+    return jobs.upsert_messages_stream(spark, table_path(folder, "log_records"),
+                                       fresh_folder(spark, "message-collection"))
+
+
+def upserted_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The same collection computed in one batch pass over the log."""
     good = good_messages(spark, folder).filter(F.col("key").isNotNull()).withColumn("id", utf8("key"))
     order = F.struct("timestamp", "partition", "offset")
 

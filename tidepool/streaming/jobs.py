@@ -346,3 +346,36 @@ def count_each_batch(stream: DataFrame, key: str, root: str) -> DataFrame:
 
 def spark_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
+
+
+# Keyed messages into a collection -------------------------------------------------------------
+
+def upsert_messages_stream(spark: SparkSession, log_path: str, root: str, topic: str = "json-messages",
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume keyed JSON messages and keep a collection keyed by record key, restartable.
+
+    Each field keeps the value of the last record (by timestamp, partition, offset) that set it;
+    null means unchanged. The per-key merge is streaming aggregate state in the checkpoint; every
+    batch publishes the whole collection as a new snapshot, so replaying a batch or the whole log
+    changes nothing.
+    """
+    from tidepool.functions.messages import decode_messages
+
+    recs = stream_log(spark, log_path, [topic], max_files_per_trigger=max_files_per_trigger)
+    recs = distinct_stream_records(recs.filter(F.col("value").isNotNull())
+                                   .select("topic", "partition", "offset", "timestamp", "key", "value"))
+    good = (decode_messages(recs).filter(F.col("ok") & F.col("key").isNotNull())
+            .withColumn("id", utf8("key"))
+            .withColumn("_order", F.struct("timestamp", "partition", "offset")))
+
+    def last_set(field: str):
+        present = F.col(field).isNotNull()
+        return F.max_by(F.when(present, F.col(field)), F.when(present, F.col("_order"))).alias(field)
+
+    collection = good.groupBy("id").agg(
+        last_set("title"), last_set("body"),
+        F.max_by(F.struct(F.col("partition").alias("last_partition"), F.col("offset").alias("last_offset")),
+                 F.col("_order")).alias("_last"))
+    run_available(collection.writeStream.outputMode("complete").foreachBatch(snapshot_publisher(f"{root}/out")),
+                  f"{root}/checkpoint")
+    return read_published(spark, f"{root}/out").select("id", "title", "body", "_last.*")
