@@ -296,3 +296,14 @@ def test_heavy_hitters_bounds(spark):
     n = len(words)
     assert "hot" in got and "warm" in got and "cold" not in got
     assert 500 - 0.005 * n <= got["hot"] <= 500 and 40 - 0.005 * n <= got["warm"] <= 40
+
+
+def test_feed_rejects_updates_without_a_document(spark):
+    target = spark.createDataFrame([("1", "a")], "_id string, f string")
+    feed = spark.createDataFrame(
+        [("1", 1, "delete", None), ("1", 2, "update", "x"), ("1", 3, "upsert", "y"), ("1", 4, "update", "z"),
+         ("2", 5, "update", "q"), ("3", 6, "index", "i"), ("3", 7, "update", "j")],
+        "doc_id string, seq long, op string, f string")
+    assert sorted(r.seq for r in docs.feed_rejects(target, feed, "doc_id").collect()) == [2, 5]
+    out = {r._id: r.f for r in docs.apply_feed(target, feed, "doc_id", ["f"]).collect()}
+    assert out == {"1": "z", "3": "j"}

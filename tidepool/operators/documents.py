@@ -130,6 +130,25 @@ def fetch(target: DataFrame, ids: DataFrame, id_col: str, target_id: str = "_id"
     return target.join(ids.select(F.col(id_col).alias(target_id)), target_id, "left_semi")
 
 
+def feed_rejects(target: DataFrame, feed: DataFrame, id_col: str, op: str = "op", order: str = "seq",
+                 target_id: str = "_id") -> DataFrame:
+    """Update operations that found no document when they ran: after the id's last index or delete
+    (or from the start), an update applies only while the document exists."""
+    resets = (feed.filter(F.col(op).isin("index", "delete")).groupBy(id_col)
+              .agg(F.max_by(F.struct(F.col(order).alias("_r_seq"), F.col(op).alias("_r_op")), F.col(order))
+                   .alias("_r"))
+              .select(id_col, "_r.*"))
+    later = (feed.filter(F.col(op).isin("update", "upsert")).join(resets, id_col, "left")
+             .filter(F.col("_r_seq").isNull() | (F.col(order) > F.col("_r_seq"))))
+    stored = target.select(F.col(target_id).alias(id_col), F.lit(True).alias("_stored"))
+    first_upsert = (later.filter(F.col(op) == "upsert").groupBy(id_col).agg(F.min(order).alias("_first_upsert")))
+    later = later.join(stored, id_col, "left").join(first_upsert, id_col, "left")
+    exists_before = F.when(F.col("_r_op") == "index", True).when(F.col("_r_op") == "delete", False) \
+        .otherwise(F.coalesce(F.col("_stored"), F.lit(False)))
+    found = exists_before | F.coalesce(F.col("_first_upsert") < F.col(order), F.lit(False))
+    return later.filter((F.col(op) == "update") & ~found).drop("_r_seq", "_r_op", "_stored", "_first_upsert")
+
+
 def apply_feed(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str], op: str = "op",
                order: str = "seq", target_id: str = "_id") -> DataFrame:
     """Apply index, update, upsert and delete operations together, in ``order``.

@@ -84,8 +84,7 @@ def apply_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     target = table(spark, folder, TARGET).select("_id", "demo_id", *FIELDS)
     changes = feed(spark, folder)
     out = docs.apply_feed(target, changes, "doc_id", PATCH_FIELDS)
-    ids = target.select(F.col("_id").alias("doc_id"))
-    rejects = changes.filter(F.col("op") == "update").join(ids, "doc_id", "left_anti")
+    rejects = docs.feed_rejects(target, changes, "doc_id")
     return publish(spark, out.select("_id", "demo_id", *PATCH_FIELDS), "apply-change-feed",
                    {"rejects": rejects})
 

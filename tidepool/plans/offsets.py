@@ -12,6 +12,7 @@ from tidepool.operators.filters import younger_than
 from tidepool.plans.common import JSON_TOPIC, TEXT_TOPIC, log, table
 from tidepool.sources.logs import decoded, distinct_records, even_partition
 from tidepool.session import fresh_folder
+from tidepool.streaming.sinks import publish_snapshot
 
 GROUP = "ingest-main"
 
@@ -42,8 +43,8 @@ def consumer_lag_per_partition(spark: SparkSession, folder: str) -> DataFrame:
 def commit_offsets_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The offset store after the group processed the whole log.
 
-    The processed records are landed first; the new store is written to a fresh folder only after
-    that and then read back, so a failure leaves the old store in place.
+    The processed records are landed first; only then is the new store written and published as
+    the current snapshot (a pointer switch), so a failure leaves the old store in place.
     """
     records = distinct_records(log(spark, folder))
     root = fresh_folder(spark, "commit-offsets")
@@ -51,8 +52,8 @@ def commit_offsets_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     landed = spark.read.parquet(f"{root}/landed")
     new_store = off.commit_after_ingest(landed.select("topic", "partition", "offset"),
                                         table(spark, folder, "offset_store"), GROUP)
-    new_store.write.mode("errorifexists").parquet(f"{root}/offset_store")
-    return spark.read.parquet(f"{root}/offset_store")
+    # The new store is a snapshot published by switching a pointer after it is fully written.
+    return spark.read.parquet(publish_snapshot(new_store, f"{root}/offset_store"))
 
 
 def ttl_filter_records(spark: SparkSession, folder: str) -> DataFrame:
