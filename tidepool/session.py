@@ -7,7 +7,6 @@ session and only create a private one for a local session where it is unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,24 +49,3 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root, for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be handed to non-Spark code."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
-def is_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.session import is_dir
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -17,12 +15,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_source_path(path: str) -> str:
-    """A path the file stream source accepts.
+    """A path the file stream source accepts, on any file system.
 
-    A folder is used as is, so new files landing in it are picked up. A single file becomes a
-    one-file glob, because the file source lists a folder or a pattern, never a bare file.
+    A path without wildcards becomes a one-path glob (its last character bracketed): it matches a
+    folder, whose new files are picked up batch by batch, as well as a single file, which the
+    file source would otherwise reject as a bare path.
     """
-    if is_dir(path) or any(ch in path for ch in "*?[{"):
+    if any(ch in path for ch in "*?[{"):
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
