@@ -18,6 +18,7 @@ from tidepool.streaming import jobs
 from tidepool.streaming.sinks import routed_job
 
 CLEAN_TOPIC = "messages-clean"
+MESSAGE_MEMBERS = ("title", "body")
 
 
 def message_rows(spark: SparkSession, folder: str, columns=("timestamp", "key")) -> DataFrame:
@@ -96,6 +97,9 @@ def append_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     rows = message_rows(spark, folder, ()).filter("ok").select(
         "partition", "offset", F.parse_json(F.col("raw")).alias("_v"))
     members = infer_members(rows)
+    # The message members lead, in their declared order; other inferred members follow by name.
+    lead = [m for name in MESSAGE_MEMBERS for m in members if m[0] == name]
+    members = lead + [m for m in members if m[0] not in MESSAGE_MEMBERS]
     return rows.select("partition", "offset", *[member_column(F.col("_v"), n, t) for n, t in members])
 
 
