@@ -130,23 +130,37 @@ def fetch(target: DataFrame, ids: DataFrame, id_col: str, target_id: str = "_id"
     return target.join(ids.select(F.col(id_col).alias(target_id)), target_id, "left_semi")
 
 
-def feed_rejects(target: DataFrame, feed: DataFrame, id_col: str, op: str = "op", order: str = "seq",
-                 target_id: str = "_id") -> DataFrame:
-    """Update operations that found no document when they ran: after the id's last index or delete
-    (or from the start), an update applies only while the document exists."""
-    resets = (feed.filter(F.col(op).isin("index", "delete")).groupBy(id_col)
-              .agg(F.max_by(F.struct(F.col(order).alias("_r_seq"), F.col(op).alias("_r_op")), F.col(order))
-                   .alias("_r"))
+def _changes_after_reset(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str], op: str,
+                         order: str, target_id: str) -> tuple[DataFrame, DataFrame]:
+    """Per id, the last ``index`` or ``delete`` (the reset, with its fields) and the update and
+    upsert rows after it, each flagged ``_applies``: upserts always apply, an update only while the
+    document exists (it existed at the reset, or an earlier upsert after the reset created it)."""
+    resets = (feed.filter(F.col(op).isin("index", "delete"))
+              .groupBy(id_col)
+              .agg(F.max_by(F.struct(F.col(order).alias("_r_seq"), F.col(op).alias("_r_op"),
+                                     *[F.col(f).alias(f"_r_{f}") for f in fields]), F.col(order)).alias("_r"))
               .select(id_col, "_r.*"))
-    later = (feed.filter(F.col(op).isin("update", "upsert")).join(resets, id_col, "left")
+    later = (feed.filter(F.col(op).isin("update", "upsert"))
+             .join(resets.select(id_col, "_r_seq", "_r_op"), id_col, "left")
              .filter(F.col("_r_seq").isNull() | (F.col(order) > F.col("_r_seq"))))
     stored = target.select(F.col(target_id).alias(id_col), F.lit(True).alias("_stored"))
-    first_upsert = (later.filter(F.col(op) == "upsert").groupBy(id_col).agg(F.min(order).alias("_first_upsert")))
+    # Position of the first upsert after the reset, per id: an aggregate joined back, so an id with
+    # very many changes is pre-aggregated per task rather than gathered into one window.
+    first_upsert = (later.filter(F.col(op) == "upsert").groupBy(id_col)
+                    .agg(F.min(order).alias("_first_upsert")))
     later = later.join(stored, id_col, "left").join(first_upsert, id_col, "left")
     exists_before = F.when(F.col("_r_op") == "index", True).when(F.col("_r_op") == "delete", False) \
         .otherwise(F.coalesce(F.col("_stored"), F.lit(False)))
-    found = exists_before | F.coalesce(F.col("_first_upsert") < F.col(order), F.lit(False))
-    return later.filter((F.col(op) == "update") & ~found).drop("_r_seq", "_r_op", "_stored", "_first_upsert")
+    applies = ((F.col(op) == "upsert") | exists_before
+               | F.coalesce(F.col("_first_upsert") < F.col(order), F.lit(False)))
+    return resets, later.withColumn("_applies", applies)
+
+
+def feed_rejects(target: DataFrame, feed: DataFrame, id_col: str, op: str = "op", order: str = "seq",
+                 target_id: str = "_id") -> DataFrame:
+    """Update operations that found no document when they ran."""
+    _, later = _changes_after_reset(target, feed, id_col, [], op, order, target_id)
+    return later.filter((F.col(op) == "update") & ~F.col("_applies")).select(*feed.columns)
 
 
 def apply_feed(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str], op: str = "op",
@@ -155,28 +169,10 @@ def apply_feed(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str
 
     Per id, the last ``index`` or ``delete`` resets the document (to the row's fields, or to
     nothing); later ``upsert`` rows create it when missing, and ``update`` rows apply only while
-    it exists. The outcome is computed with aggregates and one join instead of a per-id loop.
+    it exists. The outcome is computed with aggregates and joins instead of a per-id loop.
     """
-    resets = (feed.filter(F.col(op).isin("index", "delete"))
-              .groupBy(id_col)
-              .agg(F.max_by(F.struct(F.col(order).alias("_r_seq"), F.col(op).alias("_r_op"),
-                                     *[F.col(f).alias(f"_r_{f}") for f in fields]), F.col(order)).alias("_r"))
-              .select(id_col, "_r.*"))
-    later = (feed.filter(F.col(op).isin("update", "upsert"))
-             .join(resets, id_col, "left")
-             .filter(F.col("_r_seq").isNull() | (F.col(order) > F.col("_r_seq"))))
-    stored = target.select(F.col(target_id).alias(id_col), F.lit(True).alias("_stored"))
-    later = later.join(stored, id_col, "left")
-    exists_before = F.when(F.col("_r_op") == "index", True).when(F.col("_r_op") == "delete", False) \
-        .otherwise(F.coalesce(F.col("_stored"), F.lit(False)))
-    # Position of the first upsert after the reset, per id: an aggregate joined back, so an id with
-    # very many changes is pre-aggregated per task rather than gathered into one window.
-    first_upsert = (later.filter(F.col(op) == "upsert").groupBy(id_col)
-                    .agg(F.min(order).alias("_first_upsert")))
-    later = later.join(first_upsert, id_col, "left")
-    applied = later.withColumn("_applies", (F.col(op) == "upsert") | exists_before
-                               | F.coalesce(F.col("_first_upsert") < F.col(order), F.lit(False)))
-    applied = applied.filter("_applies")
+    resets, later = _changes_after_reset(target, feed, id_col, fields, op, order, target_id)
+    applied = later.filter("_applies")
     patch = applied.groupBy(id_col).agg(*[latest_non_null(f, order) for f in fields],
                                         F.max(F.col(op) == "upsert").alias("_created"))
 
@@ -193,17 +189,16 @@ def apply_feed(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str
               .otherwise(F.coalesce(F.col("_stored"), F.lit(False)) | F.coalesce(F.col("_created"), F.lit(False))))
     cols = []
     for c in target.columns:
-        name = id_col if c == target_id else c
         if c == target_id:
             cols.append(F.col(id_col).alias(target_id))
-            continue
-        if c in fields:
+        elif c in fields:
             base_val = (F.when(reset_index, F.col(f"_r_{c}"))
                         .when(F.col("_r_op") == "delete", F.lit(None))
                         .otherwise(F.col(c)))
             cols.append(F.coalesce(F.col(f"_p_{c}"), base_val).alias(c))
         else:
-            cols.append(F.when(F.col("_r_op").isNotNull(), F.lit(None)).otherwise(F.col(name)).alias(c))
+            # A reset (index or delete) clears every field the feed does not carry.
+            cols.append(F.when(F.col("_r_op").isNotNull(), F.lit(None)).otherwise(F.col(c)).alias(c))
     return base.filter(exists).select(*cols)
 
 
