@@ -13,7 +13,6 @@ RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so it liv
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from tidepool.sources.files import stream_lines
 from tidepool.sources.logs import LOG_SCHEMA, stream_log
 from tidepool.sources.tables import stream_table
 from tidepool.streaming.ledger import BatchLedger
+from tidepool.streaming.sinks import current_snapshot, publish_snapshot
 
 TICK_SCHEMA = "event_id BIGINT, key STRING, n BIGINT, event_time TIMESTAMP, arrival_time TIMESTAMP"
 
@@ -38,20 +38,17 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def snapshot_publisher(root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for complete-mode results: each batch's full result is written to
-    a new folder, then ``_current`` points at it. Readers always see a whole snapshot."""
+    a new folder and then published as current. Readers always see a whole snapshot; a replayed
+    batch publishes an equal snapshot again."""
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        snapshot = f"{root}/snapshot-{batch_id}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(snapshot)
-        spark.createDataFrame([(snapshot,)], "path string").coalesce(1) \
-            .write.mode("overwrite").text(f"{root}/_current")
+        publish_snapshot(df, root, batch_id)
 
     return publish
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(spark.read.text(f"{root}/_current").first()[0])
+    return current_snapshot(spark, root)
 
 
 def distinct_stream_records(stream: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 * ``routed_job`` writes every row once, into one sub-folder per route (kept rows, quarantine,
   rejects), so a job produces its main and side outputs in a single pass over the input.
 * ``publish_snapshot`` writes a collection snapshot to a new folder and only then records it as
-  the current one; readers never see a half-written snapshot and the input is never overwritten.
+  the current one in an append-only pointer log; readers never see a half-written snapshot, and
+  nothing (input or earlier snapshot) is overwritten or removed.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +43,33 @@ def routed_job(spark: SparkSession, df: DataFrame, route_col: str, label: str, k
     return kept.select(*columns), folder
 
 
-def publish_snapshot(df: DataFrame, collection_root: str) -> str:
-    """Write a new snapshot folder, then point ``_current`` at it. Returns the snapshot path."""
+def publish_path(spark: SparkSession, root: str, path: str, batch_id: int = 0) -> None:
+    """Record ``path`` as the current snapshot of ``root`` in an append-only pointer log.
+
+    Nothing is overwritten or removed: the newest entry (by batch id, then write time) is current.
+    """
+    spark.createDataFrame([(batch_id, time.time_ns(), path)], "batch_id long, written_ns long, path string") \
+        .coalesce(1).write.mode("append").parquet(f"{root}/_published")
+
+
+def current_path(spark: SparkSession, root: str) -> str:
+    """The snapshot path most recently published under ``root``."""
+    log = spark.read.parquet(f"{root}/_published")
+    return log.orderBy(F.desc("batch_id"), F.desc("written_ns")).first().path
+
+
+def publish_snapshot(df: DataFrame, collection_root: str, batch_id: int = 0) -> str:
+    """Write a new snapshot folder, then publish it as current. Returns the snapshot path."""
     spark = df.sparkSession
-    snapshot = f"{collection_root}/snapshot-{uuid.uuid4().hex[:12]}"
+    snapshot = f"{collection_root}/snapshot-{batch_id}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(snapshot)
-    spark.createDataFrame([(snapshot,)], "path string").coalesce(1) \
-        .write.mode("overwrite").text(f"{collection_root}/_current")
+    publish_path(spark, collection_root, snapshot, batch_id)
     return snapshot
 
 
 def current_snapshot(spark: SparkSession, collection_root: str) -> DataFrame:
     """The collection as last published."""
-    path = spark.read.text(f"{collection_root}/_current").first()[0]
-    return spark.read.parquet(path)
+    return spark.read.parquet(current_path(spark, collection_root))
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
