@@ -1,8 +1,10 @@
 """Idempotent per-batch landing for ``foreachBatch`` sinks.
 
-Each micro-batch is written to its own attempt folder and then committed by a small marker keyed
-by the batch id. A batch replayed after a restart finds its marker and writes nothing, so no batch
-lands twice; an attempt that failed before its commit is simply never read. Nothing is deleted.
+Each micro-batch is written to its own attempt folder, ``data/_batch=<id>/_attempt=<token>``, and
+then committed by a small marker keyed by the batch id. A batch replayed after a restart finds its
+marker and writes nothing, so no batch lands twice; an attempt that failed before its commit is
+simply never read. Nothing is deleted. Reading is one scan of ``data`` joined to the commit log on
+(batch id, attempt), which Spark turns into partition pruning.
 """
 
 from __future__ import annotations
@@ -36,24 +38,23 @@ class BatchLedger:
         spark = df.sparkSession
         if self.committed(spark, batch_id):
             return False
-        attempt = f"{self.root}/data/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        (writer or (lambda d, p: d.write.mode("errorifexists").parquet(p)))(df, attempt)
-        spark.createDataFrame([(batch_id, attempt)], "batch_id long, path string") \
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{self.root}/data/_batch={batch_id}/_attempt={attempt}"
+        (writer or (lambda d, p: d.write.mode("errorifexists").parquet(p)))(df, path)
+        spark.createDataFrame([(batch_id, attempt)], "_batch long, _attempt string") \
             .coalesce(1).write.mode("errorifexists").parquet(self._commit_path(batch_id))
         return True
 
-    def paths(self, spark: SparkSession) -> list[str]:
-        """Attempt folders of the committed batches (one short row per batch)."""
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """All committed rows (without the ledger's batch and attempt columns)."""
         try:
-            commits = spark.read.parquet(f"{self.root}/_commits")
+            commits = spark.read.parquet(f"{self.root}/_commits").select("_batch", "_attempt")
+            data = spark.read.option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
         except AnalysisException:
-            return []
-        return [r.path for r in commits.select("path").collect()]
-
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        paths = self.paths(spark)
-        if not paths:
             if schema is None:
-                raise ValueError("no batch has been committed")
+                raise ValueError("no batch has been committed") from None
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(*paths)
+        data = data.withColumn("_batch", data["_batch"].cast("long")) \
+            .withColumn("_attempt", data["_attempt"].cast("string"))
+        rows = data.join(commits, ["_batch", "_attempt"], "left_semi")
+        return rows.drop("_batch", "_attempt")
