@@ -6,9 +6,10 @@ import inspect
 
 import pytest
 
-from tidepool.plans import access, acks, changes, landing, messages, offsets, text_topics, ticks, traces, users
+from tidepool.plans import (access, acks, changes, landing, lateness, messages, offsets, text_topics, ticks, traces,
+                            users)
 
-MODULES = [access, acks, changes, landing, messages, offsets, text_topics, ticks, traces, users]
+MODULES = [access, acks, changes, landing, lateness, messages, offsets, text_topics, ticks, traces, users]
 # Jobs that write while planning (snapshots, quarantines) are covered by their own tests.
 WRITING = {"access_blocklist_filter", "decode_json_messages", "republish_clean_messages", "put_documents",
            "update_existing_documents", "upsert_documents", "delete_documents", "versioned_write",
