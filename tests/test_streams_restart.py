@@ -120,3 +120,32 @@ def test_message_collection_merges_by_log_order_across_restarts(spark):
     got = sorted(tuple(r) for r in out.collect())
     assert got == [("k1", "t1", "b2", 0, 1), ("k2", None, "only", 0, 5)]
 
+
+
+def test_offset_ranges_merge_and_filter(spark):
+    from tidepool.streaming.offset_ranges import islands, merge_ranges, not_landed
+
+    offsets = spark.createDataFrame([("t", 0, o) for o in (0, 1, 2, 5, 6, 9)] + [("u", 0, 3)],
+                                    "topic string, partition int, offset long")
+    got = sorted(tuple(r) for r in islands(offsets).collect())
+    assert got == [("t", 0, 0, 2), ("t", 0, 5, 6), ("t", 0, 9, 9), ("u", 0, 3, 3)]
+    ranges = spark.createDataFrame([("t", 0, 0, 2), ("t", 0, 3, 4), ("t", 0, 6, 8), ("t", 0, 7, 7), ("t", 1, 0, 0)],
+                                   "topic string, partition int, lo long, hi long")
+    assert sorted(tuple(r) for r in merge_ranges(ranges).collect()) == [("t", 0, 0, 4), ("t", 0, 6, 8), ("t", 1, 0, 0)]
+    recs = spark.createDataFrame([("t", 0, o) for o in (4, 5, 9)] + [("t", 1, 0), ("t", 1, 1)],
+                                 "topic string, partition int, offset long")
+    kept = sorted(tuple(r) for r in not_landed(recs, merge_ranges(ranges)).collect())
+    assert kept == [("t", 0, 5), ("t", 0, 9), ("t", 1, 1)]
+
+
+def test_landing_keeps_out_of_order_records(spark):
+    root = tempfile.mkdtemp(prefix="stream-ranges-")
+    landing = os.path.join(root, "log")
+    rows = _log_rows()
+    # Later offsets land first; the gap is filled by a later file together with redeliveries.
+    _write(spark, [rows[0], rows[4], rows[6]], landing, "f1")
+    jobs.land_log_exactly_once(spark, landing + "/*", os.path.join(root, "job"))
+    _write(spark, rows[1:4] + [rows[0], rows[6], rows[5]], landing, "f2")
+    landed = jobs.land_log_exactly_once(spark, landing + "/*", os.path.join(root, "job"))
+    got = rows_of_spark(landed.select("topic", "partition", "offset"))
+    assert_same_rows(got, [("text-lines", i % 2, i) for i in range(len(rows))])

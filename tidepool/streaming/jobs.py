@@ -111,15 +111,18 @@ def land_log_exactly_once(spark: SparkSession, log_path: str, root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Land every record once into ``root/landed`` as Parquet partitioned by topic.
 
-    The file sink commits each batch through its own metadata log together with the source
-    offsets in the checkpoint, so a replayed batch adds nothing; streaming deduplication drops
-    redelivered records. Returns the landed table (committed files only).
+    Each micro-batch drops records whose offsets are already landed (kept as offset ranges per
+    partition, see ``tidepool.streaming.offset_ranges``) and commits the new records together with
+    the updated ranges, keyed by batch id: a replayed batch adds nothing, redelivered records are
+    dropped in any order, and the state stays as small as the number of offset gaps. Source
+    progress is in the query checkpoint. Returns the landed records.
     """
-    recs = distinct_stream_records(stream_log(spark, log_path, max_files_per_trigger=max_files_per_trigger))
-    writer = (recs.writeStream.format("parquet").option("path", f"{root}/landed")
-              .partitionBy("topic").outputMode("append"))
-    run_available(writer, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/landed")
+    from tidepool.streaming.offset_ranges import RangeLedger
+
+    ledger = RangeLedger(f"{root}/landed")
+    recs = stream_log(spark, log_path, max_files_per_trigger=max_files_per_trigger)
+    run_available(recs.writeStream.foreachBatch(ledger.land), f"{root}/checkpoint")
+    return ledger.read(spark, LOG_SCHEMA).select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
 # Tick stream totals ---------------------------------------------------------------------------

@@ -32,13 +32,24 @@ class BatchLedger:
         except AnalysisException:
             return False
 
-    def write(self, df: DataFrame, batch_id: int, writer: Callable[[DataFrame, str], None] | None = None
-              ) -> bool:
+    def committed_batches(self, spark: SparkSession) -> DataFrame | None:
+        """The commit log (``_batch``, ``_attempt``), or None before the first commit."""
+        try:
+            return spark.read.parquet(f"{self.root}/_commits").select("_batch", "_attempt")
+        except AnalysisException:
+            return None
+
+    @staticmethod
+    def new_attempt() -> str:
+        return uuid.uuid4().hex[:12]
+
+    def write(self, df: DataFrame, batch_id: int, writer: Callable[[DataFrame, str], None] | None = None,
+              attempt: str | None = None) -> bool:
         """Land ``df`` as batch ``batch_id`` unless it already is; returns whether it wrote."""
         spark = df.sparkSession
         if self.committed(spark, batch_id):
             return False
-        attempt = uuid.uuid4().hex[:12]
+        attempt = attempt or self.new_attempt()
         path = f"{self.root}/data/_batch={batch_id}/_attempt={attempt}"
         (writer or (lambda d, p: d.write.mode("errorifexists").parquet(p)))(df, path)
         spark.createDataFrame([(batch_id, attempt)], "_batch long, _attempt string") \
