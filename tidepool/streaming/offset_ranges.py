@@ -60,11 +60,11 @@ class RangeLedger:
         self.records = BatchLedger(f"{self.root}/records")
         self.ranges_root = f"{self.root}/ranges"
 
-    def current_ranges(self, spark: SparkSession) -> DataFrame:
-        """Ranges written by the latest committed batch (none before the first commit)."""
+    def current_ranges(self, spark: SparkSession) -> DataFrame | None:
+        """Ranges written by the latest committed batch (None before the first commit)."""
         commits = self.records.committed_batches(spark)
         if commits is None:
-            return spark.createDataFrame([], RANGES_SCHEMA)
+            return None
         latest = commits.withColumn("_top", F.max("_batch").over(Window.partitionBy())) \
             .filter(F.col("_batch") == F.col("_top")).select("_batch", "_attempt")
         ranges = spark.read.option("basePath", self.ranges_root).parquet(self.ranges_root)
@@ -81,9 +81,11 @@ class RangeLedger:
         known = self.current_ranges(spark)
         # The new records feed two writes (ranges, then records): kept for the batch, as usual in
         # foreachBatch; lost blocks are recomputed from the batch's source files.
-        fresh = not_landed(batch.distinct(), known).persist()
+        fresh = (batch.distinct() if known is None else not_landed(batch.distinct(), known)).persist()
         try:
-            new_ranges = merge_ranges(known.unionByName(islands(fresh.select(*PARTITION, "offset"))))
+            found = islands(fresh.select(*PARTITION, "offset"))
+            # Islands of one batch are disjoint and never adjacent; only old ranges need merging.
+            new_ranges = found if known is None else merge_ranges(known.unionByName(found))
             new_ranges.write.mode("errorifexists").parquet(
                 f"{self.ranges_root}/_batch={batch_id}/_attempt={attempt}")
             self.records.write(fresh, batch_id,
