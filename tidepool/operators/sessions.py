@@ -15,7 +15,7 @@ from tidepool.functions.time import bucket_number, duration_micros, instant, mic
 
 
 def sessions(df: DataFrame, keys: list[str], ts: str, gap: str | int,
-             measures: dict[str, Column] | None = None, chunk: str | int = "10 minutes") -> DataFrame:
+             measures: dict[str, Column] | None = None, chunk: str | int = "1 minute") -> DataFrame:
     """One row per session: ``keys..., session_start, session_end, events, measures...``.
 
     ``session_end`` is the last row's time plus the gap. Measures are summed (nulls add 0). Rows with
