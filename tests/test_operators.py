@@ -51,6 +51,7 @@ def test_word_tokens_are_ascii_only(spark):
 
 
 def test_decode_and_trim_bodies(spark):
+    # Made-up bodies: padding, an invalid UTF-8 byte and a trailing control byte.
     df = spark.createDataFrame([(b"\t a \n",), (b"\xff ok\x01",), (None,)], "b binary")
     got = [r.t for r in df.select(trim_control(utf8("b")).alias("t")).collect()]
     assert got == ["a", "� ok", None]
