@@ -95,7 +95,7 @@ def member_column(v, name: str, data_type: T.DataType):
 def append_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Good JSON payloads as documents with an inferred schema (union of top-level members)."""
     rows = message_rows(spark, folder, ()).filter("ok").select(
-        "partition", "offset", F.parse_json(F.col("raw")).alias("_v"))
+        "partition", "offset", F.try_parse_json(F.col("raw")).alias("_v"))
     members = infer_members(rows)
     # The message members lead, in their declared order; other inferred members follow by name.
     lead = [m for name in MESSAGE_MEMBERS for m in members if m[0] == name]
