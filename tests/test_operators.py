@@ -308,3 +308,17 @@ def test_feed_rejects_updates_without_a_document(spark):
     assert sorted(r.seq for r in docs.feed_rejects(target, feed, "doc_id").collect()) == [2, 5]
     out = {r._id: r.f for r in docs.apply_feed(target, feed, "doc_id", ["f"]).collect()}
     assert out == {"1": "z", "3": "j"}
+
+
+def test_time_forms_must_match_whole_shape(spark):
+    patterns = ["yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd HH:mm:ss"]
+    df = spark.createDataFrame([("2026-03-04 08:00:00.5",), ("2026-03-04 08:00:00.1234",), ("2026-3-04 08:00:00",),
+                                ("+2026-03-04 08:00:00",)], "s string")
+    got = [r.p for r in df.select(parse_local_timestamp(F.col("s"), patterns, "+08:00").alias("p")).collect()]
+    assert got == [None, None, None, None]
+
+
+def test_payload_must_be_one_object(spark):
+    # Made-up payloads: trailing text after an object, and a padded object.
+    df = spark.createDataFrame([(b'{"title":"a"} xx',), (b' \n{"title":"b"}\t',)], "value binary")
+    assert [(r.ok, r.title) for r in decode_messages(df).collect()] == [(False, None), (True, "b")]

@@ -45,8 +45,10 @@ def decode_messages(df: DataFrame, value: str = "value", members: tuple[str, ...
     raw = utf8(value)
     valid = F.is_valid_utf8(F.col(value).cast("string"))
     parsed = df.withColumn("raw", raw).withColumn("_msg", parse_members(F.col("raw"), list(members)))
-    good = (valid & F.col("_msg").isNotNull() & F.col("_msg._corrupt").isNull()
-            & (F.trim(F.col("raw")) != ""))
+    # One object and nothing else: the JSON reader stops after the first value and would accept
+    # trailing text, so the payload must also start with "{" and end with "}" (white space aside).
+    one_object = F.col("raw").rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
+    good = valid & one_object & F.col("_msg").isNotNull() & F.col("_msg._corrupt").isNull()
     out = parsed.withColumn(ok, F.coalesce(good, F.lit(False)))
     for m in members:
         out = out.withColumn(m, F.when(F.col(ok), string_member(F.col(f"_msg.{m}"))))

@@ -89,10 +89,37 @@ def parse_local_timestamp(text: Column | str, patterns: list[str], zone: str,
     """
     c = F.col(text) if isinstance(text, str) else text
     zoned = F.concat(c, F.lit(zone))
-    tries = [F.try_to_timestamp(zoned, F.lit(p + "XXX")) for p in patterns]
+    # Spark's parser is lenient about field widths (``SSS`` takes 1-3 digits), so each pattern
+    # also requires the exact shape of its fields.
+    tries = [F.when(c.rlike(pattern_shape(p)), F.try_to_timestamp(zoned, F.lit(p + "XXX"))) for p in patterns]
     if epoch_millis_digits:
         millis = c.try_cast("bigint")
         # Beyond this many milliseconds the instant no longer fits Spark's microsecond range.
         tries.append(F.when(c.rlike("^[0-9]+$") & (millis <= F.lit(9_223_372_036_854_775)),
                             F.timestamp_millis(millis)))
     return F.coalesce(*tries)
+
+
+_FIELD_SHAPES = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "HH": "[0-9]{2}", "mm": "[0-9]{2}",
+                 "ss": "[0-9]{2}", "SSS": "[0-9]{3}"}
+
+
+def pattern_shape(pattern: str) -> str:
+    """An anchored regex matching exactly the text shape of a datetime pattern (fixed-width fields,
+    quoted literals, other characters as themselves)."""
+    out, i = "", 0
+    while i < len(pattern):
+        if pattern[i] == "'":
+            end = pattern.index("'", i + 1)
+            out += re.escape(pattern[i + 1:end])
+            i = end + 1
+            continue
+        for field, shape in _FIELD_SHAPES.items():
+            if pattern.startswith(field, i):
+                out += shape
+                i += len(field)
+                break
+        else:
+            out += re.escape(pattern[i])
+            i += 1
+    return f"^{out}$"
