@@ -106,12 +106,16 @@ def pushed_body_word_count(folder: str):
     return list(counts.items())
 
 
+def _reject_constant(name):
+    raise ValueError(f"{name} is not strict JSON")
+
+
 def decode_message(value):
     if value is None:
         return None
     try:
         text = bytes(value).decode("utf-8")
-        obj = json.loads(text)
+        obj = json.loads(text, parse_constant=_reject_constant)
     except (UnicodeDecodeError, ValueError):
         return None
     if not isinstance(obj, dict):
@@ -137,9 +141,9 @@ def parse_start_time(text):
     if text is None:
         return None
     zone = dt.timezone(dt.timedelta(hours=8))
-    for pattern in (r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{3})",
-                    r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})",
-                    r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})"):
+    d2, d3, d4 = "([0-9]{2})", "([0-9]{3})", "([0-9]{4})"
+    for pattern in (f"{d4}-{d2}-{d2} {d2}:{d2}:{d2}\\.{d3}", f"{d4}-{d2}-{d2}T{d2}:{d2}:{d2}\\.{d3}",
+                    f"{d4}-{d2}-{d2} {d2}:{d2}:{d2}"):
         m = re.fullmatch(pattern, text)
         if m:
             parts = [int(x) for x in m.groups()]
