@@ -5,9 +5,11 @@ state are stored there, so a stopped job restarts where it left off without losi
 input. The queries here run with ``availableNow`` (process what has landed, then stop); the same
 plans run continuously with a processing-time trigger.
 
-Redelivered log records and repeated events are dropped by streaming deduplication on their id.
-Without a watermark that state holds every id seen; at large scale run these jobs with the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so it lives on local disk.
+Redelivered log records are dropped per micro-batch against the offset ranges already processed
+(``tidepool.streaming.offset_ranges``), so that state grows with the gaps between offsets, not with
+the number of records. Repeated tick events are dropped within an arrival-time watermark. The
+windowed leaderboards deduplicate inside their streaming state; run those with the RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass``) at large scale.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from tidepool.sources.files import stream_lines
 from tidepool.sources.logs import LOG_SCHEMA, stream_log
 from tidepool.sources.tables import stream_table
 from tidepool.streaming.ledger import BatchLedger
+from tidepool.streaming.offset_ranges import OnceLedger
 from tidepool.streaming.sinks import current_snapshot, publish_snapshot
 
 TICK_SCHEMA = "event_id BIGINT, key STRING, n BIGINT, event_time TIMESTAMP, arrival_time TIMESTAMP"
@@ -51,57 +54,62 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return current_snapshot(spark, root)
 
 
-def distinct_stream_records(stream: DataFrame) -> DataFrame:
-    """Drop redelivered records across batches and restarts (state keyed by the record id)."""
-    return stream.dropDuplicates(["topic", "partition", "offset"])
-
-
 # Word counts over the text topic -------------------------------------------------------------
 
 def text_topic_stream(spark: SparkSession, log_path: str, topic: str = "text-lines",
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw records of one topic with a value, as a stream (deduplicated later, per batch)."""
     recs = stream_log(spark, log_path, [topic], max_files_per_trigger=max_files_per_trigger)
-    recs = distinct_stream_records(recs.filter(F.col("value").isNotNull())
-                                   .select("topic", "partition", "offset", "timestamp", "value"))
-    return recs.withColumn("line", utf8("value")).drop("value")
+    return recs.filter(F.col("value").isNotNull())
 
 
 def stateful_word_totals(spark: SparkSession, log_path: str, root: str, separators: str = ",",
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """All-time counts of split tokens of the text topic, kept in checkpointed state.
+    """All-time counts of split tokens of the text topic, kept as checkpointed state.
 
-    Every batch emits every known word (complete mode) as a new published snapshot. Returns the
-    latest snapshot after processing what has landed.
+    Per micro-batch, the records not counted before (offset ranges, see ``OnceLedger``) are
+    tokenized and counted, and the counts are added to the totals of the previous committed batch;
+    the new totals (every known word) are committed with the batch, so a restart resumes from them
+    without losing or double-counting records. Returns the latest totals.
     """
-    lines = text_topic_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)
-    totals = (lines.select(F.explode(split_tokens("line", separators)).alias("word"))
-              .groupBy("word").agg(F.count(F.lit(1)).alias("total")))
-    run_available(totals.writeStream.outputMode("complete").foreachBatch(snapshot_publisher(f"{root}/out")),
+    ledger = OnceLedger(f"{root}/state")
+
+    def count(fresh: DataFrame, batch_id: int) -> None:
+        batch_spark = fresh.sparkSession
+        words = fresh.select(F.explode(split_tokens(utf8("value"), separators)).alias("word"))
+        counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+        previous = ledger.read_output(batch_spark, "totals", latest_only=True, schema="word string, total long")
+        totals = previous.unionByName(counts).groupBy("word").agg(F.sum("total").alias("total"))
+        totals.write.mode("errorifexists").parquet(ledger.output_path("totals", batch_id))
+
+    stream = text_topic_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, count)),
                   f"{root}/checkpoint")
-    return read_published(spark, f"{root}/out")
+    return ledger.read_output(spark, "totals", latest_only=True, schema="word string, total long")
 
 
 def sql_counts_per_batch(spark: SparkSession, log_path: str, root: str, separators: str = ",",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Each micro-batch of words is exposed as the temporary view ``words`` and counted with SQL.
 
-    Words carry the 5-second interval of their record time (``batch_start``). Batch results land
-    idempotently; an interval split over two micro-batches is summed when the landed rows are read.
+    Words carry the 5-second interval of their record time (``batch_start``). Only records not
+    counted before reach the view (offset ranges, see ``OnceLedger``); batch results land with the
+    batch's commit, and an interval split over two micro-batches is summed when they are read.
     """
-    lines = text_topic_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)
-    words = lines.select(
-        instant(floor_to(micros("timestamp"), 5_000_000)).alias("batch_start"),
-        F.explode(split_tokens("line", separators)).alias("word"))
-    ledger = BatchLedger(f"{root}/out")
+    ledger = OnceLedger(f"{root}/state")
 
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.createOrReplaceTempView("words")
-        counted = batch.sparkSession.sql(
+    def count(fresh: DataFrame, batch_id: int) -> None:
+        words = fresh.select(instant(floor_to(micros("timestamp"), 5_000_000)).alias("batch_start"),
+                             F.explode(split_tokens(utf8("value"), separators)).alias("word"))
+        words.createOrReplaceTempView("words")
+        counted = words.sparkSession.sql(
             "SELECT batch_start, word, count(*) AS total FROM words GROUP BY batch_start, word")
-        ledger.write(counted, batch_id)
+        counted.write.mode("errorifexists").parquet(ledger.output_path("counts", batch_id))
 
-    run_available(words.writeStream.foreachBatch(count_batch), f"{root}/checkpoint")
-    landed = ledger.read(spark, "batch_start timestamp, word string, total long")
+    stream = text_topic_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, count)),
+                  f"{root}/checkpoint")
+    landed = ledger.read_output(spark, "counts", schema="batch_start timestamp, word string, total long")
     return landed.groupBy("batch_start", "word").agg(F.sum("total").alias("total"))
 
 
@@ -111,18 +119,21 @@ def land_log_exactly_once(spark: SparkSession, log_path: str, root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Land every record once into ``root/landed`` as Parquet partitioned by topic.
 
-    Each micro-batch drops records whose offsets are already landed (kept as offset ranges per
-    partition, see ``tidepool.streaming.offset_ranges``) and commits the new records together with
-    the updated ranges, keyed by batch id: a replayed batch adds nothing, redelivered records are
-    dropped in any order, and the state stays as small as the number of offset gaps. Source
-    progress is in the query checkpoint. Returns the landed records.
+    Each micro-batch lands only records whose offsets were not landed before (offset ranges per
+    partition, see ``OnceLedger``) and commits them together with the updated ranges, keyed by
+    batch id: a replayed batch adds nothing, redelivered records are dropped in any order, and the
+    state stays as small as the number of offset gaps. Source progress is in the query
+    checkpoint. Returns the landed records.
     """
-    from tidepool.streaming.offset_ranges import RangeLedger
+    ledger = OnceLedger(f"{root}/landed")
+
+    def land(fresh: DataFrame, batch_id: int) -> None:
+        fresh.write.mode("errorifexists").partitionBy("topic").parquet(ledger.output_path("records", batch_id))
 
-    ledger = RangeLedger(f"{root}/landed")
     recs = stream_log(spark, log_path, max_files_per_trigger=max_files_per_trigger)
-    run_available(recs.writeStream.foreachBatch(ledger.land), f"{root}/checkpoint")
-    return ledger.read(spark, LOG_SCHEMA).select("topic", "partition", "offset", "timestamp", "key", "value")
+    run_available(recs.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, land)), f"{root}/checkpoint")
+    landed = ledger.read_output(spark, "records", schema=LOG_SCHEMA)
+    return landed.select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
 # Tick stream totals ---------------------------------------------------------------------------
@@ -355,27 +366,38 @@ def upsert_messages_stream(spark: SparkSession, log_path: str, root: str, topic:
     """Consume keyed JSON messages and keep a collection keyed by record key, restartable.
 
     Each field keeps the value of the last record (by timestamp, partition, offset) that set it;
-    null means unchanged. The per-key merge is streaming aggregate state in the checkpoint; every
-    batch publishes the whole collection as a new snapshot, so replaying a batch or the whole log
-    changes nothing.
+    null means unchanged. Per micro-batch, the records not applied before (offset ranges, see
+    ``OnceLedger``) are reduced per key and merged into the collection of the previous committed
+    batch, field by field by log order; the new collection is committed with the batch. Replaying
+    a batch or the whole log changes nothing. Returns the current collection.
     """
     from tidepool.functions.messages import decode_messages
 
+    ledger = OnceLedger(f"{root}/state")
+    schema = ("id string, title string, title_at struct<timestamp:timestamp,partition:int,offset:bigint>, "
+              "body string, body_at struct<timestamp:timestamp,partition:int,offset:bigint>, "
+              "last_at struct<timestamp:timestamp,partition:int,offset:bigint>")
+
+    def newest(value: str, at: str):
+        return F.max_by(F.struct(F.col(value).alias(value), F.col(at).alias(at)),
+                        F.when(F.col(value).isNotNull(), F.col(at)))
+
+    def merge(fresh: DataFrame, batch_id: int) -> None:
+        good = (decode_messages(fresh).filter(F.col("ok") & F.col("key").isNotNull())
+                .withColumn("id", utf8("key"))
+                .withColumn("_at", F.struct("timestamp", "partition", "offset")))
+        batch_rows = good.select("id", "title", F.col("_at").alias("title_at"), "body",
+                                 F.col("_at").alias("body_at"), F.col("_at").alias("last_at"))
+        previous = ledger.read_output(fresh.sparkSession, "collection", latest_only=True, schema=schema)
+        both = previous.unionByName(batch_rows)
+        merged = both.groupBy("id").agg(newest("title", "title_at").alias("_t"), newest("body", "body_at").alias("_b"),
+                                        F.max("last_at").alias("last_at"))
+        merged.select("id", "_t.title", "_t.title_at", "_b.body", "_b.body_at", "last_at") \
+            .write.mode("errorifexists").parquet(ledger.output_path("collection", batch_id))
+
     recs = stream_log(spark, log_path, [topic], max_files_per_trigger=max_files_per_trigger)
-    recs = distinct_stream_records(recs.filter(F.col("value").isNotNull())
-                                   .select("topic", "partition", "offset", "timestamp", "key", "value"))
-    good = (decode_messages(recs).filter(F.col("ok") & F.col("key").isNotNull())
-            .withColumn("id", utf8("key"))
-            .withColumn("_order", F.struct("timestamp", "partition", "offset")))
-
-    def last_set(field: str):
-        present = F.col(field).isNotNull()
-        return F.max_by(F.when(present, F.col(field)), F.when(present, F.col("_order"))).alias(field)
-
-    collection = good.groupBy("id").agg(
-        last_set("title"), last_set("body"),
-        F.max_by(F.struct(F.col("partition").alias("last_partition"), F.col("offset").alias("last_offset")),
-                 F.col("_order")).alias("_last"))
-    run_available(collection.writeStream.outputMode("complete").foreachBatch(snapshot_publisher(f"{root}/out")),
-                  f"{root}/checkpoint")
-    return read_published(spark, f"{root}/out").select("id", "title", "body", "_last.*")
+    recs = recs.filter(F.col("value").isNotNull())
+    run_available(recs.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, merge)), f"{root}/checkpoint")
+    current = ledger.read_output(spark, "collection", latest_only=True, schema=schema)
+    return current.select("id", "title", "body", F.col("last_at.partition").alias("last_partition"),
+                          F.col("last_at.offset").alias("last_offset"))

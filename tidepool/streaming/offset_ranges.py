@@ -1,22 +1,25 @@
-"""Exactly-once landing of a partitioned log with landed offsets kept as ranges.
-
-Offsets are dense within a (topic, partition), so the set of offsets already landed is a short list
-of ranges ``[lo, hi]`` (one per island; gaps appear only while records arrive out of order). Each
-micro-batch drops records whose offset falls in a landed range (an equi-join on the partition plus
-a range condition, with the small range table broadcast when Spark's size checks allow), lands
-the rest, and merges their offsets into the ranges. Records, ranges and the commit marker of a
-batch are written together through the ledger, so a replayed batch changes nothing. The state is
-sized by the number of gaps, not by the number of records, and no arrival order is assumed.
+"""Exactly-once micro-batch processing of a partitioned log, with landed offsets kept as ranges.
+
+Offsets are dense within a (topic, partition), so the set of offsets already processed is a short
+list of ranges ``[lo, hi]`` (one per island; gaps appear only while records arrive out of order).
+Each micro-batch drops records whose offset falls in a processed range (an equi-join on the
+partition plus a range condition, with the small range table broadcast when Spark's size checks
+allow), hands the new records to the job, and merges their offsets into the ranges. The job's
+outputs, the new ranges and the commit marker of a batch are written under one attempt token, and
+only the commit makes them visible: a replayed batch changes nothing, redelivered records are
+dropped in any order, and this state is sized by the number of gaps, not by the number of records.
+Nothing is deleted; attempts that never committed are simply not read.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.streaming.ledger import BatchLedger
-
 PARTITION = ["topic", "partition"]
 RANGES_SCHEMA = "topic string, partition int, lo long, hi long"
 
@@ -41,58 +44,90 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def not_landed(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Records whose offset lies in no landed range of their partition."""
+    """Records whose offset lies in no processed range of their partition."""
     r = ranges.select(*[F.col(c).alias(f"_r_{c}") for c in ("topic", "partition", "lo", "hi")])
     cond = ((records["topic"] == r["_r_topic"]) & (records["partition"] == r["_r_partition"])
             & (records["offset"] >= r["_r_lo"]) & (records["offset"] <= r["_r_hi"]))
     return records.join(r, cond, "left_anti")
 
 
-class RangeLedger:
-    """Landed records per micro-batch plus the offset ranges landed so far, committed together.
+class OnceLedger:
+    """Exactly-once processing of log micro-batches under ``root``.
 
-    A batch writes its ranges under ``ranges/_batch=<id>/_attempt=<token>`` and its records through
-    the record ledger with the same token; only the commit of the records makes both visible.
+    ``process`` is the ``foreachBatch`` body: it gives the batch's new records to a handler that
+    writes its outputs to ``output_path(name, batch)``, then writes the ranges and commits.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.records = BatchLedger(f"{self.root}/records")
-        self.ranges_root = f"{self.root}/ranges"
+        self._attempt: dict[int, str] = {}
+
+    # Commit log ---------------------------------------------------------------------------------
+
+    def _commit_path(self, batch_id: int) -> str:
+        return f"{self.root}/_commits/batch={batch_id}"
 
-    def current_ranges(self, spark: SparkSession) -> DataFrame | None:
-        """Ranges written by the latest committed batch (None before the first commit)."""
-        commits = self.records.committed_batches(spark)
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        try:
+            spark.read.parquet(self._commit_path(batch_id)).limit(1).collect()
+            return True
+        except AnalysisException:
+            return False
+
+    def commits(self, spark: SparkSession) -> DataFrame | None:
+        """The commit log (``_batch``, ``_attempt``), or None before the first commit."""
+        try:
+            return spark.read.parquet(f"{self.root}/_commits").select("_batch", "_attempt")
+        except AnalysisException:
+            return None
+
+    def latest_commit(self, spark: SparkSession) -> DataFrame | None:
+        commits = self.commits(spark)
         if commits is None:
             return None
-        latest = commits.withColumn("_top", F.max("_batch").over(Window.partitionBy())) \
+        return commits.withColumn("_top", F.max("_batch").over(Window.partitionBy())) \
             .filter(F.col("_batch") == F.col("_top")).select("_batch", "_attempt")
-        ranges = spark.read.option("basePath", self.ranges_root).parquet(self.ranges_root)
-        ranges = ranges.withColumn("_batch", F.col("_batch").cast("long")) \
+
+    # Outputs ------------------------------------------------------------------------------------
+
+    def output_path(self, name: str, batch_id: int) -> str:
+        """Where the running attempt of ``batch_id`` writes output ``name``."""
+        return f"{self.root}/{name}/_batch={batch_id}/_attempt={self._attempt[batch_id]}"
+
+    def read_output(self, spark: SparkSession, name: str, latest_only: bool = False,
+                    schema: str | None = None) -> DataFrame | None:
+        """Committed rows of output ``name``: of every batch, or of the latest committed batch."""
+        commits = self.latest_commit(spark) if latest_only else self.commits(spark)
+        try:
+            data = spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            data = None
+        if commits is None or data is None:
+            return None if schema is None else spark.createDataFrame([], schema)
+        data = data.withColumn("_batch", F.col("_batch").cast("long")) \
             .withColumn("_attempt", F.col("_attempt").cast("string"))
-        return ranges.join(latest, ["_batch", "_attempt"], "left_semi").select("topic", "partition", "lo", "hi")
+        return data.join(commits, ["_batch", "_attempt"], "left_semi").drop("_batch", "_attempt")
+
+    # Processing ---------------------------------------------------------------------------------
 
-    def land(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: land this batch's records not yet landed, once."""
+    def process(self, batch: DataFrame, batch_id: int,
+                handle: Callable[[DataFrame, int], None]) -> None:
+        """Hand the batch's records not processed before to ``handle`` once, then commit."""
         spark = batch.sparkSession
-        if self.records.committed(spark, batch_id):
+        if self.committed(spark, batch_id):
             return
-        attempt = BatchLedger.new_attempt()
-        known = self.current_ranges(spark)
-        # The new records feed two writes (ranges, then records): kept for the batch, as usual in
+        self._attempt[batch_id] = uuid.uuid4().hex[:12]
+        known = self.read_output(spark, "ranges", latest_only=True)
+        # The new records feed the job's writes and the ranges: kept for the batch, as usual in
         # foreachBatch; lost blocks are recomputed from the batch's source files.
         fresh = (batch.distinct() if known is None else not_landed(batch.distinct(), known)).persist()
         try:
+            handle(fresh, batch_id)
             found = islands(fresh.select(*PARTITION, "offset"))
-            # Islands of one batch are disjoint and never adjacent; only old ranges need merging.
-            new_ranges = found if known is None else merge_ranges(known.unionByName(found))
-            new_ranges.write.mode("errorifexists").parquet(
-                f"{self.ranges_root}/_batch={batch_id}/_attempt={attempt}")
-            self.records.write(fresh, batch_id,
-                               lambda d, p: d.write.mode("errorifexists").partitionBy("topic").parquet(p),
-                               attempt=attempt)
+            # Islands of one batch are disjoint and never adjacent; only older ranges need merging.
+            ranges = found if known is None else merge_ranges(known.unionByName(found))
+            ranges.write.mode("errorifexists").parquet(self.output_path("ranges", batch_id))
+            spark.createDataFrame([(batch_id, self._attempt[batch_id])], "_batch long, _attempt string") \
+                .coalesce(1).write.mode("errorifexists").parquet(self._commit_path(batch_id))
         finally:
             fresh.unpersist()
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self.records.read(spark, schema)
