@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import delimited_field, utf8
 from tidepool.operators.joins import exclude_listed, flag_listed, listed_keys
-from tidepool.plans.common import ACCESS_TOPIC, table, topic_records
-from tidepool.streaming.sinks import routed_job
+from tidepool.plans.common import ACCESS_TOPIC, log_path, table, topic_records
+from tidepool.session import fresh_folder
+from tidepool.sources.logs import stream_log
+from tidepool.streaming.jobs import run_available
+from tidepool.streaming.offset_ranges import OnceLedger
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,17 +47,30 @@ def kept_access_lines(spark: SparkSession, folder: str) -> DataFrame:
 def access_blocklist_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Drop blocked access lines, pass the rest unchanged (duplicates included).
 
-    Lines without a second field are written to a quarantine with the reason, in the same pass
-    that writes the kept lines.
+    The log is read as a stream and each micro-batch is joined to the blocklist, a static lookup
+    beside the stream. Every line lands once, routed to ``kept``, ``blocked`` or ``quarantine``
+    (lines without a second field, with the reason); the kept lines are returned.
     """
-    flagged = flag_listed(access_lines(spark, folder), F.col("name"), blocklist(spark, folder))
-    route = (F.when(F.col("name").isNull(), F.lit("quarantine"))
-             .when(F.col("listed"), F.lit("blocked")).otherwise(F.lit("kept")))
-    rows = flagged.select("partition", "offset", "line",
-                          F.when(F.col("name").isNull(), F.lit("no second field")).alias("reason"),
-                          route.alias("_route"))
-    kept, _ = routed_job(spark, rows, "_route", "access-filter")
-    return kept.select("partition", "offset", "line")
+    root = fresh_folder(spark, "access-filter")
+    ledger = OnceLedger(f"{root}/state")
+    listed = blocklist(spark, folder)
+
+    def route_batch(fresh: DataFrame, batch_id: int) -> None:
+        lines = (fresh.select("partition", "offset", utf8("value").alias("line"))
+                 .withColumn("name", delimited_field("line", ",", 1)))
+        flagged = flag_listed(lines, F.col("name"), listed)
+        route = (F.when(F.col("name").isNull(), F.lit("quarantine"))
+                 .when(F.col("listed"), F.lit("blocked")).otherwise(F.lit("kept")))
+        rows = flagged.select("partition", "offset", "line", route.alias("route"),
+                              F.when(F.col("name").isNull(), F.lit("no second field")).alias("reason"))
+        rows.write.mode("errorifexists").partitionBy("route").parquet(ledger.output_path("lines", batch_id))
+
+    stream = stream_log(spark, log_path(folder), [ACCESS_TOPIC]).filter(F.col("value").isNotNull())
+    run_available(stream.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, route_batch)),
+                  f"{root}/checkpoint")
+    landed = ledger.read_output(spark, "lines",
+                                schema="partition int, offset long, line string, reason string, route string")
+    return landed.filter(F.col("route") == "kept").select("partition", "offset", "line")
 
 
 def _dated(spark: SparkSession, folder: str) -> DataFrame:
