@@ -20,6 +20,8 @@ CASES = [
     (text_topics.trailing_window_word_counts, text_topics.TRAILING_30S_EVERY_20S_WORD_COUNTS_SQL),
     (text_topics.word_leaderboard_top5, text_topics.WINDOW_TOP5_WORDS_SQL),
     (text_topics.first_letter_top3, text_topics.WINDOW_TOP3_WORDS_PER_LETTER_SQL),
+    (text_topics.window_top_words, text_topics.WINDOW_TOP5_WORDS_SQL),
+    (text_topics.window_top_words_by_letter, text_topics.WINDOW_TOP3_WORDS_PER_LETTER_SQL),
     (text_topics.two_level_top_words, text_topics.GLOBAL_TOP20_WORDS_SQL),
     (text_topics.top_keys_per_window, text_topics.WINDOW_TOP5_KEYS_SQL),
     (offsets.next_offsets_per_partition, offsets.PARTITION_PROGRESS_SQL),

@@ -14,7 +14,7 @@ MODULES = [access, acks, changes, landing, lateness, messages, offsets, text_top
 WRITING = {"access_blocklist_filter", "decode_json_messages", "republish_clean_messages", "put_documents",
            "update_existing_documents", "upsert_documents", "delete_documents", "versioned_write",
            "apply_change_feed", "bulk_upsert_routed", "commit_offsets_after_ingest", "append_json_documents",
-           "run_load_test"}
+           "run_load_test", "word_leaderboard_top5", "first_letter_top3"}
 PYTHON_ALLOWED = {"approx_top_words"}
 
 

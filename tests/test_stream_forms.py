@@ -15,7 +15,7 @@ from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import sliding_aggregate
 from tidepool.functions.text import word_tokens
 from tidepool.sources.logs import LOG_SCHEMA
-from tidepool.streaming import jobs
+from tidepool.streaming import jobs, pane_windows
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -45,9 +45,9 @@ def test_stream_leaderboard_matches_batch_for_closed_windows(spark):
     rows.append(("text-lines", 0, 99, T0 + dt.timedelta(hours=3), None, b"late marker"))
     for b, part in enumerate([rows[:3], rows[3:6], rows[6:]]):
         spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/log/f{b}")
-        streamed = jobs.stream_word_leaderboard(spark, f"{root}/log/*", f"{root}/job", size="60 seconds",
-                                                slide="20 seconds", n=2, delay="30 seconds",
-                                                max_files_per_trigger=1)
+        streamed = pane_windows.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job", size="60 seconds",
+                                                    slide="20 seconds", n=2, delay="30 seconds",
+                                                    end_of_input=False, max_files_per_trigger=1)
     batch = spark.createDataFrame(rows[:-1], LOG_SCHEMA)
     counts = sliding_aggregate(batch.select("timestamp", F.explode(word_tokens(F.col("value").cast("string"))).alias("word")),
                                "timestamp", "60 seconds", "20 seconds", ["word"], {"count": F.lit(1)})
@@ -107,9 +107,9 @@ def test_ranked_windows_with_end_marker_equal_batch(spark):
     tokens = batch.select("timestamp", F.explode(word_tokens(F.col("value").cast("string"))).alias("word"))
     counts = sliding_aggregate(tokens, "timestamp", "60 seconds", "20 seconds", ["word"], {"count": F.lit(1)})
     for by_letter, n in ((False, 2), (True, 1)):
-        streamed = jobs.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job-{by_letter}", size="60 seconds",
-                                            slide="20 seconds", n=n, by_letter=by_letter, delay="30 seconds",
-                                            max_files_per_trigger=1)
+        streamed = pane_windows.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job-{by_letter}",
+                                                    size="60 seconds", slide="20 seconds", n=n, by_letter=by_letter,
+                                                    delay="30 seconds", max_files_per_trigger=1)
         c = counts.withColumn("letter", F.substring("word", 1, 1)) if by_letter else counts
         group = ["window_start", "letter"] if by_letter else ["window_start"]
         expected = top_n(c, group, [F.col("count").desc(), F.col("word")], n).withColumn("rank", F.col("rank").cast("int"))

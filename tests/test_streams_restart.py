@@ -149,3 +149,15 @@ def test_landing_keeps_out_of_order_records(spark):
     landed = jobs.land_log_exactly_once(spark, landing + "/*", os.path.join(root, "job"))
     got = rows_of_spark(landed.select("topic", "partition", "offset"))
     assert_same_rows(got, [("text-lines", i % 2, i) for i in range(len(rows))])
+
+
+def test_ledger_reads_attempts_that_look_numeric(spark):
+    from tidepool.streaming.ledger import BatchLedger, attempt_token
+
+    ledger = BatchLedger(tempfile.mkdtemp(prefix="ledger-"))
+    rows = spark.createDataFrame([(1,)], "x int")
+    # Folder names are partition values: the token must survive type inference as text.
+    for batch_id, token in enumerate(["a12345678901", "a1e5", "a12d", attempt_token()]):
+        ledger.write(rows, batch_id, attempt=token)
+    assert ledger.read(spark).count() == 4
+    assert all(t.startswith("a") for t in (attempt_token() for _ in range(20)))

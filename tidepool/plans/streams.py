@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidepool.plans.common import log_path
 from tidepool.session import fresh_folder
 from tidepool.sources.tables import table_path
-from tidepool.streaming import jobs
+from tidepool.streaming import jobs, pane_windows
 
 
 def stateful_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +52,12 @@ def keyed_count_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_leaderboard_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 5 words per 600 s / 20 s window, emitted from the stream as the 1-hour watermark closes
-    each window; records later than the watermark are dropped, windows still open stay unemitted."""
-    return jobs.stream_word_leaderboard(spark, log_path(folder), fresh_folder(spark, "stream-top"))
+    """Top 5 words per 600 s / 20 s window, emitted from a continuing stream as a 1-hour watermark
+    closes each window; records later than the watermark are dropped and windows still open stay
+    unemitted (no end-of-input marker)."""
+    return pane_windows.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "stream-top"),
+                                            size="600 seconds", slide="20 seconds", n=5, delay="1 hour",
+                                            end_of_input=False)
 
 
 # DuckDB statements of the same results over tables registered under their own names.

@@ -15,7 +15,9 @@ from tidepool.operators.ranking import top_n, two_level_top_n
 from tidepool.operators.sketches import heavy_hitters
 from tidepool.operators.windows import sliding_aggregate, trailing_aggregate
 from tidepool.functions.time import floor_to, instant, micros
-from tidepool.plans.common import BODY_TOPIC, TEXT_TOPIC, log, topic_records
+from tidepool.plans.common import BODY_TOPIC, TEXT_TOPIC, log, log_path, topic_records
+from tidepool.session import fresh_folder
+from tidepool.streaming import pane_windows
 from tidepool.sources.logs import distinct_records
 
 
@@ -81,20 +83,35 @@ def _window_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sliding_aggregate(words, "timestamp", "600 seconds", "20 seconds", ["word"], {"count": F.lit(1)})
 
 
-def word_leaderboard_top5(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 5 words per 600 s window sliding by 20 s (count descending, then word)."""
+def window_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 5 words per 600 s window sliding by 20 s (count descending, then word), in one batch pass."""
     counts = _window_word_counts(spark, folder)
     ranked = top_n(counts, ["window_start"], [F.col("count").desc(), F.col("word")], 5)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "word", "count")
 
 
-def first_letter_top3(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 3 words per first letter in each 600 s window sliding by 20 s."""
+def window_top_words_by_letter(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 words per first letter in each 600 s window sliding by 20 s, in one batch pass."""
     counts = _window_word_counts(spark, folder).withColumn("letter", first_letter("word"))
     ranked = top_n(counts, ["window_start", "letter"], [F.col("count").desc(), F.col("word")], 3)
     return ranked.select("window_start", "window_end", "letter", F.col("rank").cast("int"), "word", "count")
 
 
+def word_leaderboard_top5(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 5 words per 600 s window sliding by 20 s, read from the log as a stream: each window is
+    ranked once complete, with a checkpoint, and the replay ends with an end-of-input marker so
+    every window is emitted. Same rows as ``window_top_words``."""
+    return pane_windows.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "word-leaderboard"),
+                                            size="600 seconds", slide="20 seconds", n=5)
+
+
+def first_letter_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 words per first letter and 600 s / 20 s window, read from the log as a stream like
+    ``word_leaderboard_top5``. Same rows as ``window_top_words_by_letter``."""
+    return pane_windows.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "letter-leaderboard"),
+                                            size="600 seconds", slide="20 seconds", n=3, by_letter=True)
+
+
 def word_totals(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(text_lines(spark, folder, ()), word_tokens("line"))
 

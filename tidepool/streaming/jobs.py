@@ -7,14 +7,12 @@ plans run continuously with a processing-time trigger.
 
 Redelivered log records are dropped per micro-batch against the offset ranges already processed
 (``tidepool.streaming.offset_ranges``), so that state grows with the gaps between offsets, not with
-the number of records. Repeated tick events are dropped within an arrival-time watermark. The
-windowed leaderboards deduplicate inside their streaming state; run those with the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``) at large scale.
+the number of records. Repeated tick events are dropped within an arrival-time watermark. Windowed
+rankings keep pane counts as checkpointed tables (``tidepool.streaming.pane_windows``).
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,108 +221,7 @@ def per_file_word_counts(spark: SparkSession, text_folder: str, root: str,
     return ledger.read(spark, "path string, word string, count long")
 
 
-# Stream forms of windowed rankings and count windows ---------------------------------------
-
-END_OF_INPUT = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def write_end_marker(spark: SparkSession, control: str, topic: str) -> None:
-    """Drop an end-of-input record into a control folder read beside the log.
-
-    Its timestamp lies far in the future, so it advances the watermark past every real window and
-    the next batch emits them all; its value is empty, so it adds no words. Only for finite
-    replays: a stream that continues after it would treat all later records as late.
-    """
-    marker = [(topic, -1, -1, END_OF_INPUT, None, b"")]
-    spark.createDataFrame(marker, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(control)
-
-
-def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str = "600 seconds",
-                        slide: str = "20 seconds", n: int = 5, by_letter: bool = False,
-                        delay: str = "1 hour", topic: str = "text-lines", end_of_input: bool = True,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Top-n words per sliding window (optionally per first letter) read from the log as a stream.
-
-    Window counts are streaming state; in append mode each window is handed to ``foreachBatch``
-    once the watermark closes it, ranked there (ranking is not allowed on a stream itself) and
-    landed through the idempotent ledger, so a restart neither loses nor repeats windows. Records
-    later than the watermark delay are dropped, as on a live feed. With ``end_of_input`` the
-    replay ends with an end marker that closes every remaining window.
-    """
-    from tidepool.functions.text import first_letter, word_tokens
-    from tidepool.operators.ranking import top_n
-
-    control = f"{root}/control"
-    spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(control)
-    recs = stream_log(spark, log_path, max_files_per_trigger=max_files_per_trigger) \
-        .unionByName(stream_log(spark, f"{control}/*.parquet"))
-    # The watermark sits before any filter that could remove the end marker; filters that do not
-    # touch the event time may be moved below it, so the marker is a valid, token-less record.
-    recs = (recs.withWatermark("timestamp", delay)
-            .filter((F.col("topic") == topic) & F.col("value").isNotNull())
-            .select("topic", "partition", "offset", "timestamp", "value")
-            .dropDuplicates(["topic", "partition", "offset"]))
-    words = recs.select("timestamp", F.explode(word_tokens(utf8("value"))).alias("word"))
-    keys = ["word"]
-    if by_letter:
-        words = words.withColumn("letter", first_letter("word"))
-        keys = ["letter", "word"]
-    counts = words.groupBy(F.window("timestamp", size, slide).alias("w"), *keys) \
-        .agg(F.count(F.lit(1)).alias("count"))
-    group = ["window_start", "letter"] if by_letter else ["window_start"]
-    columns = ["window_start", "window_end", *(["letter"] if by_letter else []), "rank", "word", "count"]
-    ledger = BatchLedger(f"{root}/out")
-
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            *keys, "count")
-        ranked = top_n(flat, group, [F.col("count").desc(), F.col("word")], n)
-        ledger.write(ranked.withColumn("rank", F.col("rank").cast("int")).select(*columns), batch_id)
-
-    query = counts.writeStream.outputMode("append").foreachBatch(rank)
-    run_available(query, f"{root}/checkpoint")
-    if end_of_input:
-        write_end_marker(spark, control, topic)
-        run_available(query, f"{root}/checkpoint")
-    schema = ("window_start timestamp, window_end timestamp, " + ("letter string, " if by_letter else "")
-              + "rank int, word string, count long")
-    return ledger.read(spark, schema).select(*columns)
-
-
-def stream_word_leaderboard(spark: SparkSession, log_path: str, root: str, size: str = "600 seconds",
-                            slide: str = "20 seconds", n: int = 5, delay: str = "1 hour",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Top-n words per sliding window of the text topic, emitted as the watermark closes windows
-    of a continuing stream (no end marker: windows still open stay unemitted).
-
-    Words are first counted per slide-long pane, then the pane counts are summed into the sliding
-    windows (two chained window aggregates), so state holds one row per (pane, word) copied into
-    size / slide windows instead of one copy of every word occurrence per window.
-    """
-    from tidepool.functions.text import word_tokens
-    from tidepool.operators.ranking import top_n
-
-    recs = stream_log(spark, log_path, ["text-lines"], max_files_per_trigger=max_files_per_trigger)
-    recs = (recs.filter(F.col("value").isNotNull())
-            .select("topic", "partition", "offset", "timestamp", "value")
-            .withWatermark("timestamp", delay).dropDuplicates(["topic", "partition", "offset"]))
-    words = recs.select("timestamp", F.explode(word_tokens(utf8("value"))).alias("word"))
-    panes = (words.groupBy(F.window("timestamp", slide).alias("p"), "word")
-             .agg(F.count(F.lit(1)).alias("n")))
-    counts = (panes.groupBy(F.window(F.window_time("p"), size, slide).alias("w"), "word")
-              .agg(F.sum("n").alias("count")))
-    ledger = BatchLedger(f"{root}/out")
-
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "word", "count")
-        ranked = top_n(flat, ["window_start"], [F.col("count").desc(), F.col("word")], n)
-        ledger.write(ranked.select("window_start", "window_end", F.col("rank").cast("int"), "word", "count"),
-                     batch_id)
-
-    run_available(counts.writeStream.outputMode("append").foreachBatch(rank), f"{root}/checkpoint")
-    return ledger.read(spark, "window_start timestamp, window_end timestamp, rank int, word string, count long")
-
+# Stream form of count windows --------------------------------------------------------------
 
 def stream_count_window_sums(spark: SparkSession, tick_path: str, root: str, size: int = 3,
                              delay: str = "10 minutes", max_files_per_trigger: int | None = None

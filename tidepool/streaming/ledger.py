@@ -16,6 +16,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def attempt_token() -> str:
+    """A fresh attempt name. It starts with a letter: folder names are partition values, and Spark
+    would read an all-digit (or digits-and-"e") name as a number and lose the exact token."""
+    return "a" + uuid.uuid4().hex[:12]
+
+
 class BatchLedger:
     """Rows landed per micro-batch under ``root``, readable as one table of committed batches."""
 
@@ -41,7 +47,7 @@ class BatchLedger:
 
     @staticmethod
     def new_attempt() -> str:
-        return uuid.uuid4().hex[:12]
+        return attempt_token()
 
     def write(self, df: DataFrame, batch_id: int, writer: Callable[[DataFrame, str], None] | None = None,
               attempt: str | None = None) -> bool:

@@ -13,13 +13,14 @@ Nothing is deleted; attempts that never committed are simply not read.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.streaming.ledger import attempt_token
+
 PARTITION = ["topic", "partition"]
 RANGES_SCHEMA = "topic string, partition int, lo long, hi long"
 
@@ -116,7 +117,7 @@ class OnceLedger:
         spark = batch.sparkSession
         if self.committed(spark, batch_id):
             return
-        self._attempt[batch_id] = uuid.uuid4().hex[:12]
+        self._attempt[batch_id] = attempt_token()
         known = self.read_output(spark, "ranges", latest_only=True)
         # The new records feed the job's writes and the ranges: kept for the batch, as usual in
         # foreachBatch; lost blocks are recomputed from the batch's source files.

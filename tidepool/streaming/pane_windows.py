@@ -1,0 +1,112 @@
+"""Sliding-window rankings over a log stream, with pane counts as the window state.
+
+Each micro-batch (records not seen before, see ``OnceLedger``) is tokenized and counted per
+slide-long pane. The pane counts of windows not yet emitted are the state, kept as a checkpointed
+table together with a clock (the latest event time seen and the first window start not yet
+emitted). The watermark is the latest event time minus a delay; every window that ends at or
+before it and was not emitted yet is ranked from the panes with the batch operators (pane sums
+copied into their windows, group-limited top-n) and landed once. Panes needed by no open window
+are then dropped from the state, and records that fall only into emitted windows are late and
+ignored. State therefore holds about (delay + window size) of panes, and large batches are
+processed by spilling batch operators rather than in-memory stream state.
+
+For a finite replay the stream can end with an end-of-input marker (a record with an empty value
+and a far-future time) that closes every remaining window.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidepool.functions.text import first_letter, utf8, word_tokens
+from tidepool.functions.time import duration_micros, floor_to, instant, micros
+from tidepool.operators.ranking import top_n
+from tidepool.sources.logs import LOG_SCHEMA, stream_log
+from tidepool.streaming.jobs import run_available
+from tidepool.streaming.offset_ranges import OnceLedger
+
+END_OF_INPUT = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def write_end_marker(spark: SparkSession, control: str, topic: str) -> None:
+    """Append an end-of-input record (empty value, far-future time) to a control folder."""
+    marker = [(topic, -1, -1, END_OF_INPUT, None, b"")]
+    spark.createDataFrame(marker, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(control)
+
+
+def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str = "600 seconds",
+                        slide: str = "20 seconds", n: int = 5, by_letter: bool = False,
+                        delay: str = "1 hour", topic: str = "text-lines", end_of_input: bool = True,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Top-n words per sliding window (optionally per first letter), emitted once each window is
+    complete, from the log read as a stream. Returns every window emitted so far."""
+    size_us, slide_us, delay_us = duration_micros(size), duration_micros(slide), duration_micros(delay)
+    if size_us % slide_us:
+        raise ValueError("the window size must be a multiple of the slide")
+    keys = ["letter", "word"] if by_letter else ["word"]
+    group = ["window_start", "letter"] if by_letter else ["window_start"]
+    pane_schema = "pane long, " + ("letter string, " if by_letter else "") + "word string, n long"
+    ranked_schema = ("window_start timestamp, window_end timestamp, " + ("letter string, " if by_letter else "")
+                     + "rank int, word string, count long")
+    ledger = OnceLedger(f"{root}/state")
+
+    def advance(fresh: DataFrame, batch_id: int) -> None:
+        s = fresh.sparkSession
+        clock = ledger.read_output(s, "clock", latest_only=True, schema="max_us long, frontier long").first()
+        frontier = clock.frontier if clock else None
+        seen = fresh.agg(F.max(micros("timestamp"))).first()[0]
+        latest = max(v for v in (seen, clock.max_us if clock else None) if v is not None) \
+            if seen is not None or clock else None
+
+        words = fresh.select(micros("timestamp").alias("_t"), F.explode(word_tokens(utf8("value"))).alias("word"))
+        if by_letter:
+            words = words.withColumn("letter", first_letter("word"))
+        new_panes = words.groupBy(floor_to(F.col("_t"), slide_us).alias("pane"), *keys).agg(F.count(F.lit(1)).alias("n"))
+        if frontier is not None:
+            new_panes = new_panes.filter(F.col("pane") >= frontier)  # only emitted windows: late
+        previous = ledger.read_output(s, "panes", latest_only=True, schema=pane_schema)
+        panes = previous.unionByName(new_panes).groupBy("pane", *keys).agg(F.sum("n").alias("n")).persist()
+        try:
+            last_start = None
+            if latest is not None:
+                w = latest - delay_us
+                last_start = (w - size_us) - ((w - size_us) % slide_us)
+            if last_start is not None and (frontier is None or last_start >= frontier):
+                first = F.col("pane") - F.lit(size_us - slide_us)
+                if frontier is not None:
+                    first = F.greatest(first, F.lit(frontier))
+                last = F.least(F.col("pane"), F.lit(last_start))
+                starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_us))).otherwise(F.array().cast("array<long>"))
+                counts = (panes.select(F.explode(starts).alias("ws"), *keys, "n")
+                          .groupBy("ws", *keys).agg(F.sum("n").alias("count"))
+                          .select(instant(F.col("ws")).alias("window_start"),
+                                  instant(F.col("ws") + F.lit(size_us)).alias("window_end"), *keys, "count"))
+                ranked = top_n(counts, group, [F.col("count").desc(), F.col("word")], n)
+                ranked.withColumn("rank", F.col("rank").cast("int")).select(*ranked_schema_columns(by_letter)) \
+                    .write.mode("errorifexists").parquet(ledger.output_path("ranked", batch_id))
+                frontier = last_start + slide_us
+            kept = panes if frontier is None else panes.filter(F.col("pane") >= frontier)
+            kept.write.mode("errorifexists").parquet(ledger.output_path("panes", batch_id))
+            s.createDataFrame([(latest, frontier)], "max_us long, frontier long").coalesce(1) \
+                .write.mode("errorifexists").parquet(ledger.output_path("clock", batch_id))
+        finally:
+            panes.unpersist()
+
+    control = f"{root}/control"
+    spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(control)
+    recs = stream_log(spark, log_path, max_files_per_trigger=max_files_per_trigger) \
+        .unionByName(stream_log(spark, f"{control}/*.parquet"))
+    recs = recs.filter((F.col("topic") == topic) & F.col("value").isNotNull())
+    query = recs.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, advance))
+    run_available(query, f"{root}/checkpoint")
+    if end_of_input:
+        write_end_marker(spark, control, topic)
+        run_available(query, f"{root}/checkpoint")
+    return ledger.read_output(spark, "ranked", schema=ranked_schema).select(*ranked_schema_columns(by_letter))
+
+
+def ranked_schema_columns(by_letter: bool) -> list[str]:
+    return ["window_start", "window_end", *(["letter"] if by_letter else []), "rank", "word", "count"]
