@@ -110,7 +110,7 @@ def bulk_upsert_routed(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "bulk-upsert")
     skipped.write.mode("errorifexists").parquet(f"{root}/skipped")
     out.write.mode("errorifexists").partitionBy("_index").parquet(f"{root}/collections")
-    result = spark.read.parquet(f"{root}/collections")
+    result = spark.read.schema(out.schema).parquet(f"{root}/collections")
     return result.select("_index", "_id", *PATCH_FIELDS)
 
 

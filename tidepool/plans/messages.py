@@ -48,7 +48,7 @@ def republish_clean_messages(spark: SparkSession, folder: str) -> DataFrame:
                       encode_message(["title", "body"]).cast("binary").alias("value"))
     path = fresh_folder(spark, "clean-topic")
     out.write.mode("append").partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("src_partition", "src_offset", "topic", "key", "value")
+    return spark.read.schema(out.schema).parquet(path).select("src_partition", "src_offset", "topic", "key", "value")
 
 
 def _member_type(type_name: str) -> T.DataType:

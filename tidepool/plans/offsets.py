@@ -48,7 +48,7 @@ def commit_offsets_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     records = distinct_records(log(spark, folder))
     root = fresh_folder(spark, "commit-offsets")
     records.write.mode("errorifexists").partitionBy("topic").parquet(f"{root}/landed")
-    landed = spark.read.parquet(f"{root}/landed")
+    landed = spark.read.schema(records.schema).parquet(f"{root}/landed")
     new_store = off.commit_after_ingest(landed.select("topic", "partition", "offset"),
                                         table(spark, folder, "offset_store"), GROUP)
     # The new store is a snapshot published by switching a pointer after it is fully written.

@@ -249,7 +249,8 @@ def count_each_batch(stream: DataFrame, key: str, root: str) -> DataFrame:
                      .withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     run_available(stream.writeStream.foreachBatch(count), f"{root}/checkpoint")
-    return ledger.read(spark_of(stream), f"{key} string, count long, batch_id long")
+    key_type = stream.schema[key].dataType.simpleString()
+    return ledger.read(spark_of(stream), f"`{key}` {key_type}, count long, batch_id long")
 
 
 def spark_of(df: DataFrame) -> SparkSession:

@@ -66,7 +66,11 @@ class BatchLedger:
         """All committed rows (without the ledger's batch and attempt columns)."""
         try:
             commits = spark.read.parquet(f"{self.root}/_commits").select("_batch", "_attempt")
-            data = spark.read.option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
+            reader = spark.read.option("basePath", f"{self.root}/data")
+            if schema is not None:
+                # Declared partition types, never inferred from folder names.
+                reader = reader.schema(f"{schema}, _batch long, _attempt string")
+            data = reader.parquet(f"{self.root}/data")
         except AnalysisException:
             if schema is None:
                 raise ValueError("no batch has been committed") from None

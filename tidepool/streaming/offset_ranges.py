@@ -100,7 +100,12 @@ class OnceLedger:
         """Committed rows of output ``name``: of every batch, or of the latest committed batch."""
         commits = self.latest_commit(spark) if latest_only else self.commits(spark)
         try:
-            data = spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+            # Partition folders (batch, attempt and the output's own) are read with declared types,
+            # never inferred from folder names.
+            reader = spark.read.option("basePath", f"{self.root}/{name}")
+            if schema is not None:
+                reader = reader.schema(f"{schema}, _batch long, _attempt string")
+            data = reader.parquet(f"{self.root}/{name}")
         except AnalysisException:
             data = None
         if commits is None or data is None:
@@ -118,7 +123,8 @@ class OnceLedger:
         if self.committed(spark, batch_id):
             return
         self._attempt[batch_id] = attempt_token()
-        known = self.read_output(spark, "ranges", latest_only=True)
+        known = self.read_output(spark, "ranges", latest_only=True, schema=RANGES_SCHEMA)
+        known = None if self.commits(spark) is None else known
         # The new records feed the job's writes and the ranges: kept for the batch, as usual in
         # foreachBatch; lost blocks are recomputed from the batch's source files.
         fresh = (batch.distinct() if known is None else not_landed(batch.distinct(), known)).persist()
