@@ -72,11 +72,6 @@ def current_snapshot(spark: SparkSession, collection_root: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, collection_root))
 
 
-def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Append rows to a relational table through Spark's parameterized JDBC writer."""
-    df.write.jdbc(url, table, mode="append", properties=properties or {})
-
-
 def append_log(df: DataFrame, path: str, topic: str, key: str | None, value: str) -> None:
     """Append rows to a log table (or a Kafka topic via ``format('kafka')`` when deployed)."""
     out = df.select(F.lit(topic).alias("topic"),
