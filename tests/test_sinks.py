@@ -15,7 +15,7 @@ def test_append_log_writes_keyed_and_unkeyed_records(spark):
     append_log(rows.limit(1), path, "clean", None, "v")
     got = sorted((r.topic, b"" if r.key is None else bytes(r.key), bytes(r.value))
                  for r in spark.read.parquet(path).collect())
-    assert got == [("clean", b"", b'{"a":1}'), ("clean", b"", b"plain"), ("clean", b"k1", b'{"a":1}')]
+    assert got == [("clean", b"", b"plain"), ("clean", b"", b'{"a":1}'), ("clean", b"k1", b'{"a":1}')]
 
 
 def test_preview_and_discard(spark, capsys):
