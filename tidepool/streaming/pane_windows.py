@@ -58,8 +58,8 @@ def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str
         clock = ledger.read_output(s, "clock", latest_only=True, schema="max_us long, frontier long").first()
         frontier = clock.frontier if clock else None
         seen = fresh.agg(F.max(micros("timestamp"))).first()[0]
-        latest = max(v for v in (seen, clock.max_us if clock else None) if v is not None) \
-            if seen is not None or clock else None
+        known = [v for v in (seen, clock.max_us if clock else None) if v is not None]
+        latest = max(known) if known else None
 
         words = fresh.select(micros("timestamp").alias("_t"), F.explode(word_tokens(utf8("value"))).alias("word"))
         if by_letter:
