@@ -1,5 +1,6 @@
 """Jobs that read their tables as streams: checkpointed word totals, per-batch SQL counts,
-exactly-once landing of the log, replayed tick totals and watermarked window counts.
+exactly-once landing of the log, replayed tick totals, watermarked window counts, keyed-state
+count windows and a continuing windowed leaderboard.
 
 Each call runs the stream over everything that has landed, in a fresh folder under the shared
 root, and returns the published result.

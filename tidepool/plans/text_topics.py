@@ -2,7 +2,9 @@
 
 Every job reads each record once (a redelivered ``(topic, partition, offset)`` is dropped), decodes
 values as UTF-8 with U+FFFD for invalid sequences, and tokenizes inside Spark's generated code.
-Counts aggregate partially before the shuffle, so frequent words cost nothing extra.
+Counts aggregate partially before the shuffle, so frequent words cost nothing extra. The two
+windowed leaderboards read the log as a stream (``tidepool.streaming.pane_windows``); their batch
+plans, with the same rows, are ``window_top_words`` and ``window_top_words_by_letter``.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Sinks: routed writes with side outputs, snapshot publishing, JDBC and log appends.
+"""Sinks: routed writes with side outputs, snapshot publishing, log appends and previews.
 
 * ``routed_job`` writes every row once, into one sub-folder per route (kept rows, quarantine,
   rejects), so a job produces its main and side outputs in a single pass over the input.
