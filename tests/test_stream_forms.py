@@ -114,3 +114,22 @@ def test_ranked_windows_with_end_marker_equal_batch(spark):
         group = ["window_start", "letter"] if by_letter else ["window_start"]
         expected = top_n(c, group, [F.col("count").desc(), F.col("word")], n).withColumn("rank", F.col("rank").cast("int"))
         assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected.select(*streamed.columns)))
+
+
+def test_pane_windows_drop_records_of_emitted_windows(spark):
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    # Made-up records: an on-time file, one far ahead (advances the watermark), then a late one.
+    on_time = [("text-lines", 0, i, T0 + dt.timedelta(seconds=10 * i), None, b"ant bee") for i in range(6)]
+    ahead = [("text-lines", 0, 6, T0 + dt.timedelta(seconds=300), None, b"cat")]
+    late = [("text-lines", 1, 0, T0 + dt.timedelta(seconds=5), None, b"ant ant ant")]
+    for i, part in enumerate([on_time, ahead, late]):
+        spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/log/f{i}")
+    streamed = pane_windows.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job", size="60 seconds",
+                                                slide="20 seconds", n=2, delay="30 seconds",
+                                                max_files_per_trigger=1)
+    kept = spark.createDataFrame(on_time + ahead, LOG_SCHEMA)
+    tokens = kept.select("timestamp", F.explode(word_tokens(F.col("value").cast("string"))).alias("word"))
+    counts = sliding_aggregate(tokens, "timestamp", "60 seconds", "20 seconds", ["word"], {"count": F.lit(1)})
+    expected = top_n(counts, ["window_start"], [F.col("count").desc(), F.col("word")], 2)
+    expected = expected.select("window_start", "window_end", F.col("rank").cast("int"), "word", "count")
+    assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected))
