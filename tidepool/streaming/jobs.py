@@ -100,9 +100,12 @@ def sql_counts_per_batch(spark: SparkSession, log_path: str, root: str, separato
         words = fresh.select(instant(floor_to(micros("timestamp"), 5_000_000)).alias("batch_start"),
                              F.explode(split_tokens(utf8("value"), separators)).alias("word"))
         words.createOrReplaceTempView("words")
-        counted = words.sparkSession.sql(
-            "SELECT batch_start, word, count(*) AS total FROM words GROUP BY batch_start, word")
-        counted.write.mode("errorifexists").parquet(ledger.output_path("counts", batch_id))
+        try:
+            counted = words.sparkSession.sql(
+                "SELECT batch_start, word, count(*) AS total FROM words GROUP BY batch_start, word")
+            counted.write.mode("errorifexists").parquet(ledger.output_path("counts", batch_id))
+        finally:
+            words.sparkSession.catalog.dropTempView("words")
 
     stream = text_topic_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, count)),
