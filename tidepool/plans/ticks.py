@@ -77,10 +77,12 @@ def arrival_time_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def session_stats_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Per key: number of 3 s event-time sessions, events, largest session and mean length."""
     s = event_time_sessions(spark, folder)
-    seconds = (micros("session_end") - micros("session_start")) / 1_000_000
+    length_us = micros("session_end") - micros("session_start")
+    # Mean length as one division of exact integer sums, so the result is rounded once.
     return s.groupBy("key").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events"),
-        F.max("events").alias("max_events"), F.avg(seconds).alias("avg_seconds"))
+        F.max("events").alias("max_events"),
+        (F.sum(length_us).cast("double") / (F.count(F.lit(1)) * F.lit(1_000_000.0))).alias("avg_seconds"))
 
 
 def numbered_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +212,7 @@ SELECT * FROM sessions"""
 
 SESSION_STATS_SQL = _EVENT_SESSIONS + """
 SELECT "key", count(*) AS sessions, sum(events)::BIGINT AS events, max(events) AS max_events,
-       avg(epoch_ms(session_end) - epoch_ms(session_start)) / 1000.0 AS avg_seconds
+       sum(epoch_ms(session_end) - epoch_ms(session_start))::DOUBLE / (count(*) * 1000.0) AS avg_seconds
 FROM sessions GROUP BY "key\""""
 
 ARRIVAL_TIME_SESSIONS_SQL = _DISTINCT_TICKS + """
