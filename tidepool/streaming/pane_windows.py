@@ -10,8 +10,8 @@ are then dropped from the state, and records that fall only into emitted windows
 ignored. State therefore holds about (delay + window size) of panes, and large batches are
 processed by spilling batch operators rather than in-memory stream state.
 
-For a finite replay the stream can end with an end-of-input marker (a record with an empty value
-and a far-future time) that closes every remaining window.
+For a finite replay, the end of input is applied as a last committed batch (a record with an
+empty value and a far-future time) that closes every remaining window.
 """
 
 from __future__ import annotations
@@ -29,12 +29,16 @@ from tidepool.streaming.jobs import run_available
 from tidepool.streaming.offset_ranges import OnceLedger
 
 END_OF_INPUT = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+# Ledger batch id of the end of input: after every batch the stream itself can number.
+END_OF_INPUT_BATCH = 1 << 62
 
 
-def write_end_marker(spark: SparkSession, control: str, topic: str) -> None:
-    """Append an end-of-input record (empty value, far-future time) to a control folder."""
-    marker = [(topic, -1, -1, END_OF_INPUT, None, b"")]
-    spark.createDataFrame(marker, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(control)
+def close_input(spark: SparkSession, ledger: OnceLedger, advance, topic: str) -> None:
+    """Apply the end of input as the last batch: one record with an empty value and a far-future
+    time, which moves the watermark past every open window. Committed like any batch, so a
+    repeated call changes nothing; any record arriving afterwards counts as late."""
+    marker = spark.createDataFrame([(topic, -1, -1, END_OF_INPUT, None, b"")], LOG_SCHEMA)
+    ledger.process(marker, END_OF_INPUT_BATCH, advance)
 
 
 def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str = "600 seconds",
@@ -95,16 +99,11 @@ def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str
         finally:
             panes.unpersist()
 
-    control = f"{root}/control"
-    spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(control)
-    recs = stream_log(spark, log_path, max_files_per_trigger=max_files_per_trigger) \
-        .unionByName(stream_log(spark, f"{control}/*.parquet"))
-    recs = recs.filter((F.col("topic") == topic) & F.col("value").isNotNull())
-    query = recs.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, advance))
-    run_available(query, f"{root}/checkpoint")
+    recs = stream_log(spark, log_path, [topic], max_files_per_trigger=max_files_per_trigger)
+    recs = recs.filter(F.col("value").isNotNull())
+    run_available(recs.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, advance)), f"{root}/checkpoint")
     if end_of_input:
-        write_end_marker(spark, control, topic)
-        run_available(query, f"{root}/checkpoint")
+        close_input(spark, ledger, advance, topic)
     return ledger.read_output(spark, "ranked", schema=ranked_schema).select(*ranked_schema_columns(by_letter))
 
 
