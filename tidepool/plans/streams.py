@@ -55,7 +55,7 @@ def keyed_count_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
 def word_leaderboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 words per 600 s / 20 s window, emitted from a continuing stream as a 1-hour watermark
     closes each window; records later than the watermark are dropped and windows still open stay
-    unemitted (no end-of-input marker)."""
+    unemitted (no end-of-input batch)."""
     return pane_windows.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "stream-top"),
                                             size="600 seconds", slide="20 seconds", n=5, delay="1 hour",
                                             end_of_input=False)

@@ -101,7 +101,7 @@ def window_top_words_by_letter(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_leaderboard_top5(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 words per 600 s window sliding by 20 s, read from the log as a stream: each window is
-    ranked once complete, with a checkpoint, and the replay ends with an end-of-input marker so
+    ranked once complete, with a checkpoint, and the replay ends with an end-of-input batch so
     every window is emitted. Same rows as ``window_top_words``."""
     return pane_windows.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "word-leaderboard"),
                                             size="600 seconds", slide="20 seconds", n=5)
