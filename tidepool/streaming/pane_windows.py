@@ -70,10 +70,12 @@ def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str
             words = words.withColumn("letter", first_letter("word"))
         new_panes = words.groupBy(floor_to(F.col("_t"), slide_us).alias("pane"), *keys).agg(F.count(F.lit(1)).alias("n"))
         if frontier is not None:
-            new_panes = new_panes.filter(F.col("pane") >= frontier)  # only emitted windows: late
+            # A pane before the frontier belongs only to emitted windows: its records are late.
+            new_panes = new_panes.filter(F.col("pane") >= frontier)
         previous = ledger.read_output(s, "panes", latest_only=True, schema=pane_schema)
         panes = previous.unionByName(new_panes).groupBy("pane", *keys).agg(F.sum("n").alias("n")).persist()
         try:
+            # The last window start whose window ends at or before the watermark.
             last_start = None
             if latest is not None:
                 w = latest - delay_us
