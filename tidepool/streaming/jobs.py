@@ -76,8 +76,11 @@ def stateful_word_totals(spark: SparkSession, log_path: str, root: str, separato
         batch_spark = fresh.sparkSession
         words = fresh.select(F.explode(split_tokens(utf8("value"), separators)).alias("word"))
         counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-        previous = ledger.read_output(batch_spark, "totals", latest_only=True, schema="word string, total long")
-        totals = previous.unionByName(counts).groupBy("word").agg(F.sum("total").alias("total"))
+        if ledger.commits(batch_spark) is None:
+            totals = counts  # first batch: nothing to add to
+        else:
+            previous = ledger.read_output(batch_spark, "totals", latest_only=True, schema="word string, total long")
+            totals = previous.unionByName(counts).groupBy("word").agg(F.sum("total").alias("total"))
         totals.write.mode("errorifexists").parquet(ledger.output_path("totals", batch_id))
 
     stream = text_topic_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)

@@ -72,8 +72,11 @@ def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str
         if frontier is not None:
             # A pane before the frontier belongs only to emitted windows: its records are late.
             new_panes = new_panes.filter(F.col("pane") >= frontier)
-        previous = ledger.read_output(s, "panes", latest_only=True, schema=pane_schema)
-        panes = previous.unionByName(new_panes).groupBy("pane", *keys).agg(F.sum("n").alias("n")).persist()
+        if clock is None:
+            panes = new_panes.persist()  # first batch: no earlier panes to merge
+        else:
+            previous = ledger.read_output(s, "panes", latest_only=True, schema=pane_schema)
+            panes = previous.unionByName(new_panes).groupBy("pane", *keys).agg(F.sum("n").alias("n")).persist()
         try:
             # The last window start whose window ends at or before the watermark.
             last_start = None
