@@ -56,7 +56,8 @@ class OnceLedger:
     """Exactly-once processing of log micro-batches under ``root``.
 
     ``process`` is the ``foreachBatch`` body: it gives the batch's new records to a handler that
-    writes its outputs to ``output_path(name, batch)``, then writes the ranges and commits.
+    writes its outputs to ``output_path(name, batch)``, then writes the ranges and commits. One
+    query writes to a root at a time, as Spark already requires for its checkpoint.
     """
 
     def __init__(self, root: str):
