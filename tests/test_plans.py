@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -64,3 +65,25 @@ def test_filters_reach_the_scan(spark, sf001, job, pushed):
 def test_projection_prunes_columns(spark, sf001):
     plan = _plan(traces.filter_terms_applications(spark, sf001))
     assert "ReadSchema: struct<_id:string,application_name:string>" in plan
+
+
+def test_sliding_windows_expand_aggregated_panes(spark, sf001):
+    plan = _plan(text_topics.window_top_words(spark, sf001))
+    assert "Expand" not in plan
+    lines = plan.splitlines()
+    generate = [i for i, line in enumerate(lines) if "Generate explode(sequence(" in line]
+    assert generate, "pane sums are copied into their windows by one explode"
+    # The explode reads pane sums: an aggregate sits right below it in the plan.
+    assert "HashAggregate" in lines[generate[0] + 1]
+
+
+def test_ordered_and_session_windows_split_hot_keys(spark, sf001):
+    """Windows over individual rows (ordered by arrival or event time) are partitioned by key and
+    time chunk; only windows over the small per-chunk summaries are partitioned by key alone."""
+    for job, row_order in ((ticks.category_running_totals, "arrival_time#"), (ticks.event_time_sessions, "_t#")):
+        specs = re.findall(r"windowspecdefinition\(([^)]*?) (?:ASC|DESC)", _plan(job(spark, sf001)))
+        row_level = [spec for spec in specs if spec.split(", ")[-1].startswith(row_order)]
+        assert row_level
+        for spec in row_level:
+            partition = spec.split(", ")[:-1]
+            assert any(col.startswith(("_chunk#", "_c#")) for col in partition), spec
