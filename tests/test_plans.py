@@ -87,3 +87,13 @@ def test_ordered_and_session_windows_split_hot_keys(spark, sf001):
         for spec in row_level:
             partition = spec.split(", ")[:-1]
             assert any(col.startswith(("_chunk#", "_c#")) for col in partition), spec
+
+
+@pytest.mark.parametrize("job", [text_topics.network_word_count, text_topics.window_top_words,
+                                 text_topics.two_level_top_words, offsets.log_subscribe_decode,
+                                 ticks.tumbling_window_sums, ticks.category_running_totals, ticks.event_time_sessions],
+                         ids=lambda j: j.__name__)
+def test_deduplication_stays_hash_based(spark, sf001, job):
+    """Redelivered rows are removed with a hash aggregate and a map-side step, never by sorting."""
+    plan = _plan(job(spark, sf001))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
