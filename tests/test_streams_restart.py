@@ -161,3 +161,12 @@ def test_ledger_reads_attempts_that_look_numeric(spark):
         ledger.write(rows, batch_id, attempt=token)
     assert ledger.read(spark).count() == 4
     assert all(t.startswith("a") for t in (attempt_token() for _ in range(20)))
+
+
+def test_islands_merge_across_offset_blocks(spark):
+    from tidepool.streaming.offset_ranges import BLOCK, islands
+
+    offsets = [BLOCK - 2, BLOCK - 1, BLOCK, BLOCK + 1, 3 * BLOCK + 5, 0]
+    df = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+    got = sorted(tuple(r) for r in islands(df).collect())
+    assert got == [("t", 0, 0, 0), ("t", 0, BLOCK - 2, BLOCK + 1), ("t", 0, 3 * BLOCK + 5, 3 * BLOCK + 5)]

@@ -25,12 +25,21 @@ PARTITION = ["topic", "partition"]
 RANGES_SCHEMA = "topic string, partition int, lo long, hi long"
 
 
+BLOCK = 1 << 16
+
+
 def islands(offsets: DataFrame) -> DataFrame:
-    """Runs of consecutive offsets per (topic, partition) as ``lo, hi`` ranges."""
-    w = Window.partitionBy(*PARTITION).orderBy("offset")
-    keyed = offsets.withColumn("_run", F.col("offset") - F.row_number().over(w))
-    return keyed.groupBy(*PARTITION, "_run").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")) \
-        .drop("_run")
+    """Runs of consecutive offsets per (topic, partition) as ``lo, hi`` ranges.
+
+    Runs are found within blocks of 65,536 offsets (so one very large log partition is spread over
+    many tasks) and the runs that touch across block borders are then merged.
+    """
+    block = F.floor(F.col("offset") / BLOCK)
+    w = Window.partitionBy(*PARTITION, "_block").orderBy("offset")
+    keyed = offsets.withColumn("_block", block).withColumn("_run", F.col("offset") - F.row_number().over(w))
+    runs = keyed.groupBy(*PARTITION, "_block", "_run") \
+        .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).drop("_block", "_run")
+    return merge_ranges(runs)
 
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:
@@ -132,7 +141,7 @@ class OnceLedger:
         try:
             handle(fresh, batch_id)
             found = islands(fresh.select(*PARTITION, "offset"))
-            # Islands of one batch are disjoint and never adjacent; only older ranges need merging.
+            # Islands of one batch are already merged; older ranges are merged in with them.
             ranges = found if known is None else merge_ranges(known.unionByName(found))
             ranges.write.mode("errorifexists").parquet(self.output_path("ranges", batch_id))
             spark.createDataFrame([(batch_id, self._attempt[batch_id])], "_batch long, _attempt string") \
