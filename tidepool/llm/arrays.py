@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -50,23 +48,23 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> U64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, BASE, np.uint64), np.full(size, INVERSE, np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+_POWERS: list[np.ndarray] = []
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n of the hash base and of its inverse, modulo 2**64."""
-    return _powers(1 << max(20, int(n + 1).bit_length()))
+def powers(n: int) -> list[np.ndarray]:
+    """At least the first n powers of the hash base and of its inverse, modulo 2**64."""
+    if not _POWERS or len(_POWERS[0]) < n:
+        up, down = np.full(max(n, 1 << 20), BASE, np.uint64), np.full(max(n, 1 << 20), INVERSE, np.uint64)
+        up[0] = down[0] = 1
+        _POWERS[:] = np.cumprod(up), np.cumprod(down)
+    return _POWERS
 
 
 class Spans:
     """Hashes of any spans of a sequence of 64-bit values, from one running sum."""
 
     def __init__(self, values: np.ndarray):
-        up, self.down = powers(len(values))
+        up, self.down = powers(len(values) + 1)
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * up[: len(values)], out=self.sums[1:])
 
