@@ -17,7 +17,7 @@ from tidepool.llm.statistics import Texts
 
 #: Documents that the weights are fitted on, and the most lines of one.
 FIT_DOCUMENTS, FIT_LINES = 1000, 40
-#: Features of a line, the last of them always 1.
+#: Features of a line, the last of them for the line as such.
 WIDTH = 9
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 TYPES = {**dict.fromkeys(BASE, "long"), "content_share": "double", "base_failed": "boolean", "kept": "boolean"}
@@ -28,6 +28,7 @@ def line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     byte_bounds = np.append(texts.line_start, len(texts.data))
     rows = np.stack([*texts.shares(byte_bounds, texts.word_line_bounds), texts.repeated_line, texts.line_words < 4,
                      np.ones(len(texts.line_words))], axis=1)
+    rows *= np.log2(1 + texts.line_words)[:, None] / 4  # a long line says more than a short one
     filled = texts.line_words > 0
     return rows[filled], np.concatenate([[0], np.cumsum(filled)])[texts.line_bounds]
 
