@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.arrays import text_bytes
@@ -24,11 +24,11 @@ def sizes(spark: SparkSession) -> tuple[int, int]:
     return 4 * partitions, partitions
 
 
-def by_block(docs: DataFrame, id_col: str, text_col: str, blocks: int) -> DataFrame:
-    """(block, doc_id, text) of each document; other columns stay behind."""
-    doc_id = F.col(id_col).cast("long")
+def by_block(docs: DataFrame, id_col: str, text_col: str, blocks: int, *more: Column) -> DataFrame:
+    """(block, doc_id, text) of each document, and columns asked for; others stay behind."""
+    doc_id = F.col(f"`{id_col}`").cast("long")
     return docs.select(F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int").alias("block"), doc_id.alias("doc_id"),
-                       F.col(text_col).cast("string").alias("text"))
+                       F.col(f"`{text_col}`").cast("string").alias("text"), *more)
 
 
 def in_id_order(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
