@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.columns import add_text_columns
+from tidepool.llm.saving import saved
 from tidepool.llm.statistics import Texts
 
 #: At most so many labelled documents are learned from, chosen by a hash of their ids.
@@ -79,7 +80,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     chosen = docs.join(F.broadcast(sample), docs[id_col] == F.col("id")).select("good", F.col(text_col).alias("text"))
     rows = add_text_columns(chosen, "text", lambda t: {"row": list(document_statistics(Texts(t)))}, {"row": "array<double>"}, keep=["good"])
     # Few and small rows: read twice below, so that the texts are read once.
-    rows = rows.repartition(8).checkpoint()
+    rows = saved(rows.repartition(8))
 
     def add_up(batches):
         total = np.zeros((WAVES + 1, WAVES + 2))

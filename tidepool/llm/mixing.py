@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.saving import saved
+
 #: A source may be repeated so many times.
 MOST_COPIES = 3
 RANGES = 1 << 14
@@ -90,7 +92,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     that reruns agree.
     """
     rows = docs.select(F.struct("*").alias("document"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"), word_count(F.col(f"`{text_col}`")).alias("size"))
-    plan = copies(rows.select("id", "source", "size").checkpoint()).checkpoint()
+    plan = saved(copies(saved(rows.select("id", "source", "size"))))
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
     found = join_sources(rows, plan)

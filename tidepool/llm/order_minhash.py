@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.arrays import Spans, Words, mix, slices, text_bytes
 from tidepool.llm.columns import add_text_columns
+from tidepool.llm.saving import saved
 from tidepool.llm.statistics import CONTINUES
 
 SIZE = 16
@@ -134,7 +135,7 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     ordered = ordered.repartitionByRange(partitions, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
-    compared = ordered.mapInArrow(compare_neighbours, SCHEMA).checkpoint()
+    compared = saved(ordered.mapInArrow(compare_neighbours, SCHEMA))
     # Two rows a partition at most: the last text of each meets the first of the next that has rows.
     begin = compared.where("first").select("partition", F.col("text").alias("next_text"))
     numbers = sorted(r.partition for r in begin.select("partition").collect())

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.arrays import slices
+from tidepool.llm.saving import saved
 from tidepool.llm.token_ids import TokenIds
 
 ROOM = 2048
@@ -112,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     placed = items.mapInArrow(cut_and_pack(tokenizer_path, end_id, room), PLACED)
     partitions, level, done = placed.rdd.getNumPartitions(), 0, []
     while True:
-        placed = placed.checkpoint()
+        placed = saved(placed)
         if partitions <= 1:
             return reduce(DataFrame.unionAll, [*done, placed]).drop("fill")
         done.append(placed.where(F.col("fill") >= room * (1 - SPARE)))
