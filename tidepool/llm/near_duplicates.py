@@ -2,8 +2,9 @@
 
 Texts are compared by their runs of five words. ProbMinHash signatures are cut into bands; texts that agree in a
 band may be alike, which their shingles then confirm (Jaccard similarity of 0.8 or more). Copies count once. In
-each band, all texts are compared with the one of the least id; those that it is not alike are compared with the
-least among them, and so on until each was compared. So work grows with the number of texts, not of pairs.
+each band, all texts are compared with the one of the least id. Those that it is not alike are compared with a few
+of them, then with more, until each is alike to one or was compared with all. So a large group of near copies
+takes one comparison for each text, not for each pair.
 """
 
 from __future__ import annotations
@@ -55,19 +56,23 @@ def similar(batches):
 def links(texts: DataFrame) -> DataFrame:
     """Pairs (doc_id, other), other being less, of texts that are alike, from a row for each different text."""
     shown = texts.select("doc_id", "shingles")
-    found = []
-    waiting = texts.select("doc_id", F.explode("bands").alias("band"))
+    waiting, centers, found = texts.select("doc_id", F.explode("bands").alias("band")), 1, []
     while True:
-        least = waiting.groupBy("band").agg(F.min("doc_id").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
-        waiting = saved(waiting.join(least, "band").where("doc_id > other"))
-        if waiting.isEmpty():
-            break
-        pairs = waiting.select("doc_id", "other").distinct()
+        # The least ids of a band, one for each of so many hash classes; no band of one text is looked at again.
+        chosen = waiting.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(centers)).alias("part")).agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
+        if centers == 1:
+            chosen = chosen.where("n > 1")
+        met = saved(waiting.join(chosen.select("band", "other"), "band"))
+        pairs = met.where("doc_id != other").select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct()
         pairs = pairs.join(shown, "doc_id").join(shown.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
         alike = saved(pairs.select("doc_id", "other", "shingles", "other_shingles").mapInArrow(similar, "doc_id long, other long"))
         found.append(alike)
-        waiting = waiting.join(alike, ["doc_id", "other"], "left_anti").select("doc_id", "band")
-    return saved(union(found, texts))
+        # Done in a band: those that the others were compared with, and those alike to one of them.
+        both = alike.unionAll(alike.select("other", "doc_id")).withColumn("alike", F.lit(True))
+        state = met.join(both, ["doc_id", "other"], "left").groupBy("band", "doc_id").agg(F.max(F.coalesce("alike", F.col("doc_id") == F.col("other"))).alias("done"))
+        waiting, centers = saved(state.where("not done").select("doc_id", "band")), 4 * centers
+        if waiting.isEmpty():
+            return saved(union(found, texts))
 
 
 def union(found: list[DataFrame], texts: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     The class is the least id in it. A text of under five words is one shingle. Texts without words are alike only if
     they are equal; a null is an empty text. Rows with a null id are in classes of their own, without an id. Other
-    columns are ignored. Texts of similarity 0.8 agree in some band in all but 1 of 10,000 cases.
+    columns are ignored. Texts of similarity 0.8 agree in some band in all but 1 of 1,000 cases.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     signed = written(texts.mapInArrow(sign, SIGNED), "signatures")

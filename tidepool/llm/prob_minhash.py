@@ -1,6 +1,6 @@
 """ProbMinHash signatures of weighted shingles.
 
-Each shingle of a text sends arrivals at random times, at a rate of its count, to random registers; a register
+Each shingle of a text sends arrivals at random times, at a rate that rises with its count, to random registers; a register
 keeps the first shingle to arrive. Two texts agree in a register with their probability Jaccard similarity. Times
 depend on the shingle alone, so a shingle stops once its next arrival comes after every register's first.
 """
@@ -12,7 +12,7 @@ import numpy as np
 from tidepool.llm.arrays import Spans, Words, mix, window_starts
 
 SHINGLE = 5
-ROWS, BANDS = 5, 24
+ROWS, BANDS = 8, 40
 REGISTERS = ROWS * BANDS
 #: Arrivals that shingles still at work make at a time, after their first.
 AT_ONCE = 16
@@ -45,13 +45,14 @@ def arrivals(hashes: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.nda
 def signatures(hashes: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The shingle that came first in each register, by text; all 0 for a text without shingles."""
     texts = len(bounds) - 1
+    rate = 1 + np.log(counts)  # one phrase repeated over and over doesn't make texts alike
     text = np.repeat(np.arange(texts), np.diff(bounds))
     first = np.full(texts * REGISTERS, np.inf)
     at, time, made, seen = np.arange(len(hashes)), np.zeros(len(hashes)), 0, []
     while len(at):
         step = np.arange(made, made + (AT_ONCE if made else 1))
         wait, register = arrivals(hashes[at][:, None], step)
-        times = time[:, None] + np.cumsum(wait / counts[at][:, None], axis=1)
+        times = time[:, None] + np.cumsum(wait / rate[at][:, None], axis=1)
         place = text[at][:, None] * REGISTERS + register
         useful = times < first[place]
         np.minimum.at(first, place[useful], times[useful])
@@ -67,7 +68,7 @@ def signatures(hashes: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np
 
 
 def bands(signature: np.ndarray) -> np.ndarray:
-    """A hash of each band of five registers, by text."""
+    """A hash of each band of registers, by text."""
     rows = signature.reshape(len(signature), BANDS, ROWS)
     out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2]).copy()
     for i in range(ROWS):
