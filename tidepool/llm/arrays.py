@@ -78,20 +78,24 @@ class Spans:
         return mix((self.sums[size : size + n] - self.sums[:n]) * self.down[:n] + U64(size))
 
 
+def stretches(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of set flags; no run crosses a bound."""
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:]
+    cuts = bounds[1:-1]
+    cuts = cuts[(cuts > 0) & (cuts < len(inside))]
+    first[cuts] = inside[cuts]
+    last[cuts - 1] = inside[cuts - 1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
 class Words:
     """The words of each text: maximal runs of bytes other than space and U+0009 to U+000D."""
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
-        inside = ~SPACE[data]
-        first = inside.copy()
-        first[1:] &= ~inside[:-1]
-        last = inside.copy()
-        last[:-1] &= ~inside[1:]
-        cuts = bounds[1:-1]
-        cuts = cuts[(cuts > 0) & (cuts < len(data))]
-        first[cuts] = inside[cuts]
-        last[cuts - 1] = inside[cuts - 1]
-        self.start, self.end = np.flatnonzero(first), np.flatnonzero(last) + 1
+        self.start, self.end = stretches(~SPACE[data], bounds)
         #: Bounds of each text's words (one more than texts).
         self.bounds = np.searchsorted(self.start, bounds)
         self.counts = np.diff(self.bounds)
