@@ -37,6 +37,8 @@ CELLS = "level int, pair int, word int, n double"
 #: Levels of cells that carry totals: counted words, held-back words, distinct words.
 TOTALS = (-1, -2, -3)
 ANSWER = "bucket int, block int, kind int, counts binary"
+#: Kinds of answers: words in all counted texts, words without those held back, pairs, and the model.
+WORDS, REST, PAIRS, MODEL = range(4)
 PAIR_BITS = np.uint64(32)
 
 
@@ -98,9 +100,20 @@ def answer(messages, kind: int, counts: np.ndarray, bounds: np.ndarray) -> pa.Ta
 
 
 def count_words(messages):
-    """Answer with each word's count, and its count in held-back texts."""
-    _, which, bounds, counts = add_up(messages, "words", np.uint64)
-    return pa.concat_tables(answer(messages, kind, c.astype(np.int64)[which], bounds) for kind, c in enumerate(counts))
+    """Answer with each word's count."""
+    _, which, bounds, (counted, _) = add_up(messages, "words", np.uint64)
+    return answer(messages, WORDS, counted.astype(np.float32)[which], bounds)
+
+
+def count_rest(messages):
+    """Answer with each word's count outside held-back texts, in steps of probability."""
+    _, which, bounds, (counted, held_back) = add_up(messages, "words", np.uint64)
+    return answer(messages, REST, in_steps(counted - held_back)[which], bounds)
+
+
+def in_steps(counts: np.ndarray) -> np.ndarray:
+    """0 for none, or 1 and the logarithm in eighths of a power of two; counts from 2**31 on are alike."""
+    return np.where(counts > 0, np.minimum(1 + np.round(STEP * np.log2(np.maximum(counts, 1))), 255), 0).astype(np.uint8)
 
 
 def total_words(messages):
@@ -117,8 +130,8 @@ def ask_pairs(buckets: int):
     def ask(key, docs, replies):
         """Send each pair with its counts, and for held-back ones how often its words occur in other texts."""
         block = Block(docs, buckets)
-        rest = np.empty(len(block.hashes), np.float32)
-        rest[block.order] = answers_of(replies, 0, np.int64) - answers_of(replies, 1, np.int64)
+        rest = np.empty(len(block.hashes), np.uint8)
+        rest[block.order] = answers_of(replies, REST, np.uint8)
         keys, which, first, second = block.pairs(buckets)
         counted, held_back = (c.astype(np.uint32) for c in block.count(which, len(keys)))
         bucket = (keys >> PAIR_BITS).astype(np.int64)
@@ -133,7 +146,7 @@ def ask_pairs(buckets: int):
 
 def count_pairs(messages):
     _, which, bounds, (counted, _) = add_up(messages, "pairs", np.uint32)
-    return answer(messages, 2, counted.astype(np.float32)[which], bounds)
+    return answer(messages, PAIRS, counted.astype(np.float32)[which], bounds)
 
 
 def weigh_cells(messages):
@@ -141,11 +154,12 @@ def weigh_cells(messages):
     _, which, _, (counted, held_back) = add_up(messages, "pairs", np.uint32)
     own = exchange.unpacked(messages["held_back"], np.uint32)[0]
     back = np.flatnonzero(own)
-    first, second = (exchange.unpacked(messages[c], np.float32)[0].astype(float) for c in ("first", "second"))
+    first, second = (exchange.unpacked(messages[c], np.uint8)[0].astype(float) - 1 for c in ("first", "second"))
     left = (counted - held_back)[which[back]]
-    pair = np.where(left > 0, np.round(STEP * np.log2(np.maximum(left, 1) / np.maximum(first, 1))), -9999)
-    word = np.where(second > 0, np.round(STEP * np.log2(np.maximum(second, 1))), -9999)
-    found, which = np.unique(np.stack([levels(first), pair, word]), axis=1, return_inverse=True)
+    pair = np.where(left > 0, np.round(STEP * np.log2(np.maximum(left, 1)) - first), -9999)
+    word = np.where(second >= 0, second, -9999)
+    context = np.where(first >= 0, 2 ** (first / STEP), 0)
+    found, which = np.unique(np.stack([levels(context), pair, word]), axis=1, return_inverse=True)
     return cells(*found, np.bincount(which.ravel(), own[back], found.shape[1]))
 
 
@@ -169,7 +183,7 @@ def learn_weights(blocks: int):
             weights = seen / seen.sum(1, keepdims=True)
         model = np.concatenate([[total, distinct], weights.ravel()]).tobytes()
         return pa.table({"bucket": pa.array([0] * blocks, pa.int32()), "block": pa.array(range(blocks), pa.int32()),
-                         "kind": pa.array([3] * blocks, pa.int32()), "counts": pa.array([model] * blocks, pa.binary())})
+                         "kind": pa.array([MODEL] * blocks, pa.int32()), "counts": pa.array([model] * blocks, pa.binary())})
     return learn
 
 
@@ -179,10 +193,10 @@ def score(buckets: int):
             return pa.table({n: pa.array([], t) for n, t in zip(NAMES, KINDS)})
         block = Block(docs, buckets)
         words = np.empty(len(block.hashes))
-        words[block.order] = answers_of(replies, 0, np.int64)
+        words[block.order] = answers_of(replies, WORDS, np.float32)
         _, which, first, _ = block.pairs(buckets)
-        pairs = answers_of(replies, 2, np.float32).astype(float)[which]
-        model = answers_of(replies, 3, float)
+        pairs = answers_of(replies, PAIRS, np.float32).astype(float)[which]
+        model = answers_of(replies, MODEL, float)
         total, distinct, weights = model[0], model[1], model[2:].reshape(LEVELS, 3)
         context, word = words[first][which], words[block.word]
         weight = weights[levels(context)]
@@ -208,16 +222,17 @@ def score_texts(docs: DataFrame, role: Column, id_col: str = "doc_id", text_col:
     a bucket, so that few in a thousand may share their counts with another.
     """
     blocks, buckets = exchange.sizes(docs.sparkSession)
+    buckets = -(-buckets * 3 // 5)  # entries are small here, so that fewer and larger messages do
     texts = exchange.by_block(docs.withColumn("role of text", role), id_col, text_col, blocks, F.col("role of text").cast("int").alias("role"))
     words = texts.groupBy("block").applyInArrow(ask_words(buckets), exchange.fields("words", "counted", "held_back"))
-    word_counts = words.groupBy("bucket").applyInArrow(count_words, ANSWER)
-    pairs = texts.groupBy("block").cogroup(word_counts.groupBy("block")).applyInArrow(
+    rest = words.groupBy("bucket").applyInArrow(count_rest, ANSWER)
+    pairs = texts.groupBy("block").cogroup(rest.groupBy("block")).applyInArrow(
         ask_pairs(buckets), exchange.fields("pairs", "counted", "held_back", "first", "second"))
     found = pairs.groupBy("bucket").applyInArrow(weigh_cells, CELLS).unionAll(words.groupBy("bucket").applyInArrow(total_words, CELLS))
     # A few thousand rows at most are left for one task: levels by steps of probability.
     found = found.groupBy("level", "pair", "word").agg(F.sum("n").alias("n"))
     weights = found.groupBy().applyInArrow(learn_weights(blocks), ANSWER)
-    answers = word_counts.unionAll(pairs.groupBy("bucket").applyInArrow(count_pairs, ANSWER)).unionAll(weights)
+    answers = words.groupBy("bucket").applyInArrow(count_words, ANSWER).unionAll(pairs.groupBy("bucket").applyInArrow(count_pairs, ANSWER)).unionAll(weights)
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score(buckets), SCORES)
 
 
