@@ -9,6 +9,8 @@ takes one comparison for each text, not for each pair.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,13 @@ from tidepool.llm.prob_minhash import bands, shingles, signatures
 from tidepool.llm.saving import saved, written
 
 LEAST_SIMILARITY = 0.8
-SIGNED = "doc_id long, copy_key binary, bands array<long>, shingles binary"
+SIGNED = "doc_id long, copy_key binary, bands array<long>"
 
 
 def sign(batches):
-    """A key that only copies share, the bands, and the shingles as ascending numbers of 32 bits."""
+    """A key that only copies share, and the bands."""
     for batch in batches:
-        for begin, end in slices(batch["text"]):
+        for begin, end in slices(batch["text"], 2 << 20):
             data, bounds = text_bytes(batch["text"].slice(begin, end - begin))
             words, spans = Words(data, bounds), Spans(data)
             word_spans = Spans(spans(words.start, words.end))
@@ -34,12 +36,22 @@ def sign(batches):
             made = bands(signatures(hashes, counts, edges))
             filled = np.diff(edges) > 0
             offsets = np.concatenate([[0], np.cumsum(filled * made.shape[1])]).astype(np.int32)
-            # Hashes ascend within a text, and so do their upper halves.
-            upper = (hashes >> np.uint64(32)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(begin, end - begin), pa.array([k.tobytes() for k in keys], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(made[filled].ravel())),
-                 pa.array([upper[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())], names=["doc_id", "copy_key", "bands", "shingles"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(made[filled].ravel()))], names=["doc_id", "copy_key", "bands"])
+
+
+def show(batches):
+    """The shingles of each text, as ascending numbers of 32 bits."""
+    for batch in batches:
+        for begin, end in slices(batch["text"]):
+            data, bounds = text_bytes(batch["text"].slice(begin, end - begin))
+            words = Words(data, bounds)
+            hashes, _, edges = shingles(words, Spans(Spans(data)(words.start, words.end)))
+            # Hashes ascend within a text, and so do their upper halves.
+            upper = (hashes >> np.uint64(32)).astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(begin, end - begin), pa.array([upper[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())],
+                                             names=["doc_id", "shingles"])
 
 
 def similar(batches):
@@ -53,16 +65,18 @@ def similar(batches):
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["other"]], names=["doc_id", "other"]).filter(pa.array(keep, pa.bool_()))
 
 
-def links(texts: DataFrame) -> DataFrame:
-    """Pairs (doc_id, other), other being less, of texts that are alike, from a row for each different text."""
-    shown = texts.select("doc_id", "shingles")
-    waiting, centers, found = texts.select("doc_id", F.explode("bands").alias("band")), 1, []
+def links(signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (doc_id, other), other being less, of texts that are alike. `signed` has a row for each different text."""
+    waiting, centers, found, shown = signed.select("doc_id", F.explode("bands").alias("band")), 1, [], None
     while True:
         # The least ids of a band, one for each of so many hash classes; no band of one text is looked at again.
         chosen = waiting.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(centers)).alias("part")).agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
         if centers == 1:
             chosen = chosen.where("n > 1")
         met = saved(waiting.join(chosen.select("band", "other"), "band"))
+        # Shingles are made for texts that met another, and kept for those that still wait.
+        ids = met.select("doc_id").distinct()
+        shown = written(texts.join(ids, "doc_id", "left_semi").mapInArrow(show, "doc_id long, shingles binary") if shown is None else shown.join(ids, "doc_id", "left_semi"), "shingles")
         pairs = met.where("doc_id != other").select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct()
         pairs = pairs.join(shown, "doc_id").join(shown.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
         alike = saved(pairs.select("doc_id", "other", "shingles", "other_shingles").mapInArrow(similar, "doc_id long, other long"))
@@ -72,14 +86,11 @@ def links(texts: DataFrame) -> DataFrame:
         state = met.join(both, ["doc_id", "other"], "left").groupBy("band", "doc_id").agg(F.max(F.coalesce("alike", F.col("doc_id") == F.col("other"))).alias("done"))
         waiting, centers = saved(state.where("not done").select("doc_id", "band")), 4 * centers
         if waiting.isEmpty():
-            return saved(union(found, texts))
+            return saved(union(found))
 
 
-def union(found: list[DataFrame], texts: DataFrame) -> DataFrame:
-    every = texts.select("doc_id", F.col("doc_id").alias("other")).limit(0)
-    for rows in found:
-        every = every.unionAll(rows)
-    return every.distinct()
+def union(found: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionAll, found).distinct()
 
 
 def classes(pairs: DataFrame) -> DataFrame:
@@ -109,7 +120,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     signed = written(texts.mapInArrow(sign, SIGNED), "signatures")
     copies = saved(signed.where("doc_id is not null").groupBy("copy_key").agg(F.min("doc_id").alias("first")))
     one = signed.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    found = classes(links(one))
+    found = classes(links(one, texts))
     members = copies.join(found.withColumnRenamed("doc_id", "first"), "first", "left").select("copy_key", F.coalesce("class_id", "first").alias("class_id"))
     return signed.select("doc_id", "copy_key").join(members, "copy_key", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
