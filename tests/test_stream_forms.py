@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pandas as pd
@@ -15,7 +16,7 @@ from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import sliding_aggregate
 from tidepool.functions.text import word_tokens
 from tidepool.sources.logs import LOG_SCHEMA
-from tidepool.streaming import jobs, pane_windows
+from tidepool.streaming import jobs, window_rankings
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -37,25 +38,6 @@ def test_stream_count_windows_match_batch(spark):
                      rows_of_spark(expected))
 
 
-def test_stream_leaderboard_matches_batch_for_closed_windows(spark):
-    root = tempfile.mkdtemp(prefix="stream-top-")
-    # Made-up text records, in time order, spread over three files.
-    words = ["alpha beta", "beta gamma beta", "delta", "alpha alpha", "beta", "gamma delta", "eps"]
-    rows = [("text-lines", 0, i, T0 + dt.timedelta(seconds=7 * i), None, w.encode()) for i, w in enumerate(words)]
-    rows.append(("text-lines", 0, 99, T0 + dt.timedelta(hours=3), None, b"late marker"))
-    for b, part in enumerate([rows[:3], rows[3:6], rows[6:]]):
-        spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/log/f{b}")
-        streamed = pane_windows.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job", size="60 seconds",
-                                                    slide="20 seconds", n=2, delay="30 seconds",
-                                                    end_of_input=False, max_files_per_trigger=1)
-    batch = spark.createDataFrame(rows[:-1], LOG_SCHEMA)
-    counts = sliding_aggregate(batch.select("timestamp", F.explode(word_tokens(F.col("value").cast("string"))).alias("word")),
-                               "timestamp", "60 seconds", "20 seconds", ["word"], {"count": F.lit(1)})
-    expected = top_n(counts, ["window_start"], [F.col("count").desc(), F.col("word")], 2)
-    expected = expected.select("window_start", "window_end", F.col("rank").cast("int"), "word", "count")
-    assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected))
-
-
 def test_callbacks_match_builtins(spark):
     df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 5), ("c", None)], "k string, v long").repartition(3)
     doubled = callbacks.map_rows(df, "d", lambda s: s * 2, ["v"], "long")
@@ -95,7 +77,7 @@ def test_created_collection_reads_back_its_schema(spark):
     assert made.schema.simpleString() == f"struct<{schema.replace(' ', ':').replace(',:', ',')}>"
 
 
-def test_ranked_windows_with_end_marker_equal_batch(spark):
+def test_ranked_windows_equal_batch(spark):
     root = tempfile.mkdtemp(prefix="stream-ranked-")
     # Made-up text records with ties, repeats and a redelivered record, over two files.
     words = ["ant ape", "bee ant", "ape ape bee", "cat", "ant", "ape cat cat", "bee"]
@@ -107,29 +89,38 @@ def test_ranked_windows_with_end_marker_equal_batch(spark):
     tokens = batch.select("timestamp", F.explode(word_tokens(F.col("value").cast("string"))).alias("word"))
     counts = sliding_aggregate(tokens, "timestamp", "60 seconds", "20 seconds", ["word"], {"count": F.lit(1)})
     for by_letter, n in ((False, 2), (True, 1)):
-        streamed = pane_windows.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job-{by_letter}",
+        streamed = window_rankings.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job-{by_letter}",
                                                     size="60 seconds", slide="20 seconds", n=n, by_letter=by_letter,
-                                                    delay="30 seconds", max_files_per_trigger=1)
+                                                       max_files_per_trigger=1)
         c = counts.withColumn("letter", F.substring("word", 1, 1)) if by_letter else counts
         group = ["window_start", "letter"] if by_letter else ["window_start"]
         expected = top_n(c, group, [F.col("count").desc(), F.col("word")], n).withColumn("rank", F.col("rank").cast("int"))
         assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected.select(*streamed.columns)))
 
 
-def test_pane_windows_drop_records_of_emitted_windows(spark):
+def test_late_records_and_restarts_correct_window_rankings(spark):
     root = tempfile.mkdtemp(prefix="stream-late-")
-    # Made-up records: an on-time file, one far ahead (advances the watermark), then a late one.
+    # Made-up records: a file in time, one far ahead, then a late one; a run of the job after each.
     on_time = [("text-lines", 0, i, T0 + dt.timedelta(seconds=10 * i), None, b"ant bee") for i in range(6)]
-    ahead = [("text-lines", 0, 6, T0 + dt.timedelta(seconds=300), None, b"cat")]
-    late = [("text-lines", 1, 0, T0 + dt.timedelta(seconds=5), None, b"ant ant ant")]
+    ahead = [("text-lines", 0, 6, T0 + dt.timedelta(hours=30), None, b"cat")]
+    late = [("text-lines", 1, 0, T0 + dt.timedelta(seconds=5), None, b"bee bee cat"), on_time[3]]
     for i, part in enumerate([on_time, ahead, late]):
         spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/log/f{i}")
-    streamed = pane_windows.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job", size="60 seconds",
-                                                slide="20 seconds", n=2, delay="30 seconds",
-                                                max_files_per_trigger=1)
-    kept = spark.createDataFrame(on_time + ahead, LOG_SCHEMA)
-    tokens = kept.select("timestamp", F.explode(word_tokens(F.col("value").cast("string"))).alias("word"))
+        streamed = window_rankings.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job", size="60 seconds",
+                                                       slide="20 seconds", n=2)
+    every = spark.createDataFrame(on_time + ahead + late[:1], LOG_SCHEMA)
+    tokens = every.select("timestamp", F.explode(word_tokens(F.col("value").cast("string"))).alias("word"))
     counts = sliding_aggregate(tokens, "timestamp", "60 seconds", "20 seconds", ["word"], {"count": F.lit(1)})
     expected = top_n(counts, ["window_start"], [F.col("count").desc(), F.col("word")], 2)
     expected = expected.select("window_start", "window_end", F.col("rank").cast("int"), "word", "count")
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected))
+
+
+def test_a_stop_while_the_commit_is_written_does_not_block_restarts(spark):
+    root = tempfile.mkdtemp(prefix="stream-torn-")
+    # What a stopped writer leaves behind, made up here: a marker folder without rows.
+    os.makedirs(f"{root}/job/state/_commits/batch=0/_temporary/0")
+    rows = [("text-lines", 0, i, T0, None, b"a,b") for i in range(3)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{root}/log")
+    totals = jobs.stateful_word_totals(spark, f"{root}/log", f"{root}/job")
+    assert sorted(tuple(r) for r in totals.collect()) == [("a", 3), ("b", 3)]

@@ -22,6 +22,8 @@ STRICT_JSON = {
     "allowUnquotedFieldNames": "false",
 }
 
+STRICT_JSON_VALUES = {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"}
+
 
 def string_member(v: Column) -> Column:
     """A VARIANT member as text when it holds a JSON string, else null."""
@@ -45,9 +47,12 @@ def decode_messages(df: DataFrame, value: str = "value", members: tuple[str, ...
     raw = utf8(value)
     valid = F.is_valid_utf8(F.col(value).cast("string"))
     parsed = df.withColumn("raw", raw).withColumn("_msg", parse_members(F.col("raw"), list(members)))
-    # One object and nothing else: the JSON reader stops after the first value and would accept
-    # trailing text, so the payload must also start with "{" and end with "}" (white space aside).
-    one_object = F.col("raw").rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
+    # One object and nothing else: the JSON reader stops after the first value and would accept what
+    # follows. As the first of two elements, only a single value leaves the second one in its place; that
+    # is the payload's own checksum, which the payload can't hold.
+    after = F.md5("raw")
+    pair = F.from_json(F.concat(F.lit("["), F.col("raw"), F.lit(',"'), after, F.lit('"]')), "array<string>", STRICT_JSON_VALUES)
+    one_object = F.col("raw").rlike(r"^[ \t\n\r]*\{") & (F.size(pair) == 2) & (F.get(pair, 1) == after)
     good = valid & one_object & F.col("_msg").isNotNull() & F.col("_msg._corrupt").isNull()
     out = parsed.withColumn(ok, F.coalesce(good, F.lit(False)))
     for m in members:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters a Java-style trim removes from both ends: every code point from U+0000 to U+0020.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Word characters of the ASCII-only "\W+" tokenizer.
 _NON_WORD_RUN = "[^A-Za-z0-9_]+"
@@ -42,7 +42,7 @@ def split_tokens(col: Column | str, separators: str = ",") -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     sep = separator_class(separators)
-    stripped = F.regexp_replace(c, f"(?:{sep})+$", "")
+    stripped = F.regexp_replace(c, rf"(?:{sep})+\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, sep, -1)))
@@ -69,4 +69,4 @@ def first_letter(col: Column | str) -> Column:
 def parse_long(col: Column | str) -> Column:
     """An optionally signed run of decimal digits that fits 64 bits, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))

@@ -95,7 +95,7 @@ def parse_local_timestamp(text: Column | str, patterns: list[str], zone: str,
     if epoch_millis_digits:
         millis = c.try_cast("bigint")
         # Beyond this many milliseconds the instant no longer fits Spark's microsecond range.
-        tries.append(F.when(c.rlike("^[0-9]+$") & (millis <= F.lit(9_223_372_036_854_775)),
+        tries.append(F.when(c.rlike(r"^[0-9]+\z") & (millis <= F.lit(9_223_372_036_854_775)),
                             F.timestamp_millis(millis)))
     return F.coalesce(*tries)
 
@@ -122,4 +122,4 @@ def pattern_shape(pattern: str) -> str:
         else:
             out += re.escape(pattern[i])
             i += 1
-    return f"^{out}$"
+    return rf"^{out}\z"

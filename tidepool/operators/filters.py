@@ -6,16 +6,14 @@ match: a comparison with null is not true.
 
 from __future__ import annotations
 
-import fnmatch
-from datetime import datetime
+import re
+from datetime import datetime, timedelta
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.functions.time import micros
-
 
 def project_fields(df: DataFrame, includes: Iterable[str], excludes: Iterable[str] = (),
                    always: Iterable[str] = ("_id",)) -> DataFrame:
@@ -24,7 +22,7 @@ def project_fields(df: DataFrame, includes: Iterable[str], excludes: Iterable[st
     includes, excludes, always = list(includes), list(excludes), [c for c in always if c in df.columns]
 
     def matches(name: str, patterns: list[str]) -> bool:
-        return any(fnmatch.fnmatchcase(name, p) for p in patterns)
+        return any(re.fullmatch(".*".join(map(re.escape, p.split("*"))), name, re.S) for p in patterns)
 
     kept = [c for c in df.columns
             if c not in always and matches(c, includes) and not matches(c, excludes)]
@@ -92,5 +90,5 @@ def younger_than(ts: str, ttl_ms: int, now: datetime) -> Column:
     """
     if now.tzinfo is None:
         raise ValueError("now must be a time-zone aware datetime")
-    age_us = micros(F.lit(now)) - micros(ts)
-    return age_us < F.lit(ttl_ms * 1000)
+    # A bare column against a constant, so that the filter reaches the scan.
+    return F.col(ts) > F.lit(now - timedelta(milliseconds=ttl_ms))

@@ -76,7 +76,7 @@ def access_blocklist_filter(spark: SparkSession, folder: str) -> DataFrame:
 def _dated(spark: SparkSession, folder: str) -> DataFrame:
     kept = kept_access_lines(spark, folder)
     day_text = delimited_field("line", ",", 0)
-    day = F.when(day_text.rlike("^[0-9]{8}$"), F.try_to_date(day_text, "yyyyMMdd"))
+    day = F.when(day_text.rlike(r"^[0-9]{8}\z"), F.try_to_date(day_text, "yyyyMMdd"))
     return kept.withColumn("day", day).filter(F.col("day").isNotNull())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import documents as docs
 from tidepool.plans.common import table
-from tidepool.session import fresh_folder
+from tidepool.session import fresh_folder, shared_root
 from tidepool.streaming.sinks import publish_snapshot
 
 FIELDS = ["application_name", "name", "contrast_status", "content_body", "order_id"]
@@ -74,6 +74,7 @@ def versioned_write(spark: SparkSession, folder: str) -> DataFrame:
     target = table(spark, folder, TARGET).select("_id", "_version", *FIELDS)
     # Decisions feed both the collection and the conflict table: computed once and checkpointed
     # to the shared folder, which also cuts the lineage before the two writes.
+    shared_root(spark)
     decisions = docs.version_decisions(target, feed(spark, folder, "index"), "doc_id").checkpoint()
     out = docs.apply_version_decisions(target, decisions, "doc_id", FIELDS)
     return publish(spark, out, "versioned-write", {"conflicts": docs.version_conflicts(decisions, "doc_id")})

@@ -18,7 +18,7 @@ from tidepool.streaming import jobs
 from tidepool.streaming.sinks import routed_job
 
 CLEAN_TOPIC = "messages-clean"
-MESSAGE_MEMBERS = ("title", "body")
+DECLARED_MEMBERS = [("title", T.StringType()), ("body", T.StringType()), ("prio", T.LongType())]
 
 
 def message_rows(spark: SparkSession, folder: str, columns=("timestamp", "key")) -> DataFrame:
@@ -62,26 +62,13 @@ def _member_type(type_name: str) -> T.DataType:
 
 
 def infer_members(objects: DataFrame, column: str = "_v") -> list[tuple[str, T.DataType]]:
-    """Top-level member names and types of JSON objects, inferred by a distributed aggregate.
+    """Top-level member names and types of JSON objects, by name.
 
-    Only the merged schema string (one short row) comes back to the driver.
+    One row for each member name comes back to the driver: as many as the result has columns.
     """
-    schema = objects.select(F.schema_of_variant_agg(F.col(column))).first()[0] or "OBJECT<>"
-    inner = schema[len("OBJECT<"):-1]
-    members, depth, current = [], 0, ""
-    for ch in inner + ",":
-        if ch == "," and depth == 0:
-            if current.strip():
-                name, _, type_name = current.strip().partition(": ")
-                members.append((name.strip("`"), _member_type(type_name.strip())))
-            current = ""
-            continue
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        current += ch
-    return members
+    members = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col(column).outer())).filter("key IS NOT NULL")
+    found = members.groupBy("key").agg(F.schema_of_variant_agg("value").alias("type")).orderBy("key").collect()
+    return [(r.key, _member_type(r.type)) for r in found]
 
 
 def member_column(v, name: str, data_type: T.DataType):
@@ -96,10 +83,8 @@ def append_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Good JSON payloads as documents with an inferred schema (union of top-level members)."""
     rows = message_rows(spark, folder, ()).filter("ok").select(
         "partition", "offset", F.try_parse_json(F.col("raw")).alias("_v"))
-    members = infer_members(rows)
-    # The message members lead, in their declared order; other inferred members follow by name.
-    lead = [m for name in MESSAGE_MEMBERS for m in members if m[0] == name]
-    members = lead + [m for m in members if m[0] not in MESSAGE_MEMBERS]
+    # Known members have their declared types whatever the messages hold; others follow by name.
+    members = DECLARED_MEMBERS + [m for m in infer_members(rows) if m[0] not in dict(DECLARED_MEMBERS)]
     return rows.select("partition", "offset", *[member_column(F.col("_v"), n, t) for n, t in members])
 
 

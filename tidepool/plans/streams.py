@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.plans.common import log_path
+from tidepool.plans.common import log_path, topic_records
 from tidepool.session import fresh_folder
 from tidepool.sources.tables import table_path
-from tidepool.streaming import jobs, pane_windows
+from tidepool.streaming import jobs, window_rankings
 
 
 def stateful_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,12 +53,12 @@ def keyed_count_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_leaderboard_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 5 words per 600 s / 20 s window, emitted from a continuing stream as a 1-hour watermark
-    closes each window; records later than the watermark are dropped and windows still open stay
-    unemitted (no end-of-input batch)."""
-    return pane_windows.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "stream-top"),
-                                            size="600 seconds", slide="20 seconds", n=5, delay="1 hour",
-                                            end_of_input=False)
+    """Top 5 words per 600 s / 20 s window, of windows that ended an hour before the newest record:
+    those seldom change any more. A late record still corrects them in the next run."""
+    ranked = window_rankings.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "stream-top"),
+                                                 size="600 seconds", slide="20 seconds", n=5)
+    newest = topic_records(spark, folder, "text-lines").agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    return ranked.filter(F.unix_micros("window_end") <= F.lit((newest or 0) - 3600 * 1_000_000))
 
 
 # DuckDB statements of the same results over tables registered under their own names.

@@ -3,7 +3,7 @@
 Every job reads each record once (a redelivered ``(topic, partition, offset)`` is dropped), decodes
 values as UTF-8 with U+FFFD for invalid sequences, and tokenizes inside Spark's generated code.
 Counts aggregate partially before the shuffle, so frequent words cost nothing extra. The two
-windowed leaderboards read the log as a stream (``tidepool.streaming.pane_windows``); their batch
+windowed leaderboards read the log as a stream (``tidepool.streaming.window_rankings``); their batch
 plans, with the same rows, are ``window_top_words`` and ``window_top_words_by_letter``.
 """
 
@@ -19,7 +19,7 @@ from tidepool.operators.windows import sliding_aggregate, trailing_aggregate
 from tidepool.functions.time import floor_to, instant, micros
 from tidepool.plans.common import BODY_TOPIC, TEXT_TOPIC, log, log_path, topic_records
 from tidepool.session import fresh_folder
-from tidepool.streaming import pane_windows
+from tidepool.streaming import window_rankings
 from tidepool.sources.logs import distinct_records
 
 
@@ -101,16 +101,15 @@ def window_top_words_by_letter(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_leaderboard_top5(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 words per 600 s window sliding by 20 s, read from the log as a stream: each window is
-    ranked once complete, with a checkpoint, and the replay ends with an end-of-input batch so
-    every window is emitted. Same rows as ``window_top_words``."""
-    return pane_windows.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "word-leaderboard"),
+    ranked when a batch brings records for it, and again when late ones do. Same rows as ``window_top_words``."""
+    return window_rankings.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "word-leaderboard"),
                                             size="600 seconds", slide="20 seconds", n=5)
 
 
 def first_letter_top3(spark: SparkSession, folder: str) -> DataFrame:
     """Top 3 words per first letter and 600 s / 20 s window, read from the log as a stream like
     ``word_leaderboard_top5``. Same rows as ``window_top_words_by_letter``."""
-    return pane_windows.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "letter-leaderboard"),
+    return window_rankings.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "letter-leaderboard"),
                                             size="600 seconds", slide="20 seconds", n=3, by_letter=True)
 
 

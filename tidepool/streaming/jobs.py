@@ -8,7 +8,7 @@ plans run continuously with a processing-time trigger.
 Redelivered log records are dropped per micro-batch against the offset ranges already processed
 (``tidepool.streaming.offset_ranges``), so that state grows with the gaps between offsets, not with
 the number of records. Repeated tick events are dropped within an arrival-time watermark. Windowed
-rankings keep pane counts as checkpointed tables (``tidepool.streaming.pane_windows``).
+rankings append pane counts to tables (``tidepool.streaming.window_rankings``).
 """
 
 from __future__ import annotations

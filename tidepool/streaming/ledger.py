@@ -33,8 +33,8 @@ class BatchLedger:
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
         try:
-            spark.read.parquet(self._commit_path(batch_id)).limit(1).collect()
-            return True
+            # A stop while the marker was written leaves a folder without rows: not committed.
+            return bool(spark.read.parquet(self._commit_path(batch_id)).limit(1).collect())
         except AnalysisException:
             return False
 
@@ -59,7 +59,7 @@ class BatchLedger:
         path = f"{self.root}/data/_batch={batch_id}/_attempt={attempt}"
         (writer or (lambda d, p: d.write.mode("errorifexists").parquet(p)))(df, path)
         spark.createDataFrame([(batch_id, attempt)], "_batch long, _attempt string") \
-            .coalesce(1).write.mode("errorifexists").parquet(self._commit_path(batch_id))
+            .coalesce(1).write.mode("append").parquet(self._commit_path(batch_id))
         return True
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:

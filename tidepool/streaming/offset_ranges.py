@@ -80,8 +80,8 @@ class OnceLedger:
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
         try:
-            spark.read.parquet(self._commit_path(batch_id)).limit(1).collect()
-            return True
+            # A stop while the marker was written leaves a folder without rows: not committed.
+            return bool(spark.read.parquet(self._commit_path(batch_id)).limit(1).collect())
         except AnalysisException:
             return False
 
@@ -145,6 +145,6 @@ class OnceLedger:
             ranges = found if known is None else merge_ranges(known.unionByName(found))
             ranges.write.mode("errorifexists").parquet(self.output_path("ranges", batch_id))
             spark.createDataFrame([(batch_id, self._attempt[batch_id])], "_batch long, _attempt string") \
-                .coalesce(1).write.mode("errorifexists").parquet(self._commit_path(batch_id))
+                .coalesce(1).write.mode("append").parquet(self._commit_path(batch_id))
         finally:
             fresh.unpersist()
