@@ -66,7 +66,7 @@ def cut_and_pack(path: str, end_id: int, room: int):
         encode, found = TokenIds.of_worker(path, end_id), []
         for batch in batches:
             doc_ids = batch.column(0)
-            for first, end in slices(batch.column(1), 8 << 20):
+            for first, end in slices(batch.column(1), 2 << 20):
                 ids, bounds = encode(batch.column(1).slice(first, end - first))
                 size = np.diff(bounds)
                 pieces = -(-size // room)
