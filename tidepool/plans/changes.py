@@ -19,6 +19,7 @@ from tidepool.streaming.sinks import publish_snapshot
 FIELDS = ["application_name", "name", "contrast_status", "content_body", "order_id"]
 PATCH_FIELDS = FIELDS + ["remark"]
 TARGET = "trace_docs"
+ROUTABLE_SQL = "target_index IS NOT NULL AND target_index <> '' AND doc_id IS NOT NULL"
 
 
 def feed(spark: SparkSession, folder: str, op: str | None = None) -> DataFrame:
@@ -90,14 +91,18 @@ def apply_change_feed(spark: SparkSession, folder: str) -> DataFrame:
                    {"rejects": rejects})
 
 
+def bulk_skipped_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many changes the routed bulk upsert skips: those without a target collection or an id."""
+    rows = table(spark, folder, "doc_patches").select("seq", "target_index", "doc_id").distinct()
+    return rows.filter(f"NOT ({ROUTABLE_SQL})").agg(F.count(F.lit(1)).alias("skipped"))
+
+
 def bulk_upsert_routed(spark: SparkSession, folder: str) -> DataFrame:
     """Every change row as an upsert routed by (target collection, id); rows lacking either are
     skipped and counted. trace_docs starts from the table, trace_docs_v2 empty. Each collection is
     written to its own folder; the skipped count is written beside them."""
-    rows = table(spark, folder, "doc_patches").distinct()
-    routable = F.col("target_index").isNotNull() & (F.col("target_index") != "") & F.col("doc_id").isNotNull()
-    patches = rows.filter(routable)
-    skipped = rows.filter(~F.coalesce(routable, F.lit(False))).agg(F.count(F.lit(1)).alias("skipped"))
+    patches = table(spark, folder, "doc_patches").distinct().filter(ROUTABLE_SQL)
+    skipped = bulk_skipped_rows(spark, folder)
     stored = table(spark, folder, TARGET).select(F.lit(TARGET).alias("_index"), "_id", *FIELDS)
     keyed = patches.select(F.col("target_index").alias("_index"), F.col("doc_id").alias("_id"),
                            "seq", *PATCH_FIELDS)
@@ -171,3 +176,6 @@ SELECT coalesce(t._index, m._index) AS _index, coalesce(t._id, m._id) AS _id,
        coalesce(m.contrast_status, t.contrast_status), coalesce(m.content_body, t.content_body),
        coalesce(m.order_id, t.order_id), m.remark
 FROM t FULL OUTER JOIN m ON m._index = t._index AND m._id = t._id"""
+
+SKIPPED_CHANGES_SQL = f"""
+SELECT count(DISTINCT seq) AS skipped FROM doc_patches WHERE NOT ({ROUTABLE_SQL})"""
