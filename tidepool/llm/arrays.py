@@ -31,7 +31,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(column.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(column: pa.Array, most_bytes: int = 4 << 20):
+def slices(column: pa.Array, most_bytes: int = 1 << 20):
     """(first, end) row ranges of at most so many text bytes each; a longer text has a range of its own."""
     _, bounds = text_bytes(column)
     first = 0

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidepool.llm.arrays import slices
+from tidepool.llm.saving import short_batches
 
 
 def add_text_columns(docs: DataFrame, text_col: str, compute: Callable[[pa.Array], dict], types: dict[str, str],
@@ -16,6 +17,7 @@ def add_text_columns(docs: DataFrame, text_col: str, compute: Callable[[pa.Array
 
     `keep` names the input columns to return, all by default. A new column replaces one with its name.
     """
+    short_batches(docs.sparkSession)
     keep = [c for c in (docs.columns if keep is None else keep) if c not in types]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*(f"`{c}`" for c in keep)).schema),
                         *(f"`{name}` {kind}" for name, kind in types.items())])

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.arrays import text_bytes
+from tidepool.llm.saving import short_batches
 
 NO_ID = np.iinfo(np.int64).min
 
 
 def sizes(spark: SparkSession) -> tuple[int, int]:
     """Numbers of blocks and of buckets."""
+    short_batches(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return 4 * partitions, partitions
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.arrays import Spans, Words, slices, text_bytes
 from tidepool.llm.prob_minhash import bands, shingles, signatures
-from tidepool.llm.saving import saved, written
+from tidepool.llm.saving import saved, short_batches, written
 
 LEAST_SIMILARITY = 0.8
 SIGNED = "doc_id long, copy_key binary, bands array<long>"
@@ -116,6 +116,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     they are equal; a null is an empty text. Rows with a null id are in classes of their own, without an id. Other
     columns are ignored. Texts of similarity 0.8 agree in some band in all but 1 of 1,000 cases.
     """
+    short_batches(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     signed = written(texts.mapInArrow(sign, SIGNED), "signatures")
     copies = saved(signed.where("doc_id is not null").groupBy("copy_key").agg(F.min("doc_id").alias("first")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.arrays import Spans, Words, mix, slices, text_bytes
 from tidepool.llm.columns import add_text_columns
-from tidepool.llm.saving import saved
+from tidepool.llm.saving import saved, short_batches
 from tidepool.llm.statistics import CONTINUES
 
 SIZE = 16
@@ -132,6 +132,7 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     The edited form has its last third replaced by as much of the start of the next document, by descending id;
     the first follows the last. A null text is empty, a null id comes last, and other columns are ignored. Two texts without words are alike.
     """
+    short_batches(docs.sparkSession)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     ordered = ordered.repartitionByRange(partitions, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))

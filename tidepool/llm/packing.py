@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.arrays import slices
-from tidepool.llm.saving import saved
+from tidepool.llm.saving import saved, short_batches
 from tidepool.llm.token_ids import TokenIds
 
 ROOM = 2048
@@ -109,6 +109,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     the end id alone, repeated rows are packed each, and other columns are ignored. Each round is checkpointed,
     so that a lost executor can't change bins that were already built upon.
     """
+    short_batches(docs.sparkSession)
     items = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     placed = items.mapInArrow(cut_and_pack(tokenizer_path, end_id, room), PLACED)
     partitions, level, done = placed.rdd.getNumPartitions(), 0, []

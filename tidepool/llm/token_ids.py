@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from tidepool.llm.arrays import SPACE, Spans, text_bytes
 
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
 GAP = SPACE.copy()
 GAP[0x1C:0x20] = True
 
