@@ -33,6 +33,17 @@ OPERATORS = {
 }
 
 
+def test_batches_without_findings_have_the_same_types(spark):
+    """One row a batch: nulls and texts without personal data beside one with some. The address is made up."""
+    docs = spark.createDataFrame([(None,), ("",), ("nothing",), ("mail a.b@example.com",), (None,)], "text string").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    field = private_data.fit_span_field(docs)
+    masked = [r.text for r in private_data.mask_private_data(docs, field).collect()]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert masked == [None, "", "nothing", "mail [email]", None]
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows(spark, name):
     docs = spark.createDataFrame(ODD, SCHEMA)

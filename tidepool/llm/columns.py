@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from tidepool.llm.arrays import slices
 from tidepool.llm.saving import short_batches
 
+#: Types that computed columns may have. A batch of empty values alone wouldn't show its type.
+ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary(),
+               "array<double>": pa.list_(pa.float64()), "array<string>": pa.list_(pa.string())}
+
 
 def add_text_columns(docs: DataFrame, text_col: str, compute: Callable[[pa.Array], dict], types: dict[str, str],
                      keep: Sequence[str] | None = None) -> DataFrame:
@@ -28,6 +32,6 @@ def add_text_columns(docs: DataFrame, text_col: str, compute: Callable[[pa.Array
             for first, end in slices(text):
                 made = compute(text.slice(first, end - first))
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(first, end - first) for i in range(len(keep))),
-                                                  *(pa.array(made[name]) for name in types)], names=[*keep, *types])
+                                                  *(pa.array(made[name], ARROW_TYPES[kind]) for name, kind in types.items())], names=[*keep, *types])
 
     return docs.select(*(docs[f"`{c}`"] for c in keep), docs[f"`{text_col}`"].cast("string").alias("text to read")).mapInArrow(run, schema)
