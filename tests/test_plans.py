@@ -97,3 +97,8 @@ def test_deduplication_stays_hash_based(spark, sf001, job):
     """Redelivered rows are removed with a hash aggregate and a map-side step, never by sorting."""
     plan = _plan(job(spark, sf001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_stored_offsets_reach_the_scan(spark, sf001):
+    pushed = re.findall(r"PushedFilters: \[([^\n]*)", _plan(offsets.resume_from_stored_offsets(spark, sf001)))
+    assert any("GreaterThanOrEqual(offset," in p for p in pushed)

@@ -7,9 +7,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from tests.compare import assert_same_rows, rows_of_spark
+from tidepool.plans import streams
+from tidepool.session import STATE_SETTING
 from tidepool.sources.logs import LOG_SCHEMA
+from tidepool.sources.tables import stream_table
 from tidepool.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -170,3 +174,64 @@ def test_islands_merge_across_offset_blocks(spark):
     df = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
     got = sorted(tuple(r) for r in islands(df).collect())
     assert got == [("t", 0, 0, 0), ("t", 0, BLOCK - 2, BLOCK + 1), ("t", 0, 3 * BLOCK + 5, 3 * BLOCK + 5)]
+
+
+def test_tick_jobs_take_late_events_and_drop_late_repeats(spark):
+    root = tempfile.mkdtemp(prefix="stream-late-ticks-")
+
+    def tick(event_id, hours):
+        at = T0 + dt.timedelta(hours=hours)
+        return (event_id, "k", event_id, at, at)
+
+    # Made-up ticks: each file is hours before or after the one before it; 1 and 3 are repeated later.
+    for i, part in enumerate([[tick(1, 0), tick(3, 30)], [tick(2, 5), tick(1, 0)], [tick(4, 31), tick(3, 30), tick(5, 1)]]):
+        spark.createDataFrame(part, jobs.TICK_SCHEMA).coalesce(1).write.parquet(f"{root}/ticks/f{i}")
+        totals = jobs.snapshot_totals(spark, f"{root}/ticks/*", f"{root}/totals")
+        blocks = jobs.stream_count_window_sums(spark, f"{root}/ticks/*", f"{root}/blocks", size=2)
+    assert [tuple(r) for r in totals.collect()] == [("k", 5, 15)]
+    # Later files come after earlier ones: 1, 3 | 2, 5 | 4 waits.
+    assert sorted(tuple(r) for r in blocks.collect()) == [("k", 1, 3, 4), ("k", 2, 5, 7)]
+
+
+def test_jobs_go_on_from_their_state_folder(spark):
+    root = tempfile.mkdtemp(prefix="stream-resume-")
+    spark.conf.set(STATE_SETTING, f"{root}/state")
+    try:
+        for part in (_log_rows()[:4], _log_rows()[4:]):
+            spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/tables/log_records.parquet")
+            landed = streams.exactly_once_log_ingest(spark, f"{root}/tables")
+    finally:
+        spark.conf.unset(STATE_SETTING)
+    assert landed.count() == len(_log_rows())
+    # One batch for each run: the second read the new file alone.
+    assert sorted(os.listdir(f"{root}/state/log-landing/landed/records")) == ["_batch=0", "_batch=1"]
+
+
+def test_batches_are_bounded_by_size(spark):
+    root = tempfile.mkdtemp(prefix="stream-bytes-")
+    for i in range(3):
+        spark.createDataFrame([("a",)], "word string").coalesce(1).write.parquet(f"{root}/in/f{i}")
+    stream = stream_table(spark, f"{root}/in/*", "word string", max_bytes_per_trigger=1)
+    assert sorted(tuple(r) for r in jobs.count_each_batch(stream, "word", f"{root}/job").collect()) == [("a", 1, i) for i in range(3)]
+
+
+def test_a_replayed_batch_is_appended_once_to_an_outside_table(spark):
+    root = tempfile.mkdtemp(prefix="stream-outside-")
+    schema = "path string, word string, count long"
+    spark.createDataFrame([], schema).write.parquet(f"{root}/table")
+    for path, line in (("a", "x,y"), ("b", "x")):
+        spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(f"{root}/text/path={path}")
+    stops = [True]
+
+    def append(df):
+        df.write.mode("append").parquet(f"{root}/table")
+        if stops:
+            stops.pop()
+            raise RuntimeError("made-up stop after the append")
+
+    writer = jobs.append_missing(lambda s: s.read.schema(schema).parquet(f"{root}/table"), append, ["path", "word"])
+    with pytest.raises(Exception, match="made-up stop"):
+        jobs.per_file_word_counts(spark, f"{root}/text", f"{root}/job", writer)
+    jobs.per_file_word_counts(spark, f"{root}/text", f"{root}/job", writer)
+    got = spark.read.schema(schema).parquet(f"{root}/table").collect()
+    assert sorted(tuple(r) for r in got) == [("a", "x", 1), ("a", "y", 1), ("b", "x", 1)]

@@ -17,6 +17,7 @@ import pkgutil
 import sys
 
 import tidepool.plans as plans_package
+from tidepool.session import STATE_SETTING
 
 
 def available_jobs() -> dict[str, object]:
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument("--state", help="folder where streaming jobs keep their state, to go on from in later runs")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     args = parser.parse_args(argv)
 
@@ -54,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"tidepool-{args.job}").config("spark.ui.enabled", "false")
     if args.master:
         builder = builder.master(args.master)
+    if args.state:
+        builder = builder.config(STATE_SETTING, args.state)
     spark = builder.getOrCreate()
     result = jobs[args.job](spark, args.folder)
     if args.out:

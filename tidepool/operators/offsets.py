@@ -39,8 +39,16 @@ def resume_positions(log: DataFrame, store: DataFrame, group: str) -> DataFrame:
 
 
 def records_to_process(log: DataFrame, store: DataFrame, group: str) -> DataFrame:
-    """Log records at or after the group's resume position of their partition."""
+    """Log records at or after the group's resume position of their partition.
+
+    The stored offsets are read first: for each topic, the scan skips what lies before the least of them,
+    except in partitions that the group never committed.
+    """
     commits = current_commits(store, group).select(*PARTITION, "next_offset")
+    stored = commits.where("topic is not null").groupBy("topic").agg(F.min("next_offset").alias("least"), F.collect_set("partition").alias("partitions"))
+    for topic in stored.collect():
+        log = log.filter(~F.col("topic").eqNullSafe(topic.topic) | (F.col("offset") >= topic.least)
+                         | F.col("partition").isNull() | ~F.col("partition").isin(topic.partitions))
     # The commit table holds one row per partition, far smaller than the log; Spark broadcasts it
     # when its measured size allows and shuffles otherwise.
     joined = log.join(commits, PARTITION, "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.text import delimited_field, utf8
 from tidepool.operators.joins import exclude_listed, flag_listed, listed_keys
 from tidepool.plans.common import ACCESS_TOPIC, log_path, table, topic_records
-from tidepool.session import fresh_folder
+from tidepool.session import job_folder
 from tidepool.sources.logs import stream_log
 from tidepool.streaming.jobs import run_available
 from tidepool.streaming.offset_ranges import OnceLedger
@@ -51,7 +51,7 @@ def access_blocklist_filter(spark: SparkSession, folder: str) -> DataFrame:
     beside the stream. Every line lands once, routed to ``kept``, ``blocked`` or ``quarantine``
     (lines without a second field, with the reason); the kept lines are returned.
     """
-    root = fresh_folder(spark, "access-filter")
+    root = job_folder(spark, "access-filter")
     ledger = OnceLedger(f"{root}/state")
     listed = blocklist(spark, folder)
 

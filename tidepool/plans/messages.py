@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tidepool.functions.messages import decode_messages, encode_message, string_member
 from tidepool.functions.text import utf8
 from tidepool.plans.common import JSON_TOPIC, topic_records
-from tidepool.session import fresh_folder
+from tidepool.session import fresh_folder, job_folder
 from tidepool.sources.tables import table_path
 from tidepool.streaming import jobs
 from tidepool.streaming.sinks import routed_job
@@ -93,7 +93,7 @@ def log_messages_upsert_to_collection(spark: SparkSession, folder: str) -> DataF
     by record key, in log order (timestamp, partition, offset): each field keeps its last non-null
     value. The collection is published as a snapshot per batch."""
     return jobs.upsert_messages_stream(spark, table_path(folder, "log_records"),
-                                       fresh_folder(spark, "message-collection"))
+                                       job_folder(spark, "message-collection"))
 
 
 def upserted_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 exactly-once landing of the log, replayed tick totals, watermarked window counts, keyed-state
 count windows and a continuing windowed leaderboard.
 
-Each call runs the stream over everything that has landed, in a fresh folder under the shared
-root, and returns the published result.
+Each call runs the stream over everything that has landed since the last run on the same state folder
+(see ``job_folder``) and returns the published result.
 """
 
 from __future__ import annotations
@@ -12,50 +12,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.plans.common import log_path, topic_records
-from tidepool.session import fresh_folder
+from tidepool.session import job_folder
 from tidepool.sources.tables import table_path
 from tidepool.streaming import jobs, window_rankings
 
 
 def stateful_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """All-time comma-separated word counts of the text topic, kept in checkpointed state."""
-    out = jobs.stateful_word_totals(spark, log_path(folder), fresh_folder(spark, "stateful-words"))
+    out = jobs.stateful_word_totals(spark, log_path(folder), job_folder(spark, "stateful-words"))
     return out.select("word", F.col("total").cast("long"))
 
 
 def sql_word_count_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Comma-separated word counts per 5-second batch, counted by SQL over a per-batch view."""
-    out = jobs.sql_counts_per_batch(spark, log_path(folder), fresh_folder(spark, "sql-batches"))
+    out = jobs.sql_counts_per_batch(spark, log_path(folder), job_folder(spark, "sql-batches"))
     return out.select("batch_start", "word", F.col("total").cast("long"))
 
 
 def exactly_once_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every log record landed once, as Parquet partitioned by topic."""
-    landed = jobs.land_log_exactly_once(spark, log_path(folder), fresh_folder(spark, "log-landing"))
+    landed = jobs.land_log_exactly_once(spark, log_path(folder), job_folder(spark, "log-landing"))
     return landed.select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
 def stream_snapshot_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Events and quantity per key after replaying the tick stream, repeats counted once."""
-    return jobs.snapshot_totals(spark, table_path(folder, "tick_events"), fresh_folder(spark, "tick-totals"))
+    return jobs.snapshot_totals(spark, table_path(folder, "tick_events"), job_folder(spark, "tick-totals"))
 
 
 def watermarked_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """10-second event-time window counts per key from the tick stream with a 30 s watermark."""
     return jobs.watermarked_window_counts(spark, table_path(folder, "tick_events"),
-                                          fresh_folder(spark, "tick-windows"))
+                                          job_folder(spark, "tick-windows"))
 
 
 def keyed_count_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-key count windows of 3 ticks kept in keyed streaming state across batches and restarts."""
-    out = jobs.stream_count_window_sums(spark, table_path(folder, "tick_events"), fresh_folder(spark, "tick-blocks"))
+    """Per-key count windows of 3 ticks, carried across batches and restarts."""
+    out = jobs.stream_count_window_sums(spark, table_path(folder, "tick_events"), job_folder(spark, "tick-blocks"))
     return out.select("key", "block_no", "last_event_id", "total")
 
 
 def word_leaderboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 words per 600 s / 20 s window, of windows that ended an hour before the newest record:
     those seldom change any more. A late record still corrects them in the next run."""
-    ranked = window_rankings.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "stream-top"),
+    ranked = window_rankings.ranked_word_windows(spark, log_path(folder), job_folder(spark, "stream-top"),
                                                  size="600 seconds", slide="20 seconds", n=5)
     newest = topic_records(spark, folder, "text-lines").agg(F.unix_micros(F.max("timestamp"))).first()[0]
     return ranked.filter(F.unix_micros("window_end") <= F.lit((newest or 0) - 3600 * 1_000_000))

@@ -18,7 +18,7 @@ from tidepool.operators.sketches import heavy_hitters
 from tidepool.operators.windows import sliding_aggregate, trailing_aggregate
 from tidepool.functions.time import floor_to, instant, micros
 from tidepool.plans.common import BODY_TOPIC, TEXT_TOPIC, log, log_path, topic_records
-from tidepool.session import fresh_folder
+from tidepool.session import job_folder
 from tidepool.streaming import window_rankings
 from tidepool.sources.logs import distinct_records
 
@@ -102,14 +102,14 @@ def window_top_words_by_letter(spark: SparkSession, folder: str) -> DataFrame:
 def word_leaderboard_top5(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 words per 600 s window sliding by 20 s, read from the log as a stream: each window is
     ranked when a batch brings records for it, and again when late ones do. Same rows as ``window_top_words``."""
-    return window_rankings.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "word-leaderboard"),
+    return window_rankings.ranked_word_windows(spark, log_path(folder), job_folder(spark, "word-leaderboard"),
                                             size="600 seconds", slide="20 seconds", n=5)
 
 
 def first_letter_top3(spark: SparkSession, folder: str) -> DataFrame:
     """Top 3 words per first letter and 600 s / 20 s window, read from the log as a stream like
     ``word_leaderboard_top5``. Same rows as ``window_top_words_by_letter``."""
-    return window_rankings.ranked_word_windows(spark, log_path(folder), fresh_folder(spark, "letter-leaderboard"),
+    return window_rankings.ranked_word_windows(spark, log_path(folder), job_folder(spark, "letter-leaderboard"),
                                             size="600 seconds", slide="20 seconds", n=3, by_letter=True)
 
 

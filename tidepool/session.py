@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_SETTING = "spark.tidepool.state"
+
 
 def build_session(master: str = "local[*]", app: str = "tidepool", shuffle_partitions: int = 8,
                   **conf: str) -> SparkSession:
@@ -49,3 +51,13 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root, for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where a streaming job keeps its checkpoint and output.
+
+    With the setting ``spark.tidepool.state`` (a shared folder, one for each input), the job's folder in it stays the same, and
+    a later run goes on where the last one stopped. Without it, each run starts anew in a fresh folder.
+    """
+    state = spark.conf.get(STATE_SETTING, None)
+    return f"{state.rstrip('/')}/{job}" if state else fresh_folder(spark, job)

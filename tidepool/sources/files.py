@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.sources.tables import bounded
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files at ``path`` as column ``value`` (lines split on ``\\n`` only)."""
@@ -20,8 +22,7 @@ def stream_lines(spark: SparkSession, folder: str, with_path: bool = False,
     """
     reader = spark.readStream.schema("value STRING, path STRING" if with_path else "value STRING") \
         .option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = bounded(reader, max_files_per_trigger)
     if not with_path:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.text(folder)

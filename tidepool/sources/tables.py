@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+#: Files of a micro-batch hold about this much at most, unless a number of files is given: jobs keep a
+#: batch's new rows on the executors' disks while they write their outputs.
+BATCH_BYTES = 256 << 30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,10 +31,15 @@ def stream_source_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
+def bounded(reader: DataStreamReader, max_files: int | None, max_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """Bound the micro-batches of a file stream by a number of files or else by their size."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.option("maxBytesPerTrigger", str(max_bytes))
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Read a Parquet table as a stream of its files, with a declared schema (no inference)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = bounded(spark.readStream.schema(schema), max_files_per_trigger, max_bytes_per_trigger)
     return reader.parquet(stream_source_path(path))

@@ -7,13 +7,13 @@ plans run continuously with a processing-time trigger.
 
 Redelivered log records are dropped per micro-batch against the offset ranges already processed
 (``tidepool.streaming.offset_ranges``), so that state grows with the gaps between offsets, not with
-the number of records. Repeated tick events are dropped within an arrival-time watermark. Windowed
-rankings append pane counts to tables (``tidepool.streaming.window_rankings``).
+the number of records. Repeated tick events are dropped by the ids already processed
+(``tidepool.streaming.seen_events``). Windowed rankings append pane counts to tables (``tidepool.streaming.window_rankings``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidepool.functions.text import split_tokens, utf8
 from tidepool.functions.time import floor_to, instant, micros
+from tidepool.operators.ordered import running_totals, time_chunk
 from tidepool.sources.files import stream_lines
 from tidepool.sources.logs import LOG_SCHEMA, stream_log
 from tidepool.sources.tables import stream_table
 from tidepool.streaming.ledger import BatchLedger
 from tidepool.streaming.offset_ranges import OnceLedger
+from tidepool.streaming.seen_events import EventLedger
 from tidepool.streaming.sinks import current_snapshot, publish_snapshot
 
 TICK_SCHEMA = "event_id BIGINT, key STRING, n BIGINT, event_time TIMESTAMP, arrival_time TIMESTAMP"
@@ -146,21 +148,25 @@ def tick_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return stream_table(spark, path, TICK_SCHEMA, max_files_per_trigger)
 
 
-def snapshot_totals(spark: SparkSession, tick_path: str, root: str, delay: str = "10 minutes",
+def snapshot_totals(spark: SparkSession, tick_path: str, root: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Complete-mode events and quantity per key over the replayed tick stream.
+    """Events and quantity per key over the replayed tick stream, each event counted once.
 
-    Ticks arrive in arrival order, and a repeated event is an identical row, so its arrival time
-    equals the original's: deduplication within an arrival-time watermark drops every repeat,
-    including one that lands in a later batch or after a restart, while keeping bounded state.
+    Per micro-batch, the events not counted before (see ``EventLedger``) are added to the totals of the
+    previous committed batch. Repeats are dropped and late events counted however late they come.
     """
-    ticks = (tick_stream(spark, tick_path, max_files_per_trigger)
-             .withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(["event_id"]))
-    totals = ticks.groupBy("key").agg(F.count(F.lit(1)).alias("events"),
-                                      F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
-    run_available(totals.writeStream.outputMode("complete").foreachBatch(snapshot_publisher(f"{root}/out")),
-                  f"{root}/checkpoint")
-    return read_published(spark, f"{root}/out").select("key", "events", F.col("total").cast("long"))
+    ledger = EventLedger(f"{root}/state")
+    schema = "key string, events long, total long"
+
+    def add(fresh: DataFrame, batch_id: int) -> None:
+        new = fresh.groupBy("key").agg(F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+        previous = ledger.read_output(fresh.sparkSession, "totals", latest_only=True, schema=schema)
+        both = previous.unionByName(new).groupBy("key").agg(F.sum("events").alias("events"), F.sum("total").alias("total"))
+        both.write.mode("errorifexists").parquet(ledger.output_path("totals", batch_id))
+
+    ticks = tick_stream(spark, tick_path, max_files_per_trigger)
+    run_available(ticks.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, add)), f"{root}/checkpoint")
+    return ledger.read_output(spark, "totals", latest_only=True, schema=schema)
 
 
 def watermarked_window_counts(spark: SparkSession, tick_path: str, root: str, size: str = "10 seconds",
@@ -194,17 +200,27 @@ def landed_word_counts(spark: SparkSession, text_folder: str, root: str) -> Data
     return read_published(spark, f"{root}/out")
 
 
-def jdbc_writer(url: str, table: str, properties: dict[str, str] | None = None
-                ) -> Callable[[DataFrame, str], None]:
-    """A parameterized relational writer for ``BatchLedger``: rows go through Spark's JDBC writer
-    (prepared inserts), never through concatenated SQL."""
+def append_missing(read: Callable[[SparkSession], DataFrame], append: Callable[[DataFrame], None],
+                   keys: Sequence[str]) -> Callable[[DataFrame, str], None]:
+    """A writer for ``BatchLedger`` to a table outside it, which can't take part in the ledger's commits.
 
+    A batch that stopped after some or all of its rows were appended is written again on restart: rows whose
+    ``keys`` the table already has are left out. ``keys`` must name one row of the whole output.
+    """
     def write(df: DataFrame, _attempt: str) -> None:
-        df.write.jdbc(url, table, mode="append", properties=properties or {})
+        append(df.join(read(df.sparkSession).select(*keys), list(keys), "left_anti").select(*df.columns))
 
     return write
 
 
+def jdbc_writer(url: str, table: str, properties: dict[str, str] | None = None,
+                keys: Sequence[str] = ("path", "word")) -> Callable[[DataFrame, str], None]:
+    """Append to an existing relational table, safe to replay (see ``append_missing``). Rows go through
+    Spark's JDBC writer (prepared inserts), never through concatenated SQL."""
+    return append_missing(lambda spark: spark.read.jdbc(url, table, properties=properties or {}),
+                          lambda df: df.write.jdbc(url, table, mode="append", properties=properties or {}), keys)
+
+
 def per_file_word_counts(spark: SparkSession, text_folder: str, root: str,
                          writer: Callable[[DataFrame, str], None] | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -230,17 +246,35 @@ def per_file_word_counts(spark: SparkSession, text_folder: str, root: str,
 # Stream form of count windows --------------------------------------------------------------
 
 def stream_count_window_sums(spark: SparkSession, tick_path: str, root: str, size: int = 3,
-                             delay: str = "10 minutes", max_files_per_trigger: int | None = None
-                             ) -> DataFrame:
-    """Per-key count windows of ``size`` over the tick stream, kept in keyed state."""
-    from tidepool.streaming.keyed import stream_count_blocks
-
-    ticks = (tick_stream(spark, tick_path, max_files_per_trigger)
-             .withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(["event_id"]))
-    blocks = stream_count_blocks(ticks, size)
-    run_available(blocks.writeStream.format("parquet").option("path", f"{root}/blocks").outputMode("append"),
-                  f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/blocks")
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-key count windows of ``size`` over the tick stream, carried across batches and restarts.
+
+    Each micro-batch numbers its new events in arrival order, after those that earlier batches numbered, and
+    appends its share of every window it touches. Reading adds the shares up and returns complete windows.
+    Keys are split by arrival time, so no task holds all events of a busy key.
+    """
+    ledger = EventLedger(f"{root}/state")
+    shares = "key string, block_no long, events long, last_ordinal long, last_event_id long, total long"
+
+    def fold(fresh: DataFrame, batch_id: int) -> None:
+        numbered = running_totals(fresh, ["key"], ["arrival_time", "event_id"], F.col("n"), time_chunk("arrival_time", "10 seconds"))
+        seen = ledger.read_output(fresh.sparkSession, "numbered", latest_only=True, schema="key string, seen long")
+        ordinal = (F.col("ordinal") + F.coalesce("seen", F.lit(0))).alias("ordinal")
+        placed = numbered.join(seen, "key", "left").select("key", "event_id", "n", ordinal)
+        placed.groupBy("key", F.ceil(F.col("ordinal") / size).alias("block_no")).agg(
+            F.count(F.lit(1)).alias("events"), F.max("ordinal").alias("last_ordinal"),
+            F.max_by("event_id", "ordinal").alias("last_event_id"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")) \
+            .write.mode("errorifexists").parquet(ledger.output_path("shares", batch_id))
+        counts = fresh.groupBy("key").agg(F.count(F.lit(1)).alias("seen"))
+        seen.unionByName(counts).groupBy("key").agg(F.sum("seen").alias("seen")) \
+            .write.mode("errorifexists").parquet(ledger.output_path("numbered", batch_id))
+
+    # Events without a key or an arrival time have no place in a key's order.
+    ticks = tick_stream(spark, tick_path, max_files_per_trigger).dropna(subset=["key", "arrival_time"])
+    run_available(ticks.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, fold)), f"{root}/checkpoint")
+    blocks = ledger.read_output(spark, "shares", schema=shares).groupBy("key", "block_no").agg(
+        F.sum("events").alias("events"), F.max_by("last_event_id", "last_ordinal").alias("last_event_id"), F.sum("total").alias("total"))
+    return blocks.where(F.col("events") == size).select("key", "block_no", "last_event_id", "total")
 
 
 def count_each_batch(stream: DataFrame, key: str, root: str) -> DataFrame:

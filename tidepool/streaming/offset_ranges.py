@@ -96,8 +96,7 @@ class OnceLedger:
         commits = self.commits(spark)
         if commits is None:
             return None
-        return commits.withColumn("_top", F.max("_batch").over(Window.partitionBy())) \
-            .filter(F.col("_batch") == F.col("_top")).select("_batch", "_attempt")
+        return commits.orderBy(F.desc("_batch")).limit(1)
 
     # Outputs ------------------------------------------------------------------------------------
 
@@ -133,18 +132,32 @@ class OnceLedger:
         if self.committed(spark, batch_id):
             return
         self._attempt[batch_id] = attempt_token()
-        known = self.read_output(spark, "ranges", latest_only=True, schema=RANGES_SCHEMA)
-        known = None if self.commits(spark) is None else known
         # The new records feed the job's writes and the ranges: kept for the batch, as usual in
         # foreachBatch; lost blocks are recomputed from the batch's source files.
-        fresh = (batch.distinct() if known is None else not_landed(batch.distinct(), known)).persist()
+        fresh = self.unseen(batch).persist()
         try:
             handle(fresh, batch_id)
-            found = islands(fresh.select(*PARTITION, "offset"))
-            # Islands of one batch are already merged; older ranges are merged in with them.
-            ranges = found if known is None else merge_ranges(known.unionByName(found))
-            ranges.write.mode("errorifexists").parquet(self.output_path("ranges", batch_id))
+            self.remember(fresh, batch_id)
             spark.createDataFrame([(batch_id, self._attempt[batch_id])], "_batch long, _attempt string") \
                 .coalesce(1).write.mode("append").parquet(self._commit_path(batch_id))
         finally:
             fresh.unpersist()
+
+    def known_ranges(self, spark: SparkSession) -> DataFrame | None:
+        """The offsets processed so far, or None before the first commit."""
+        if self.commits(spark) is None:
+            return None
+        return self.read_output(spark, "ranges", latest_only=True, schema=RANGES_SCHEMA)
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The batch's records not processed before, each once."""
+        known = self.known_ranges(batch.sparkSession)
+        return batch.distinct() if known is None else not_landed(batch.distinct(), known)
+
+    def remember(self, fresh: DataFrame, batch_id: int) -> None:
+        """Write what tells later batches that these records were processed."""
+        known = self.known_ranges(fresh.sparkSession)
+        found = islands(fresh.select(*PARTITION, "offset"))
+        # Islands of one batch are already merged; older ranges are merged in with them.
+        ranges = found if known is None else merge_ranges(known.unionByName(found))
+        ranges.write.mode("errorifexists").parquet(self.output_path("ranges", batch_id))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ def read_route(spark: SparkSession, folder: str, name: str, schema_like: DataFra
     path = f"{folder}/{ROUTE}={name}"
     try:
         return spark.read.parquet(path)
-    except Exception:
-        if schema_like is None:
+    except AnalysisException as error:
+        if schema_like is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema_like.drop(ROUTE).schema)
 
