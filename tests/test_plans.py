@@ -100,5 +100,7 @@ def test_deduplication_stays_hash_based(spark, sf001, job):
 
 
 def test_stored_offsets_reach_the_scan(spark, sf001):
-    pushed = re.findall(r"PushedFilters: \[([^\n]*)", _plan(offsets.resume_from_stored_offsets(spark, sf001)))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = offsets.resume_from_stored_offsets(spark, sf001)._jdf.queryExecution().explainString(mode)
+    pushed = re.findall(r"PushedFilters: \[([^\n]*)", plan)
     assert any("GreaterThanOrEqual(offset," in p for p in pushed)

@@ -7,7 +7,7 @@ the latest by commit time (ties take the larger offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PARTITION = ["topic", "partition"]
@@ -30,25 +30,19 @@ def current_commits(store: DataFrame, group: str | None = None) -> DataFrame:
             .withColumn("next_offset", F.col("last_offset") + 1))
 
 
-def resume_positions(log: DataFrame, store: DataFrame, group: str) -> DataFrame:
-    """Where the group resumes in every (topic, partition) of the log; uncommitted ones start at 0."""
-    parts = log.select(*PARTITION).distinct()
-    commits = current_commits(store, group).select(*PARTITION, "next_offset")
-    return parts.join(commits, PARTITION, "left").select(
-        *PARTITION, F.coalesce(F.col("next_offset"), F.lit(0)).alias("resume_offset"))
-
 
 def records_to_process(log: DataFrame, store: DataFrame, group: str) -> DataFrame:
     """Log records at or after the group's resume position of their partition.
 
-    The stored offsets are read first: for each topic, the scan skips what lies before the least of them,
-    except in partitions that the group never committed.
+    The stored offsets are read first, so that the scan skips what lies before them. A topic's partitions
+    share at most 32 such limits, those with similar offsets one; the join then cuts each exactly.
     """
     commits = current_commits(store, group).select(*PARTITION, "next_offset")
-    stored = commits.where("topic is not null").groupBy("topic").agg(F.min("next_offset").alias("least"), F.collect_set("partition").alias("partitions"))
-    for topic in stored.collect():
-        log = log.filter(~F.col("topic").eqNullSafe(topic.topic) | (F.col("offset") >= topic.least)
-                         | F.col("partition").isNull() | ~F.col("partition").isin(topic.partitions))
+    similar = F.ntile(32).over(Window.partitionBy("topic").orderBy("next_offset")).alias("similar")
+    stored = commits.where("topic is not null").select("*", similar).groupBy("topic", "similar").agg(F.min("next_offset").alias("least"), F.collect_set("partition").alias("partitions"))
+    for limit in stored.collect():
+        log = log.filter(~F.col("topic").eqNullSafe(limit.topic) | (F.col("offset") >= limit.least)
+                         | F.col("partition").isNull() | ~F.col("partition").isin(limit.partitions))
     # The commit table holds one row per partition, far smaller than the log; Spark broadcasts it
     # when its measured size allows and shuffles otherwise.
     joined = log.join(commits, PARTITION, "left")

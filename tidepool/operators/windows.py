@@ -66,8 +66,3 @@ def trailing_aggregate(df: DataFrame, ts: str, size: str | int, every: str | int
     """Every ``every``, aggregate the last ``size``: windows end at multiples of ``every``."""
     size_us, every_us = duration_micros(size), duration_micros(every)
     return sliding_aggregate(df, ts, size_us, every_us, keys, measures, origin=(-size_us) % every_us)
-
-
-def window_column(ts: str, size: str, slide: str | None = None) -> Column:
-    """Spark's ``window`` struct, for streaming aggregates that need the watermark on the key."""
-    return F.window(ts, size, slide) if slide else F.window(ts, size)

@@ -92,13 +92,3 @@ def decoded(df: DataFrame, key: str | None = "key_str", value: str | None = "val
     if value:
         df = df.withColumn(value, utf8("value"))
     return df
-
-
-def topic_lines(spark: SparkSession, path: str, topic: str, columns: Iterable[str] = ("timestamp",),
-                keep_null: bool = False) -> DataFrame:
-    """Distinct records of one topic with the value decoded as ``line``."""
-    df = read_log(spark, path, [topic])
-    if not keep_null:
-        df = df.filter(F.col("value").isNotNull())
-    df = distinct_records(df.select("partition", "offset", *columns, "value"), ["partition", "offset"])
-    return df.withColumn("line", utf8("value")).drop("value")
