@@ -30,7 +30,6 @@ def current_commits(store: DataFrame, group: str | None = None) -> DataFrame:
             .withColumn("next_offset", F.col("last_offset") + 1))
 
 
-
 def records_to_process(log: DataFrame, store: DataFrame, group: str) -> DataFrame:
     """Log records at or after the group's resume position of their partition.
 
