@@ -166,3 +166,17 @@ def test_registers_agree_with_similarity():
     one, two = np.sort(pool[:800]), np.sort(pool[100:])
     found = signatures(np.concatenate([one, two]), np.ones(1600, int), np.array([0, 800, 1600]))
     assert abs((found[0] == found[1]).mean() - 700 / 900) < 4 * (0.17 / REGISTERS) ** 0.5
+
+def test_edited_copies_are_in_the_class_of_their_original(spark):
+    draw = random.Random(5)
+    # Made up: copies are 0.86 like the original, which has a middle id, but only 0.75 like each other.
+    original = [f"w{draw.randrange(10**6)}" for _ in range(600)]
+    rows = []
+    for i in range(101):
+        edited = list(original)
+        if i != 50:
+            for j in draw.sample(range(0, 600, 5), 9):
+                edited[j] = f"x{draw.randrange(10**6)}"
+        rows.append((i, " ".join(edited)))
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0}

@@ -2,15 +2,13 @@
 
 Texts are compared by their runs of five words. ProbMinHash signatures are cut into bands; texts that agree in a
 band may be alike, which their shingles then confirm (Jaccard similarity of 0.8 or more). Copies count once. In
-each band, all texts are compared with the one of the least id. Those that it is not alike are compared with a few
-of them, then with more, until each is alike to one or was compared with all. So a large group of near copies
-takes one comparison for each text, not for each pair.
+each band, all texts are compared with one of them, the center. While a band has texts of several classes, further
+centers are compared with the texts of other classes, more in each round, until one class is left or no pair. So
+copies that are alike to one original take about one comparison each; texts that are not quite alike take one a pair.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +19,8 @@ from tidepool.llm.prob_minhash import bands, shingles, signatures
 from tidepool.llm.saving import saved, short_batches, written
 
 LEAST_SIMILARITY = 0.8
+#: After its first center, a band has so many times more in each round.
+GROWTH = 8
 SIGNED = "doc_id long, copy_key binary, bands array<long>"
 
 
@@ -50,47 +50,65 @@ def show(batches):
             hashes, _, edges = shingles(words, Spans(Spans(data)(words.start, words.end)))
             # Hashes ascend within a text, and so do their upper halves.
             upper = (hashes >> np.uint64(32)).astype(np.uint32)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(begin, end - begin), pa.array([upper[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())],
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(begin, end - begin), pa.array([np.unique(upper[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())],
                                              names=["doc_id", "shingles"])
 
 
-def similar(batches):
-    """Keep the pairs whose shingles are alike enough."""
+def compare(batches):
+    """The Jaccard similarity of each pair's shingles."""
     for batch in batches:
-        keep = []
+        found = []
         for a, b in zip(batch["shingles"].to_pylist(), batch["other_shingles"].to_pylist()):
             a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-            both = len(np.intersect1d(a, b, assume_unique=False))
-            keep.append(both >= LEAST_SIMILARITY * (len(a) + len(b) - both))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["other"]], names=["doc_id", "other"]).filter(pa.array(keep, pa.bool_()))
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            found.append(both / (len(a) + len(b) - both))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["other"], pa.array(found, pa.float64())], names=["doc_id", "other", "similarity"])
+
+
+def compared(pairs: DataFrame, shown: DataFrame) -> DataFrame:
+    """(doc_id, other, similarity) of the distinct pairs, other being less."""
+    pairs = pairs.select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct()
+    pairs = pairs.join(shown, "doc_id").join(shown.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
+    return saved(pairs.select("doc_id", "other", "shingles", "other_shingles").mapInArrow(compare, "doc_id long, other long, similarity double"))
 
 
-def links(signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (doc_id, other), other being less, of texts that are alike. `signed` has a row for each different text."""
-    waiting, centers, found, shown = signed.select("doc_id", F.explode("bands").alias("band")), 1, [], None
+def linked(signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """(doc_id, class_id) of the texts that are linked to a lesser one. `signed` has a row for each different text.
+
+    Any two texts of a band are compared, unless they are in one class already or their distances from the band's
+    first center differ by more than texts that are alike can (Jaccard distance keeps the triangle inequality).
+    """
+    held = signed.select("doc_id", F.explode("bands").alias("band"))
+    met = saved(held.join(held.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    # An original meets more texts than its edited copies do, so it becomes a center early and links them.
+    weights = saved(met.groupBy("doc_id").agg(F.sum("n").alias("weight")))
+    shown = written(texts.join(weights, "doc_id", "left_semi").mapInArrow(show, "doc_id long, shingles binary"), "shingles")
+    waiting = met.join(weights, "doc_id").select("band", "doc_id", "weight")
+    first = waiting.groupBy("band").agg(F.max(F.struct("weight", "doc_id")).alias("center")).select("band", F.col("center.doc_id").alias("other"))
+    met = saved(waiting.join(first, "band").where("doc_id != other"))
+    found = compared(met, shown)
+    either = found.unionAll(found.select("other", "doc_id", "similarity"))
+    waiting = saved(met.join(either, ["doc_id", "other"]).select("band", "doc_id", "weight", "similarity"))
+    known, centers = classes(alike(found)), 1
     while True:
-        # The least ids of a band, one for each of so many hash classes; no band of one text is looked at again.
-        chosen = waiting.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(centers)).alias("part")).agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
-        if centers == 1:
-            chosen = chosen.where("n > 1")
-        met = saved(waiting.join(chosen.select("band", "other"), "band"))
-        # Shingles are made for texts that met another, and kept for those that still wait.
-        ids = met.select("doc_id").distinct()
-        shown = written(texts.join(ids, "doc_id", "left_semi").mapInArrow(show, "doc_id long, shingles binary") if shown is None else shown.join(ids, "doc_id", "left_semi"), "shingles")
-        pairs = met.where("doc_id != other").select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct()
-        pairs = pairs.join(shown, "doc_id").join(shown.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
-        alike = saved(pairs.select("doc_id", "other", "shingles", "other_shingles").mapInArrow(similar, "doc_id long, other long"))
-        found.append(alike)
-        # Done in a band: those that the others were compared with, and those alike to one of them.
-        both = alike.unionAll(alike.select("other", "doc_id")).withColumn("alike", F.lit(True))
-        state = met.join(both, ["doc_id", "other"], "left").groupBy("band", "doc_id").agg(F.max(F.coalesce("alike", F.col("doc_id") == F.col("other"))).alias("done"))
-        waiting, centers = saved(state.where("not done").select("doc_id", "band")), 4 * centers
-        if waiting.isEmpty():
-            return saved(union(found))
-
-
-def union(found: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionAll, found).distinct()
+        centers *= GROWTH
+        now = waiting.join(known, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        # Texts of a band's largest class needn't be centers: all others are, in time, and meet them.
+        largest = now.groupBy("band", "class_id").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "class_id")).alias("most"), F.count("*").alias("n")).where("n > 1")
+        now = saved(now.join(largest.select("band", F.col("most.class_id").alias("largest")), "band"))
+        if now.isEmpty():
+            return known
+        chosen = now.where("class_id != largest").groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(centers)).alias("part")).agg(F.max(F.struct("weight", "doc_id", "class_id", "similarity")).alias("center"))
+        chosen = saved(chosen.select("band", F.col("center.doc_id").alias("other"), F.col("center.class_id").alias("other_class"), F.col("center.similarity").alias("other_similarity")))
+        pairs = now.join(chosen, "band").where(F.col("class_id") != F.col("other_class")).where(F.abs(F.col("similarity") - F.col("other_similarity")) <= 1 - LEAST_SIMILARITY + 1e-9)
+        found = alike(compared(pairs, shown))
+        if not found.isEmpty():
+            known = classes(known.withColumnRenamed("class_id", "other").unionAll(found))
+        waiting = saved(now.join(chosen.select("band", F.col("other").alias("doc_id")), ["band", "doc_id"], "left_anti").select("band", "doc_id", "weight", "similarity"))
+
+
+def alike(found: DataFrame) -> DataFrame:
+    return found.where(F.col("similarity") >= LEAST_SIMILARITY).select("doc_id", "other")
 
 
 def classes(pairs: DataFrame) -> DataFrame:
@@ -106,7 +124,7 @@ def classes(pairs: DataFrame) -> DataFrame:
         jumped = saved(hooked.join(above, "other", "left").select("doc_id", F.coalesce("further", "other").alias("other"), F.col("other").alias("through"), F.col("further").isNotNull().alias("moved")).distinct())
         pairs = jumped.select("doc_id", "other").unionAll(jumped.where("moved").select(F.col("through").alias("doc_id"), "other")).distinct()
         if not jumped.where("moved").limit(1).count() and pairs.count() == pairs.select("doc_id").distinct().count():
-            return pairs.select("doc_id", F.col("other").alias("class_id"))
+            return saved(pairs.select("doc_id", F.col("other").alias("class_id")))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,7 +139,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     signed = written(texts.mapInArrow(sign, SIGNED), "signatures")
     copies = saved(signed.where("doc_id is not null").groupBy("copy_key").agg(F.min("doc_id").alias("first")))
     one = signed.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    found = classes(links(one, texts))
+    found = linked(one, texts)
     members = copies.join(found.withColumnRenamed("doc_id", "first"), "first", "left").select("copy_key", F.coalesce("class_id", "first").alias("class_id"))
     return signed.select("doc_id", "copy_key").join(members, "copy_key", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
