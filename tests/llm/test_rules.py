@@ -68,6 +68,15 @@ def test_patterns_on_whole_texts(spark, texts):
         assert set(filter(None, private_data.as_text(want).split(","))) <= set(r.spans.split(","))
 
 
+def test_card_numbers_with_nothing_beside_them():
+    # Made up: a number of 14 digits with a right checksum.
+    number = "30569309025904"
+    texts = [number, f"one\n{number}\ntwo", f'"{number}"', f"({number})", f"card:{number},"]
+    base, _ = private_data.find_spans(pa.array(texts), private_data.SpanField(np.zeros((4, private_data.FEATURES)) - 1))
+    card = private_data.KINDS.index("card")
+    assert base == [[(a, card, b) for a, b in private_data.matches("card", text)] for text in texts] and all(base)
+
+
 def test_word_counts_of_the_language_model(spark, texts):
     lower = {i: [*words(re.sub("[A-Z]", lambda m: m[0].lower(), t)), None] for i, t in texts.items()}
     count = Counter(w for i, t in lower.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in t)

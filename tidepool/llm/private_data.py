@@ -57,7 +57,7 @@ def matches(kind: str, text: str) -> list[tuple[int, int]]:
 def runs(data: np.ndarray, bounds: np.ndarray, allowed: np.ndarray, needed: str, digits: int) -> tuple[np.ndarray, np.ndarray]:
     """Longest runs of allowed bytes that have the needed one and so many digits. A match lies within one."""
     start, end = stretches(allowed[data], bounds)
-    keep = end - start > digits
+    keep = end - start >= max(digits, 1)
     if digits:
         start, end = start[keep], end[keep]
         total = np.concatenate([[0], np.cumsum(DIGITS[data], dtype=np.int64)])
