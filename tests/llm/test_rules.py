@@ -77,6 +77,16 @@ def test_card_numbers_with_nothing_beside_them():
     assert base == [[(a, card, b) for a, b in private_data.matches("card", text)] for text in texts] and all(base)
 
 
+def test_field_learns_rare_forms():
+    # Made up: phone numbers grouped in hundreds of ways, each seen often, and an address seen once.
+    draw = random.Random(3)
+    phones = ["+" + " ".join("5" * draw.randint(1, 4) for _ in range(draw.randint(4, 7))) for _ in range(3000)]
+    common = Counter({x: 5 for x in phones if 10 <= x.count("5") <= 15})
+    ip = private_data.KINDS.index("ip")
+    learned = [private_data.SpanField.fit(places).weights[ip] @ private_data.span_features("10.20.30.40") for places in (common, common + Counter(["10.20.30.40"]))]
+    assert learned[1] > learned[0] + 0.1
+
+
 def test_word_counts_of_the_language_model(spark, texts):
     lower = {i: [*words(re.sub("[A-Z]", lambda m: m[0].lower(), t)), None] for i, t in texts.items()}
     count = Counter(w for i, t in lower.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in t)

@@ -133,11 +133,10 @@ class SpanField:
                 seen[alike] += times
                 known[alike] = place
         field, state = cls(np.zeros((len(KINDS), FEATURES)) - np.eye(1, FEATURES) * 3), np.zeros((2, len(KINDS), FEATURES))
-        chosen = seen.most_common(300)
-        total = max(1, sum(np.sqrt(n) for _, n in chosen))
+        total = max(1, sum(np.sqrt(n) for n in seen.values()))
         for step in range(1, steps + 1):
             gradient = -1e-3 * field.weights
-            for alike, n in chosen:
+            for alike, n in seen.items():
                 labels = np.array(alike[-1])
                 gradient = gradient + np.sqrt(n) / total * ((labels[:, None] == np.arange(len(KINDS))) - field.expected(known[alike])).T @ known[alike].features
             state[0] = 0.9 * state[0] + 0.1 * gradient
