@@ -44,6 +44,17 @@ def test_line_verdicts(spark, texts):
     assert np.mean([rows[r.doc_id].kept == (r.quality == 1) for r in labels]) > 0.97
 
 
+def test_junk_late_in_long_documents_is_learned(spark):
+    # Made up: the poor documents begin with 50 lines of prose, and junk follows.
+    draw = random.Random(6)
+    prose = lambda n: [" ".join("".join(draw.choices("aeilnorst", k=draw.randint(2, 8))) for _ in range(12)) for _ in range(n)]
+    junk = lambda n: [" ".join("".join(draw.choices("#|$%&*<>", k=3)) + str(draw.randrange(99)) for _ in range(12)) for _ in range(n)]
+    docs = spark.createDataFrame([(i, "\n".join(prose(50) + (prose(50) if i % 2 else junk(50)))) for i in range(20)], "doc_id long, text string")
+    field = line_crf.fit_line_field(docs, spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int"))
+    found = field.labels(*line_crf.line_features(line_crf.Texts(pa.array(["\n".join(prose(50) + junk(50))]))))
+    assert found.tolist() == [1] * 50 + [0] * 50
+
+
 def test_viterbi_finds_the_best_labels():
     draw = np.random.default_rng(2)
     field = line_crf.LineField(draw.normal(size=(2, 3)), draw.normal(size=(2, 2)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.columns import add_text_columns
 from tidepool.llm.statistics import Texts
 
-#: Documents that the weights are fitted on, and the most lines of one.
+#: Documents that the weights are fitted on, and the lines of the stretches that they are cut into for that.
 FIT_DOCUMENTS, FIT_LINES = 1000, 40
 #: Features of a line, the last of them for the line as such.
 WIDTH = 9
@@ -72,7 +72,9 @@ class LineField:
         lines, of = np.concatenate(features), np.repeat(good, size)
         alone = cls.fit(list(lines[:, None]), list(of[:, None]), np.repeat(weight / size, size))
         labels = np.where(of == 1, 1, (lines @ alone.line.T).argmax(1))
-        return cls.fit(features, np.split(labels, np.cumsum(size)[:-1]), weight / size)
+        # Sequences are padded to the longest, so long documents are cut; a line counts as much as before.
+        cuts = np.concatenate([np.arange(end - n, end, FIT_LINES) for n, end in zip(size, np.cumsum(size))])[1:]
+        return cls.fit(np.split(lines, cuts), np.split(labels, cuts), np.repeat(weight / size, -(-size // FIT_LINES)))
 
     def expected(self, padded, size, inside, weight) -> tuple[np.ndarray, np.ndarray]:
         """Expected feature sums of lines and of neighbouring labels, by forward and backward passes."""
@@ -125,7 +127,7 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def lines(text):
         rows, bounds = line_features(Texts(text))
-        return {"lines": [rows[a : min(b, a + FIT_LINES)].astype(np.float32).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]}
+        return {"lines": [rows[a:b].astype(np.float32).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]}
 
     rows = add_text_columns(chosen, "text", lines, {"lines": "binary"}, keep=["good"]).where("length(lines) > 0").orderBy("lines").toArrow()
     features = [np.frombuffer(x, np.float32).reshape(-1, WIDTH).astype(float) for x in rows["lines"].to_pylist()]
