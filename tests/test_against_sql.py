@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 CASES = [
     (access.access_blocklist_filter, access.UNBLOCKED_ACCESS_LINES_SQL),
     (access.access_blocklist_flag, access.ACCESS_LINES_FLAGGED_SQL),
+    (access.access_visits_catch_up, access.DAILY_VISITS_SINCE_COMMIT_SQL),
     (access.daily_active_names, access.DAILY_DISTINCT_UNBLOCKED_NAMES_SQL),
     (text_topics.normalize_message_tokens, text_topics.NORMALIZED_TOKENS_SQL),
     (text_topics.network_word_count, text_topics.SPACE_WORD_COUNTS_SQL),
@@ -67,6 +68,7 @@ CASES = [
     (users.filter_any_field_value, users.ANY_FIELD_IS_ONE_SQL),
     (users.union_collections_with_index, users.TRACES_AND_USERS_SQL),
     (landing.split_lines_to_tokens, landing.LINE_TOKENS_SQL),
+    (landing.publish_landed_lines, landing.MESSAGES_OF_LINES_SQL),
     (landing.numbers_file_top5, landing.TOP5_NUMBERS_SQL),
     (landing.batch_file_word_counts, landing.COMMA_WORD_COUNTS_PER_FILE_SQL),
     (acks.delivery_stats, acks.DELIVERY_STATS_SQL),

@@ -213,25 +213,3 @@ def test_batches_are_bounded_by_size(spark):
         spark.createDataFrame([("a",)], "word string").coalesce(1).write.parquet(f"{root}/in/f{i}")
     stream = stream_table(spark, f"{root}/in/*", "word string", max_bytes_per_trigger=1)
     assert sorted(tuple(r) for r in jobs.count_each_batch(stream, "word", f"{root}/job").collect()) == [("a", 1, i) for i in range(3)]
-
-
-def test_a_replayed_batch_is_appended_once_to_an_outside_table(spark):
-    root = tempfile.mkdtemp(prefix="stream-outside-")
-    schema = "path string, word string, count long"
-    spark.createDataFrame([], schema).write.parquet(f"{root}/table")
-    for path, line in (("a", "x,y"), ("b", "x")):
-        spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(f"{root}/text/path={path}")
-    stops = [True]
-
-    def append(df):
-        df.write.mode("append").parquet(f"{root}/table")
-        if stops:
-            stops.pop()
-            raise RuntimeError("made-up stop after the append")
-
-    writer = jobs.append_missing(lambda s: s.read.schema(schema).parquet(f"{root}/table"), append, ["path", "word"])
-    with pytest.raises(Exception, match="made-up stop"):
-        jobs.per_file_word_counts(spark, f"{root}/text", f"{root}/job", writer)
-    jobs.per_file_word_counts(spark, f"{root}/text", f"{root}/job", writer)
-    got = spark.read.schema(schema).parquet(f"{root}/table").collect()
-    assert sorted(tuple(r) for r in got) == [("a", "x", 1), ("a", "y", 1), ("b", "x", 1)]

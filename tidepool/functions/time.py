@@ -75,6 +75,11 @@ def local_date(ts: Column | str, zone: str) -> Column:
     return F.date_from_unix_date(bucket_number(us, MICROS_PER_DAY).cast("int"))
 
 
+def compact_date(text: Column) -> Column:
+    """The date that eight ASCII digits write as yyyyMMdd; null for anything else."""
+    return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
+
+
 def date_start_instant(d: Column, zone: str) -> Column:
     """The instant of local midnight starting date ``d`` at a fixed offset."""
     return instant(F.unix_date(d).cast("long") * F.lit(MICROS_PER_DAY) - F.lit(offset_micros(zone)))

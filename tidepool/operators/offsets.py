@@ -7,7 +7,7 @@ the latest by commit time (ties take the larger offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION = ["topic", "partition"]
@@ -30,24 +30,38 @@ def current_commits(store: DataFrame, group: str | None = None) -> DataFrame:
             .withColumn("next_offset", F.col("last_offset") + 1))
 
 
+def not_before(commits: DataFrame) -> Column:
+    """False for most records before their partition's ``next_offset``, so that the scan skips them.
+
+    One condition a topic: its least stored offset bounds all partitions that have one.
+    """
+    stored = commits.where("topic is not null").groupBy("topic").agg(F.min("next_offset").alias("least"), F.collect_set("partition").alias("partitions"))
+    partition, conditions = F.col("partition"), F.lit(True)
+    for limit in stored.collect():
+        conditions &= ~F.col("topic").eqNullSafe(limit.topic) | (F.col("offset") >= limit.least) | partition.isNull() | ~partition.isin(limit.partitions)
+    return conditions
+
+
 def records_to_process(log: DataFrame, store: DataFrame, group: str) -> DataFrame:
     """Log records at or after the group's resume position of their partition.
 
-    The stored offsets are read first, so that the scan skips what lies before them. A topic's partitions
-    share at most 32 such limits, those with similar offsets one; the join then cuts each exactly.
+    The stored offsets are read first, so that the scan skips what lies before the least of a topic; the join
+    then cuts each partition exactly.
     """
     commits = current_commits(store, group).select(*PARTITION, "next_offset")
-    similar = F.ntile(32).over(Window.partitionBy("topic").orderBy("next_offset")).alias("similar")
-    stored = commits.where("topic is not null").select("*", similar).groupBy("topic", "similar").agg(F.min("next_offset").alias("least"), F.collect_set("partition").alias("partitions"))
-    for limit in stored.collect():
-        log = log.filter(~F.col("topic").eqNullSafe(limit.topic) | (F.col("offset") >= limit.least)
-                         | F.col("partition").isNull() | ~F.col("partition").isin(limit.partitions))
     # The commit table holds one row per partition, far smaller than the log; Spark broadcasts it
     # when its measured size allows and shuffles otherwise.
-    joined = log.join(commits, PARTITION, "left")
+    joined = log.where(not_before(commits)).join(commits, PARTITION, "left")
     return joined.filter(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).drop("next_offset")
 
 
+def with_commits(store: DataFrame, processed: DataFrame, group: str) -> DataFrame:
+    """Current commits of a store, those of ``group`` replaced where ``processed`` has a ``last_offset``."""
+    processed = processed.select(F.lit(group).alias("group_id"), *PARTITION, "last_offset")
+    current = current_commits(store).select("group_id", *PARTITION, "last_offset")
+    return current.join(processed, ["group_id", *PARTITION], "left_anti").unionByName(processed)
+
+
 def lag_per_partition(log: DataFrame, store: DataFrame) -> DataFrame:
     """For every group of the store and every (topic, partition) of the log: end, committed, lag."""
     ends = log.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
@@ -68,8 +82,4 @@ def commit_after_ingest(log: DataFrame, store: DataFrame, group: str) -> DataFra
     The group gets ``max(offset)`` of every log partition plus its current commits for partitions
     not in the log; other groups keep their current commits. Older commit rows are dropped.
     """
-    current = current_commits(store).select("group_id", *PARTITION, "last_offset")
-    processed = (log.groupBy(*PARTITION).agg(F.max("offset").alias("last_offset"))
-                 .withColumn("group_id", F.lit(group)))
-    untouched = current.join(processed.select("group_id", *PARTITION), ["group_id", *PARTITION], "left_anti")
-    return untouched.unionByName(processed).select("group_id", *PARTITION, "last_offset")
+    return with_commits(store, log.groupBy(*PARTITION).agg(F.max("offset").alias("last_offset")), group)

@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import delimited_field, utf8
+from tidepool.functions.time import compact_date
 from tidepool.operators.joins import exclude_listed, flag_listed, listed_keys
+from tidepool.operators.offsets import current_commits, with_commits
 from tidepool.plans.common import ACCESS_TOPIC, log_path, table, topic_records
-from tidepool.session import job_folder
+from tidepool.session import DATABASE_SETTING, job_folder
 from tidepool.sources.logs import stream_log
+from tidepool.streaming.deliveries import add_daily_visits
 from tidepool.streaming.jobs import run_available
 from tidepool.streaming.offset_ranges import OnceLedger
+from tidepool.streaming.outside import FolderTable, JdbcTable
+from tidepool.streaming.sinks import publish_snapshot
+
+GROUP = "ingest-main"
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +82,7 @@ def access_blocklist_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dated(spark: SparkSession, folder: str) -> DataFrame:
     kept = kept_access_lines(spark, folder)
-    day_text = delimited_field("line", ",", 0)
-    day = F.when(day_text.rlike(r"^[0-9]{8}\z"), F.try_to_date(day_text, "yyyyMMdd"))
-    return kept.withColumn("day", day).filter(F.col("day").isNotNull())
+    return kept.withColumn("day", compact_date(delimited_field("line", ",", 0))).filter(F.col("day").isNotNull())
 
 
 def daily_active_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +98,23 @@ def approx_daily_active_names(spark: SparkSession, folder: str) -> DataFrame:
         F.greatest(F.approx_count_distinct("name", 0.01), F.lit(1)).cast("long").alias("est_active"))
 
 
+def access_visits_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per day and name of the access lines that the group has not processed yet.
+
+    The log is read as a stream from the group's stored offsets on. Counts are added to the table `daily_visits`
+    of the database that ``spark.tidepool.database`` names, or else to a folder beside the job's state. The
+    new offsets are published as a whole offset store once the batches are committed.
+    """
+    root = job_folder(spark, "access-visits")
+    store = table(spark, folder, "offset_store")
+    commits = current_commits(store, GROUP).where(F.col("topic") == ACCESS_TOPIC).select("topic", "partition", "next_offset")
+    url, keys = spark.conf.get(DATABASE_SETTING, None), ["day", "name"]
+    visits = JdbcTable(url, "daily_visits", keys) if url else FolderTable(f"{root}/visits", "day DATE, name STRING, visits BIGINT", keys)
+    sums, stored = add_daily_visits(spark, log_path(folder), root, ACCESS_TOPIC, commits, blocklist(spark, folder), visits)
+    publish_snapshot(with_commits(store, stored, GROUP), f"{root}/offset-store")
+    return sums
+
+
 # DuckDB statements of the same results over tables registered under their own names.
 
 _ACCESS_NAMES = """
@@ -102,6 +124,14 @@ WITH recs AS (
 named AS (SELECT *, string_split(line, ',')[2] AS name, string_split(line, ',')[1] AS day_text FROM recs),
 blocked AS (SELECT DISTINCT name FROM blocked_names WHERE listed)"""
 
+DAILY_VISITS_SINCE_COMMIT_SQL = _ACCESS_NAMES + """
+, commits AS (SELECT "partition", arg_max(last_offset, (committed_at, last_offset)) + 1 AS next_offset
+              FROM offset_store WHERE group_id = 'ingest-main' AND topic = 'access-lines' GROUP BY "partition"),
+dated AS (SELECT name, CASE WHEN regexp_full_match(day_text, '[0-9]{8}') THEN try_strptime(day_text, '%Y%m%d')::DATE END AS day
+          FROM named LEFT JOIN commits USING ("partition")
+          WHERE "offset" >= coalesce(next_offset, 0) AND name IS NOT NULL AND name NOT IN (SELECT name FROM blocked))
+SELECT day, name, count(*) AS visits FROM dated WHERE day IS NOT NULL GROUP BY day, name"""
+
 UNBLOCKED_ACCESS_LINES_SQL = _ACCESS_NAMES + """
 SELECT "partition", "offset", line FROM named
 WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM blocked)"""

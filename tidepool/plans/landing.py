@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from tidepool.functions.text import parse_long, split_tokens
 from tidepool.operators.ranking import global_top_n
 from tidepool.plans.common import table
+from tidepool.session import BROKERS_SETTING, job_folder
+from tidepool.sources.tables import table_path
+from tidepool.streaming.deliveries import publish_lines
+from tidepool.streaming.outside import FolderTable, KafkaTopic
+
+LINES_TOPIC = "landed-lines"
 
 
 def landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +35,18 @@ def batch_file_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return file_words(spark, folder).groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def publish_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every landed line as a message of the topic `landed-lines`, each once across restarts.
+
+    Messages go to the Kafka brokers that ``spark.tidepool.brokers`` names, or else to a log table beside the job's state.
+    """
+    root = job_folder(spark, "published-lines")
+    servers, keys = spark.conf.get(BROKERS_SETTING, None), ["path", "line_no"]
+    target = KafkaTopic(servers, LINES_TOPIC, keys, {"path": "string", "line_no": "long"}) if servers else \
+        FolderTable(f"{root}/messages", "path STRING, line_no BIGINT, topic STRING, key BINARY, value BINARY", keys)
+    return publish_lines(spark, table_path(folder, "landed_lines"), root, LINES_TOPIC, target)
+
+
 def numbers_file_top5(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest 64-bit integers in the number files; equal values take separate slots."""
     lines = landed(spark, folder).filter(F.regexp_extract("path", r"([^/]*)$", 1).startswith("nums-"))
@@ -61,3 +79,6 @@ WITH tok AS (
 v AS (SELECT try_cast(t AS BIGINT) AS value FROM tok WHERE regexp_full_match(t, '[+-]?[0-9]+'))
 SELECT rank::INTEGER AS rank, value FROM (
   SELECT value, row_number() OVER (ORDER BY value DESC) AS rank FROM v WHERE value IS NOT NULL) WHERE rank <= 5"""
+
+MESSAGES_OF_LINES_SQL = """
+SELECT path, line_no, 'landed-lines' AS topic, encode('landed-lines') AS "key", encode(line) AS value FROM landed_lines"""

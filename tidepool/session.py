@@ -13,6 +13,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 STATE_SETTING = "spark.tidepool.state"
+#: Addresses of a live log (Kafka's bootstrap servers) and of a relational database (a JDBC URL) to deliver to.
+BROKERS_SETTING = "spark.tidepool.brokers"
+DATABASE_SETTING = "spark.tidepool.database"
 
 
 def build_session(master: str = "local[*]", app: str = "tidepool", shuffle_partitions: int = 8,

@@ -13,7 +13,7 @@ the number of records. Repeated tick events are dropped by the ids already proce
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from tidepool.sources.tables import stream_table
 from tidepool.streaming.ledger import BatchLedger
 from tidepool.streaming.offset_ranges import OnceLedger
 from tidepool.streaming.seen_events import EventLedger
+from tidepool.streaming.outside import OutsideTable, append_once
 from tidepool.streaming.sinks import current_snapshot, publish_snapshot
 
 TICK_SCHEMA = "event_id BIGINT, key STRING, n BIGINT, event_time TIMESTAMP, arrival_time TIMESTAMP"
@@ -200,36 +201,14 @@ def landed_word_counts(spark: SparkSession, text_folder: str, root: str) -> Data
     return read_published(spark, f"{root}/out")
 
 
-def append_missing(read: Callable[[SparkSession], DataFrame], append: Callable[[DataFrame], None],
-                   keys: Sequence[str]) -> Callable[[DataFrame, str], None]:
-    """A writer for ``BatchLedger`` to a table outside it, which can't take part in the ledger's commits.
-
-    A batch that stopped after some or all of its rows were appended is written again on restart: rows whose
-    ``keys`` the table already has are left out. ``keys`` must name one row of the whole output.
-    """
-    def write(df: DataFrame, _attempt: str) -> None:
-        append(df.join(read(df.sparkSession).select(*keys), list(keys), "left_anti").select(*df.columns))
-
-    return write
-
-
-def jdbc_writer(url: str, table: str, properties: dict[str, str] | None = None,
-                keys: Sequence[str] = ("path", "word")) -> Callable[[DataFrame, str], None]:
-    """Append to an existing relational table, safe to replay (see ``append_missing``). Rows go through
-    Spark's JDBC writer (prepared inserts), never through concatenated SQL."""
-    return append_missing(lambda spark: spark.read.jdbc(url, table, properties=properties or {}),
-                          lambda df: df.write.jdbc(url, table, mode="append", properties=properties or {}), keys)
-
-
 def per_file_word_counts(spark: SparkSession, text_folder: str, root: str,
-                         writer: Callable[[DataFrame, str], None] | None = None,
+                         table: OutsideTable | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Comma-separated word counts per landed file, each micro-batch appended once through
-    ``writer`` (default: Parquet under ``root``; ``jdbc_writer`` for a database).
+    """Comma-separated word counts per landed file, each micro-batch appended once to ``table``
+    (default: Parquet under ``root``; ``JdbcTable`` for a database).
 
     A file is never split between micro-batches, so counting by (path, word) inside a batch gives
-    each file's own counts however many files a batch holds. Returns the rows landed by the
-    default writer.
+    each file's own counts however many files a batch holds. Returns the table's rows.
     """
     lines = stream_lines(spark, text_folder, with_path=True, max_files_per_trigger=max_files_per_trigger)
     ledger = BatchLedger(f"{root}/out")
@@ -237,10 +216,10 @@ def per_file_word_counts(spark: SparkSession, text_folder: str, root: str,
     def count_file(batch: DataFrame, batch_id: int) -> None:
         counted = (batch.select("path", F.explode(split_tokens("value", ",")).alias("word"))
                    .groupBy("path", "word").agg(F.count(F.lit(1)).alias("count")))
-        ledger.write(counted, batch_id, writer)
+        ledger.write(counted, batch_id, table and (lambda rows, _: append_once(rows, table, ledger.root, batch_id)))
 
     run_available(lines.writeStream.foreachBatch(count_file), f"{root}/checkpoint")
-    return ledger.read(spark, "path string, word string, count long")
+    return table.rows(spark) if table else ledger.read(spark, "path string, word string, count long")
 
 
 # Stream form of count windows --------------------------------------------------------------

@@ -61,16 +61,23 @@ def not_landed(records: DataFrame, ranges: DataFrame) -> DataFrame:
     return records.join(r, cond, "left_anti")
 
 
+def processed_before(commits: DataFrame) -> DataFrame:
+    """The ranges that stored ``next_offset`` values stand for: all offsets below them."""
+    return commits.where("next_offset > 0").select(*PARTITION, F.lit(0).cast("long").alias("lo"), (F.col("next_offset") - 1).alias("hi"))
+
+
 class OnceLedger:
     """Exactly-once processing of log micro-batches under ``root``.
 
     ``process`` is the ``foreachBatch`` body: it gives the batch's new records to a handler that
     writes its outputs to ``output_path(name, batch)``, then writes the ranges and commits. One
-    query writes to a root at a time, as Spark already requires for its checkpoint.
+    query writes to a root at a time, as Spark already requires for its checkpoint. ``start`` holds
+    ranges that count as processed before the first batch.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, start: DataFrame | None = None):
         self.root = root.rstrip("/")
+        self.start = start
         self._attempt: dict[int, str] = {}
 
     # Commit log ---------------------------------------------------------------------------------
@@ -144,9 +151,9 @@ class OnceLedger:
             fresh.unpersist()
 
     def known_ranges(self, spark: SparkSession) -> DataFrame | None:
-        """The offsets processed so far, or None before the first commit."""
+        """The offsets processed so far: before the first commit, those of the start, or None."""
         if self.commits(spark) is None:
-            return None
+            return self.start
         return self.read_output(spark, "ranges", latest_only=True, schema=RANGES_SCHEMA)
 
     def unseen(self, batch: DataFrame) -> DataFrame:
