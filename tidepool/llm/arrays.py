@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,7 +13,8 @@ INVERSE = pow(BASE, -1, 2**64)
 #: Bytes that separate words: space and U+0009 to U+000D.
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
-BYTE_VALUES = np.random.default_rng(20_240_229).integers(1, 2**63, 256, dtype=np.uint64) | U64(1)
+#: From this size on, some regular strings have equal span hashes.
+REGULAR = 1024
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +111,14 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
+def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
+    """A hash of each word. Very long ones, which could be made alike on purpose, are told apart by their CRC-32 too."""
+    hashes = Spans(data)(words.start, words.end)
+    for i in np.flatnonzero(words.end - words.start >= REGULAR).tolist():
+        hashes[i : i + 1] = mix(hashes[i : i + 1] ^ U64(zlib.crc32(data[words.start[i] : words.end[i]])))
+    return hashes
+
+
 def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
     """Starts of all windows of a size that lie within one text, ascending."""
     counts = np.maximum(np.diff(bounds) - size + 1, 0)

@@ -9,12 +9,14 @@ copies that are alike to one original take about one comparison each; texts that
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.arrays import Spans, Words, slices, text_bytes
+from tidepool.llm.arrays import Spans, Words, slices, text_bytes, word_hashes
 from tidepool.llm.prob_minhash import bands, shingles, signatures
 from tidepool.llm.saving import saved, short_batches, written
 
@@ -30,9 +32,10 @@ def sign(batches):
         for begin, end in slices(batch["text"], 2 << 20):
             data, bounds = text_bytes(batch["text"].slice(begin, end - begin))
             words, spans = Words(data, bounds), Spans(data)
-            word_spans = Spans(spans(words.start, words.end))
+            word_spans = Spans(word_hashes(data, words))
             hashes, counts, edges = shingles(words, word_spans)
-            keys = np.stack([spans(bounds[:-1], bounds[1:]), word_spans(words.bounds[:-1], words.bounds[1:])], axis=1)
+            sums = np.array([zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], np.uint64)
+            keys = np.stack([spans(bounds[:-1], bounds[1:]), word_spans(words.bounds[:-1], words.bounds[1:]), sums], axis=1)
             made = bands(signatures(hashes, counts, edges))
             filled = np.diff(edges) > 0
             offsets = np.concatenate([[0], np.cumsum(filled * made.shape[1])]).astype(np.int32)
@@ -47,7 +50,7 @@ def show(batches):
         for begin, end in slices(batch["text"]):
             data, bounds = text_bytes(batch["text"].slice(begin, end - begin))
             words = Words(data, bounds)
-            hashes, _, edges = shingles(words, Spans(Spans(data)(words.start, words.end)))
+            hashes, _, edges = shingles(words, Spans(word_hashes(data, words)))
             # Hashes ascend within a text, and so do their upper halves.
             upper = (hashes >> np.uint64(32)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(begin, end - begin), pa.array([np.unique(upper[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())],

@@ -23,6 +23,8 @@ from tidepool.llm.statistics import CONTINUES, DIGITS, LETTERS, among
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {"email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
             "card": re.compile(r"[0-9]([\x20-]?[0-9])+"), "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")}
+#: A first run and what must follow it. Where that fails, it fails from any later character of the run as well.
+STEPS = {"email": (re.compile(r"[A-Za-z0-9._%+-]+"), re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")), "ip": (re.compile(r"[0-9]+"), re.compile(r"(\.[0-9]+){3}"))}
 #: The bytes that each pattern can match, one that it needs, and how many digits.
 RUNS = {"email": (LETTERS | DIGITS | among("._%+-@"), "@", 0), "ip": (DIGITS | among("."), ".", 4), "card": (DIGITS | among(" -"), "", 14), "phone": (DIGITS | among("+ ().-"), "+", 10)}
 #: Places that the field looks at: around an @, and runs of digits with what may part them.
@@ -44,14 +46,22 @@ def passes_luhn(digits: str) -> bool:
 
 def accepts(kind: str, text: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in text.split(".")))
     digits = re.sub("[^0-9]", "", text)
     return {"email": True, "card": 14 <= len(digits) <= 19 and passes_luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
 
 
 def matches(kind: str, text: str) -> list[tuple[int, int]]:
     """Leftmost matches that don't overlap; one that fails its check is not tried again elsewhere."""
-    return [m.span() for m in PATTERNS[kind].finditer(text) if accepts(kind, m[0])]
+    if kind not in STEPS:
+        return [m.span() for m in PATTERNS[kind].finditer(text) if accepts(kind, m[0])]
+    (run, rest), found, at = STEPS[kind], [], 0
+    while first := run.search(text, at):
+        last = rest.match(text, first.end())
+        at = (last or first).end()
+        if last and accepts(kind, text[first.start() : at]):
+            found.append((first.start(), at))
+    return found
 
 
 def runs(data: np.ndarray, bounds: np.ndarray, allowed: np.ndarray, needed: str, digits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import exchange
-from tidepool.llm.arrays import Spans, Words, covered, text_bytes, window_starts
+from tidepool.llm.arrays import Spans, Words, covered, text_bytes, window_starts, word_hashes
 
 WINDOW = 20
 PERIOD = 13
@@ -33,7 +33,7 @@ class Block:
         self.docs, self.ids = exchange.in_id_order(docs)
         self.data, self.bounds = text_bytes(self.docs["text"])
         self.words = Words(self.data, self.bounds)
-        self.spans = Spans(Spans(self.data)(self.words.start, self.words.end))
+        self.spans = Spans(word_hashes(self.data, self.words))
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of the anchors at cover positions, counted within each document."""
