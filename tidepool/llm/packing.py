@@ -81,6 +81,8 @@ def cut_and_pack(path: str, end_id: int, room: int):
                 crc = [zlib.crc32(data[a:b]) for a, b in zip(at.tolist(), (at + 4 * length).tolist())]
                 found.append(pa.table({"doc_id": doc_ids.slice(first, end - first).take(pa.array(doc)), "piece": pa.array(piece, pa.int32()),
                                        "start": start, "length": length, "ids_crc32": pa.array(crc, pa.int64())}))
+        # The worker lives on after this task; others need the memory then.
+        pa.default_memory_pool().release_unused()
         if found:
             table = pa.concat_tables(found)
             bins, offsets, fills = best_fit(table["length"].to_numpy(), room)
@@ -117,9 +119,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         placed = saved(placed)
         if partitions <= 1:
             return reduce(DataFrame.unionAll, [*done, placed]).drop("fill")
-        done.append(placed.where(F.col("fill") >= room * (1 - SPARE)))
+        # A bin is done if it is nearly full, or has less room than the emptiest bin would take.
+        least = placed.agg(F.min("fill")).first()[0] or 0
+        most = min(room * (1 - SPARE), room - least + 1)
+        done.append(placed.where(F.col("fill") >= most))
         partitions, level = -(-partitions // MERGED), level + 1
-        placed = placed.where(F.col("fill") < room * (1 - SPARE)).repartition(partitions, "sequence_id").mapInArrow(pack_again(level, room), PLACED)
+        placed = placed.where(F.col("fill") < most).repartition(partitions, "sequence_id").mapInArrow(pack_again(level, room), PLACED)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

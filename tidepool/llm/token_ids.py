@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import sys
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,7 +12,8 @@ import pyarrow as pa
 
 from tidepool.llm.arrays import SPACE, Spans, text_bytes
 
-MOST_WORDS = 400_000
+#: So many words stay known in a worker, at about 50 bytes each.
+MOST_WORDS = 1_200_000
 GAP = SPACE.copy()
 GAP[0x1C:0x20] = True
 
@@ -33,13 +36,17 @@ class TokenIds:
     """Ids of whole texts by a byte-level tokenizer file, each text followed by an end id."""
 
     def __init__(self, path: str, end_id: int):
+        # A task has one core; threads of its own would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
         self.forget()
 
     def forget(self) -> None:
-        self.slot: dict[int, int] = {}
+        #: Hashes of known words, ascending, and the slot of each.
+        self.known, self.slot = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        #: Ids of all slots in a row, and where each begins. The end id stands in slot 0.
         self.ids, self.start, self.size = np.array([self.end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
     @classmethod
@@ -56,24 +63,28 @@ class TokenIds:
         start = word_starts(data, bounds)
         end = np.append(start[1:], len(data))
         hashes, first, which = np.unique(Spans(data)(start, end), return_index=True, return_inverse=True)
-        slots = self.slots(hashes.tolist(), data, start[first], end[first])[which]
-        # The end id stands in slot 0.
+        slots = self.slots(hashes, data, start[first], end[first])[which]
         slots = np.insert(slots, np.searchsorted(start, bounds[1:]), 0)
         size = self.size[slots]
         place = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.start[slots] - place[:-1], size) + np.arange(place[-1])]
         return ids, np.concatenate([[0], place[1:][slots == 0]])
 
-    def slots(self, hashes: list[int], data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        if len(self.slot) > MOST_WORDS:
+    def slots(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The slot of each word; its hashes ascend. Words seen for the first time are encoded."""
+        if len(self.known) > MOST_WORDS:
             self.forget()
-        new = [i for i, h in enumerate(hashes) if h not in self.slot]
-        if new:
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(at == len(self.known)) if not len(self.known) else np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] != hashes)
+        if len(new):
             text = data.tobytes()
             words = [text[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
-            found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            size = np.array([len(x) for x in found])
-            self.slot.update(zip([hashes[i] for i in new], range(len(self.size), len(self.size) + len(new))))
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))
+            self.known = np.insert(self.known, at[new], hashes[new])
+            self.slot = np.insert(self.slot, at[new], len(self.size) + np.arange(len(new)))
             self.start = np.append(self.start, len(self.ids) + np.cumsum(size) - size)
-            self.size, self.ids = np.append(self.size, size), np.concatenate([self.ids, *found])
-        return np.array([self.slot[h] for h in hashes], np.int64)
+            self.size, self.ids = np.append(self.size, size), np.append(self.ids, ids)
+            at = np.searchsorted(self.known, hashes)
+        return self.slot[at]
