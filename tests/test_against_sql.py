@@ -71,6 +71,7 @@ CASES = [
     (landing.publish_landed_lines, landing.MESSAGES_OF_LINES_SQL),
     (landing.numbers_file_top5, landing.TOP5_NUMBERS_SQL),
     (landing.batch_file_word_counts, landing.COMMA_WORD_COUNTS_PER_FILE_SQL),
+    (acks.delivery_audit, acks.SENDS_CHECKED_AGAINST_LOG_SQL),
     (acks.delivery_stats, acks.DELIVERY_STATS_SQL),
     (acks.sequence_prefix_values, acks.PREFIXED_PAYLOADS_SQL),
     (changes.put_documents, changes.PUT_RESULT_SQL),

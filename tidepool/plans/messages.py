@@ -15,7 +15,7 @@ from tidepool.plans.common import JSON_TOPIC, topic_records
 from tidepool.session import fresh_folder, job_folder
 from tidepool.sources.tables import table_path
 from tidepool.streaming import jobs
-from tidepool.streaming.sinks import routed_job
+from tidepool.streaming.sinks import latest_publication, publish_snapshot, routed_job
 
 CLEAN_TOPIC = "messages-clean"
 DECLARED_MEMBERS = [("title", T.StringType()), ("body", T.StringType()), ("prio", T.LongType())]
@@ -72,20 +72,59 @@ def infer_members(objects: DataFrame, column: str = "_v") -> list[tuple[str, T.D
 
 
 def member_column(v, name: str, data_type: T.DataType):
-    """One top-level member of a VARIANT object as a typed column; strings only from JSON strings."""
+    """One top-level member of a VARIANT object as a typed column; strings only from JSON strings, whole numbers only
+    from JSON's whole numbers."""
     path = "$[" + json.dumps(name) + "]"
     if isinstance(data_type, T.StringType):
-        return string_member(F.variant_get(v, path, "variant")).alias(name)
-    return F.try_variant_get(v, path, data_type.simpleString()).alias(name)
+        return string_member(F.variant_get(v, path, "variant"))
+    if isinstance(data_type, T.LongType):
+        member = F.variant_get(v, path, "variant")
+        return F.when(F.schema_of_variant(member) == "BIGINT", member.cast("long"))
+    return F.try_variant_get(v, path, data_type.simpleString())
+
+
+def named_apart(members: list[str], taken: list[str]) -> dict[str, str]:
+    """A column name for each member. Names differ in more than case, as Parquet tables need: where a name is taken,
+    a number follows it."""
+    used, names = {t.lower() for t in taken}, {}
+    for member in members:
+        name, n = member, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{member}_{n}"
+        used.add(name.lower())
+        names[member] = name
+    return names
+
+
+def registered_members(spark: SparkSession, root: str, found: list[tuple[str, T.DataType]], taken: list[str]) -> list[tuple[str, str, T.DataType]]:
+    """(member, column, type) of all members that this or an earlier run with the same ``root`` found.
+
+    A member keeps the column name and type that it got first, so tables of several runs fit together.
+    """
+    latest = latest_publication(spark, root)
+    known = [(r.member, r.column, T.DataType.fromDDL(r.type)) for r in spark.read.parquet(latest.path).orderBy("place").collect()] if latest else []
+    new = [m for m in found if m[0] not in {k[0] for k in known}]
+    names = named_apart([name for name, _ in new], taken + [column for _, column, _ in known])
+    known += [(name, names[name], kind) for name, kind in new]
+    if new:
+        rows = [(i, member, column, kind.simpleString()) for i, (member, column, kind) in enumerate(known)]
+        publish_snapshot(spark.createDataFrame(rows, "place int, member string, column string, type string"), root)
+    return known
 
 
 def append_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Good JSON payloads as documents with an inferred schema (union of top-level members)."""
-    rows = message_rows(spark, folder, ()).filter("ok").select(
-        "partition", "offset", F.try_parse_json(F.col("raw")).alias("_v"))
+    return json_documents(message_rows(spark, folder, ()), job_folder(spark, "json-members"))
+
+
+def json_documents(decoded: DataFrame, root: str) -> DataFrame:
+    """Documents of decoded messages (``partition, offset, raw, ok``); ``root`` keeps the register of their columns."""
+    rows = decoded.filter("ok").select("partition", "offset", F.try_parse_json(F.col("raw")).alias("_v"))
     # Known members have their declared types whatever the messages hold; others follow by name.
-    members = DECLARED_MEMBERS + [m for m in infer_members(rows) if m[0] not in dict(DECLARED_MEMBERS)]
-    return rows.select("partition", "offset", *[member_column(F.col("_v"), n, t) for n, t in members])
+    found = DECLARED_MEMBERS + [m for m in infer_members(rows) if m[0] not in dict(DECLARED_MEMBERS)]
+    members = registered_members(rows.sparkSession, root, found, ["partition", "offset"])
+    return rows.select("partition", "offset", *[member_column(F.col("_v"), name, kind).alias(column) for name, column, kind in members])
 
 
 def log_messages_upsert_to_collection(spark: SparkSession, folder: str) -> DataFrame:

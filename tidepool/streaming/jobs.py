@@ -29,7 +29,7 @@ from tidepool.streaming.ledger import BatchLedger
 from tidepool.streaming.offset_ranges import OnceLedger
 from tidepool.streaming.seen_events import EventLedger
 from tidepool.streaming.outside import OutsideTable, append_once
-from tidepool.streaming.sinks import current_snapshot, publish_snapshot
+from tidepool.streaming.sinks import current_snapshot, latest_publication, publish_snapshot
 
 TICK_SCHEMA = "event_id BIGINT, key STRING, n BIGINT, event_time TIMESTAMP, arrival_time TIMESTAMP"
 
@@ -198,6 +198,8 @@ def landed_word_counts(spark: SparkSession, text_folder: str, root: str) -> Data
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     run_available(counts.writeStream.outputMode("complete").foreachBatch(snapshot_publisher(f"{root}/out")),
                   f"{root}/checkpoint")
+    if latest_publication(spark, f"{root}/out") is None:  # no file has landed yet
+        return spark.createDataFrame([], counts.schema)
     return read_published(spark, f"{root}/out")
 
 

@@ -13,7 +13,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import fresh_folder
@@ -53,10 +53,20 @@ def publish_path(spark: SparkSession, root: str, path: str, batch_id: int = 0) -
         .coalesce(1).write.mode("append").parquet(f"{root}/_published")
 
 
+def latest_publication(spark: SparkSession, root: str) -> Row | None:
+    """``batch_id`` and ``path`` of the snapshot most recently published under ``root``, if there is one."""
+    try:
+        log = spark.read.schema("batch_id long, written_ns long, path string").parquet(f"{root}/_published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return log.orderBy(F.desc("batch_id"), F.desc("written_ns")).first()
+
+
 def current_path(spark: SparkSession, root: str) -> str:
     """The snapshot path most recently published under ``root``."""
-    log = spark.read.parquet(f"{root}/_published")
-    return log.orderBy(F.desc("batch_id"), F.desc("written_ns")).first().path
+    return latest_publication(spark, root).path
 
 
 def publish_snapshot(df: DataFrame, collection_root: str, batch_id: int = 0) -> str:
