@@ -116,6 +116,32 @@ def test_late_records_and_restarts_correct_window_rankings(spark):
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected))
 
 
+def test_windows_are_ranked_once_they_have_ended(spark):
+    root = tempfile.mkdtemp(prefix="stream-ended-")
+    start = int(T0.timestamp()) * 1_000_000
+    text = lambda offset, seconds, word: ("text-lines", 0, offset, T0 + dt.timedelta(seconds=seconds), None, word)
+    seen = []
+    # Made-up records; the clock is given in seconds after the first one. The last run has no new records.
+    for clock, rows in ((25, [text(0, 0, b"ant"), text(1, 21, b"bee")]), (45, [text(2, 30, b"bee cat")]), (70, None)):
+        if rows:
+            spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/log/f{clock}")
+        found = window_rankings.ranked_word_windows(spark, f"{root}/log/*", f"{root}/job", size="40 seconds", slide="20 seconds", n=1,
+                                                    now_us=lambda: start + clock * 1_000_000)
+        after = (F.unix_micros("window_start") - start) / 1_000_000
+        seen.append(sorted(tuple(r) for r in found.select(after.cast("int"), "word", "count").collect()))
+    assert seen == [[(-20, "ant", 1)], [(-20, "ant", 1), (0, "bee", 2)], [(-20, "ant", 1), (0, "bee", 2), (20, "bee", 2)]]
+
+
+def test_a_batch_reads_the_days_of_its_windows(spark):
+    root, day = tempfile.mkdtemp(prefix="panes-"), window_rankings.DAY
+    spark.createDataFrame([(d * day + 5, "w", 1, d) for d in range(9)], "pane long, word string, n long, day long").write.partitionBy("day").parquet(f"{root}/panes")
+    windows = spark.createDataFrame([(2 * day,), (4 * day - 3,)], "ws long")
+    panes = window_rankings.panes_around(spark.read.parquet(f"{root}/panes"), windows, 10)
+    assert sorted(r.day for r in panes.collect()) == [2, 3, 4]
+    plan = panes._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_a_stop_while_the_commit_is_written_does_not_block_restarts(spark):
     root = tempfile.mkdtemp(prefix="stream-torn-")
     # What a stopped writer leaves behind, made up here: a marker folder without rows.

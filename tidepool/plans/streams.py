@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.plans.common import log_path, topic_records
+from tidepool.plans.common import log, log_path
 from tidepool.session import job_folder
 from tidepool.sources.tables import table_path
 from tidepool.streaming import jobs, window_rankings
@@ -57,7 +57,7 @@ def word_leaderboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     those seldom change any more. A late record still corrects them in the next run."""
     ranked = window_rankings.ranked_word_windows(spark, log_path(folder), job_folder(spark, "stream-top"),
                                                  size="600 seconds", slide="20 seconds", n=5)
-    newest = topic_records(spark, folder, "text-lines").agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    newest = log(spark, folder, ["text-lines"]).where("value is not null").agg(F.unix_micros(F.max("timestamp"))).first()[0]
     return ranked.filter(F.unix_micros("window_end") <= F.lit((newest or 0) - 3600 * 1_000_000))
 
 

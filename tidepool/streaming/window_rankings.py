@@ -1,13 +1,17 @@
 """Sliding-window rankings over a log stream that late records correct.
 
 Each micro-batch (records not seen before, see ``OnceLedger``) is tokenized and counted per slide-long
-pane, and its pane counts are appended to a table. Every window that the batch touches is then ranked
-again from all its panes. Readers take the newest ranking of each window, so results don't depend on how
-records were cut into batches, on their order or on restarts, and no record comes too late.
+pane, and its pane counts are appended to a table with a folder for each day. A window is ranked once it has
+ended by the clock, and again when later records fall into it; a batch reads only the panes around its own windows.
+Readers take the newest ranking of each window, so results don't depend on how records were cut into
+batches, on their order or on restarts, and no record comes too late.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +22,27 @@ from tidepool.streaming.jobs import run_available, text_topic_stream
 from tidepool.streaming.offset_ranges import OnceLedger
 
 
+DAY = 86_400_000_000
+
+
+def panes_around(panes: DataFrame, windows: DataFrame, size_us: int) -> DataFrame:
+    """The panes that may lie in these windows (`ws`): whole days are left out, and most of the others' files."""
+    day = lambda us: F.floor(us / DAY)
+    held = windows.agg(F.min("ws").alias("first"), F.max("ws").alias("last"), F.collect_set(day(F.col("ws"))).alias("starts"),
+                       F.collect_set(day(F.col("ws") + F.lit(size_us - 1))).alias("ends")).first()
+    if held.first is None:
+        return panes.limit(0)
+    return panes.where(F.col("day").isin(sorted({*held.starts, *held.ends})) & F.col("pane").between(held.first, held.last + size_us - 1))
+
+
 def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str = "600 seconds",
                         slide: str = "20 seconds", n: int = 5, by_letter: bool = False,
-                        topic: str = "text-lines", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Top-n words per sliding window (optionally per first letter), from the log read as a stream."""
+                        topic: str = "text-lines", max_files_per_trigger: int | None = None,
+                        now_us: Callable[[], int] = lambda: time.time_ns() // 1000) -> DataFrame:
+    """Top-n words per sliding window (optionally per first letter), from the log read as a stream.
+
+    Windows that haven't ended at ``now_us()`` have no rows yet.
+    """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("the window size must be a multiple of the slide")
@@ -29,36 +50,47 @@ def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str
     keys = [*letter, "word"]
     text_keys = "".join(f"{k} string, " for k in keys)
     columns = ["window_start", "window_end", *letter, "rank", "word", "count"]
-    schema = f"ws long, {text_keys}count long, rank int, ranked_in long"
+    panes_schema, ranked_schema = f"pane long, {text_keys}n long, day long", f"ws long, {text_keys}count long, rank int, ranked_in long"
     ledger = OnceLedger(f"{root}/state")
 
     def windows_of(pane: Column) -> Column:
         return F.sequence(pane - F.lit(size_us - slide_us), pane, F.lit(slide_us))
 
-    def rank_touched(fresh: DataFrame, batch_id: int) -> None:
-        batch_spark = fresh.sparkSession
+    def ranked(panes: DataFrame, windows: DataFrame, ranked_in: int) -> DataFrame:
+        counted = panes.withColumn("ws", F.explode(windows_of(F.col("pane")))).join(windows, "ws", "left_semi")
+        counts = counted.groupBy("ws", *keys).agg(F.sum("n").alias("count"))
+        top = top_n(counts, ["ws", *letter], [F.col("count").desc(), F.col("word")], n)
+        return top.select("ws", *keys, "count", F.col("rank").cast("int"), F.lit(ranked_in).cast("long").alias("ranked_in"))
+
+    def rank_ended(fresh: DataFrame, batch_id: int) -> None:
+        batch_spark, ended = fresh.sparkSession, F.col("ws") <= now_us() - size_us
         words = fresh.select(micros("timestamp").alias("_t"), F.explode(word_tokens(utf8("value"))).alias("word"))
         if by_letter:
             words = words.withColumn("letter", first_letter("word"))
         panes_path = ledger.output_path("panes", batch_id)
-        words.groupBy(floor_to(F.col("_t"), slide_us).alias("pane"), *keys).agg(F.count(F.lit(1)).alias("n")) \
-            .write.mode("errorifexists").parquet(panes_path)
-        new = batch_spark.read.schema(f"pane long, {text_keys}n long").parquet(panes_path)
-        if ledger.commits(batch_spark) is None:
-            counted = new.withColumn("ws", F.explode(windows_of(F.col("pane"))))
-        else:
-            earlier = ledger.read_output(batch_spark, "panes", schema=f"pane long, {text_keys}n long")
-            touched = new.select(F.explode(windows_of(F.col("pane"))).alias("ws")).distinct()
-            counted = earlier.unionByName(new).withColumn("ws", F.explode(windows_of(F.col("pane")))) \
-                .join(touched, "ws", "left_semi")
-        counts = counted.groupBy("ws", *keys).agg(F.sum("n").alias("count"))
-        ranked = top_n(counts, ["ws", *letter], [F.col("count").desc(), F.col("word")], n)
-        ranked.select("ws", *keys, "count", F.col("rank").cast("int"), F.lit(batch_id).cast("long").alias("ranked_in")) \
-            .write.mode("errorifexists").parquet(ledger.output_path("ranked", batch_id))
+        counts = words.groupBy(floor_to(F.col("_t"), slide_us).alias("pane"), *keys).agg(F.count(F.lit(1)).alias("n"))
+        counts.withColumn("day", F.floor(F.col("pane") / DAY)).sortWithinPartitions("day", "pane") \
+            .write.mode("errorifexists").partitionBy("day").parquet(panes_path)
+        new = batch_spark.read.schema(panes_schema).parquet(panes_path)
+        # Windows that the batch touches, and those that hadn't ended before.
+        touched = new.select("pane").distinct().select(F.explode(windows_of(F.col("pane"))).alias("ws"))
+        waiting = ledger.read_output(batch_spark, "open", latest_only=True, schema="ws long, ended boolean").where("not ended").select("ws")
+        windows_path = ledger.output_path("open", batch_id)
+        touched.unionAll(waiting).distinct().withColumn("ended", ended).write.mode("errorifexists").parquet(windows_path)
+        due = batch_spark.read.schema("ws long, ended boolean").parquet(windows_path).where("ended").select("ws")
+        panes = new
+        if ledger.commits(batch_spark) is not None:
+            panes = new.unionByName(panes_around(ledger.read_output(batch_spark, "panes", schema=panes_schema), due, size_us))
+        ranked(panes, due, batch_id).write.mode("errorifexists").parquet(ledger.output_path("ranked", batch_id))
 
     records = text_topic_stream(spark, log_path, topic, max_files_per_trigger)
-    run_available(records.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, rank_touched)), f"{root}/checkpoint")
+    run_available(records.writeStream.foreachBatch(lambda b, i: ledger.process(b, i, rank_ended)), f"{root}/checkpoint")
+    rows = ledger.read_output(spark, "ranked", schema=ranked_schema)
+    # Windows that have ended since the last batch.
+    late = ledger.read_output(spark, "open", latest_only=True, schema="ws long, ended boolean").where(~F.col("ended") & (F.col("ws") <= now_us() - size_us)).select("ws")
+    if not late.isEmpty():
+        panes = panes_around(ledger.read_output(spark, "panes", schema=panes_schema), late, size_us)
+        rows = rows.unionByName(ranked(panes, late, 1 << 62))
     newest = F.max("ranked_in").over(Window.partitionBy("ws"))
-    ranked = ledger.read_output(spark, "ranked", schema=schema).withColumn("_newest", newest).filter("ranked_in = _newest")
-    return ranked.withColumn("window_start", instant(F.col("ws"))) \
+    return rows.withColumn("_newest", newest).filter("ranked_in = _newest").withColumn("window_start", instant(F.col("ws"))) \
         .withColumn("window_end", instant(F.col("ws") + F.lit(size_us))).select(*columns)
