@@ -47,7 +47,7 @@ def test_batches_without_findings_have_the_same_types(spark):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows(spark, name):
     docs = spark.createDataFrame(ODD, SCHEMA)
-    clashing = ["block", "bucket", "score", "kept", "size", "target", "rank", "role", "spans", "sequence_id", "class_id", "copies", "first", "document"]
+    clashing = ["block", "bucket", "SCORE", "Kept", "size", "target", "rank", "role", "spans", "sequence_id", "class_id", "copies", "first", "document"]
     more = docs.withColumns({c: F.lit("x") for c in clashing})
     assert OPERATORS[name](more).count() == len(ODD)
     assert OPERATORS[name](docs.unionAll(docs)).count() == 2 * len(ODD)

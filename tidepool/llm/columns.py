@@ -19,10 +19,10 @@ def add_text_columns(docs: DataFrame, text_col: str, compute: Callable[[pa.Array
                      keep: Sequence[str] | None = None) -> DataFrame:
     """Append columns that `compute` makes from an array of texts; it returns a value list for each name.
 
-    `keep` names the input columns to return, all by default. A new column replaces one with its name.
+    `keep` names the input columns to return, all by default. A new column replaces one with its name, in any case.
     """
     short_batches(docs.sparkSession)
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in types]
+    keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in types]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*(f"`{c}`" for c in keep)).schema),
                         *(f"`{name}` {kind}" for name, kind in types.items())])
 
