@@ -28,9 +28,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each class of near-duplicates, once. Without an id, all are kept."""
+    """Keep the document with the least id of each class of near-duplicates, once. Without an id, all are kept; different
+    texts with one id are kept too."""
     first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
