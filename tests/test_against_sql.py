@@ -82,6 +82,7 @@ CASES = [
     (streams.stateful_word_count, streams.COMMA_WORD_TOTALS_SQL),
     (streams.sql_word_count_per_batch, streams.COMMA_WORD_COUNTS_PER_5S_SQL),
     (streams.exactly_once_log_ingest, streams.DISTINCT_LOG_RECORDS_SQL),
+    (streams.hourly_reports_with_corrections, streams.HOURLY_REPORTS_SQL),
     (streams.stream_snapshot_totals, streams.TICK_TOTALS_SQL),
     (streams.keyed_count_windows_stream, ticks.COUNT_BLOCK_SUMS_SQL),
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidepool.plans import changes, messages, reports
 from tidepool.plans.common import table
 from tidepool.session import STATE_SETTING
-from tidepool.streaming import jobs
+from tidepool.streaming import hourly_reports, jobs
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -61,3 +61,43 @@ def test_hours_of_day_are_local(spark):
     late = dt.datetime(2026, 3, 2, 17, tzinfo=dt.timezone.utc)
     rows = spark.createDataFrame([("a", late, None, None)], "_id string, agent_start_time timestamp, application_name string, contrast_status int")
     assert tuple(reports.daily_status(reports.with_day(rows)).first()) == (dt.date(2026, 3, 3), None, 1, 0, None, None, None, 0)
+
+
+def apply_in_order(stored: dict, changes: list) -> dict:
+    """The feed's rules, one change after the other."""
+    fields = ["application_name", "name", "contrast_status", "content_body", "order_id", "remark"]
+    for c in sorted(changes, key=lambda c: c.seq):
+        if c.op == "index":
+            stored[c.doc_id] = {f: c[f] for f in fields}
+        elif c.op == "delete":
+            stored.pop(c.doc_id, None)
+        elif c.op == "upsert" or c.doc_id in stored:
+            stored.setdefault(c.doc_id, {}).update({f: c[f] for f in fields if c[f] is not None})
+    return stored
+
+
+def test_migration_applies_changes_of_both_names(spark, sf001):
+    stored = {r._id: r.asDict() for r in table(spark, sf001, "trace_docs").collect()}
+    feed = [r for r in table(spark, sf001, "doc_patches").distinct().collect() if r.target_index in ("trace_docs", "trace_docs_v2") and r.doc_id is not None and r.op]
+    want = apply_in_order(stored, feed)
+    times = {r.t: r.read for r in spark.createDataFrame([(t,) for t in {d.get("agent_start_time_zh") for d in want.values()} if t is not None], "t string")
+             .select("t", reports.parse_local_timestamp("t", reports.START_TIME_PATTERNS, reports.ZONE).alias("read")).collect()}
+    readable = {i: d for i, d in want.items() if d.get("agent_start_time_zh") is None or times[d["agent_start_time_zh"]]}
+    columns = ["demo_id", "content_body", "agent_start_time", "application_name", "name", "contrast_status", "order_id", "remark"]
+    rows = {r._id: r for r in reports.migrate_trace_collection(spark, sf001).collect()}
+    assert 0 < len(readable) < len(want) and rows.keys() == readable.keys()
+    for i, d in readable.items():
+        assert [rows[i][c] for c in columns] == [d.get(c) for c in columns]
+        assert rows[i].agent_start_time_zh == times.get(d.get("agent_start_time_zh"))
+
+
+def test_late_events_correct_an_hour(spark):
+    root = tempfile.mkdtemp(prefix="hourly-")
+    at = lambda minutes: dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+    # Made-up ticks: in time, hours late, repeated, ahead of its arrival, and without a quantity; the late one is read first.
+    files = [[(2, "k", 5, at(20), at(190))], [(1, "k", 3, at(10), at(11)), (3, "k", None, at(30), at(31))], [(2, "k", 5, at(20), at(190)), (4, "k", 7, at(70), at(59))]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, jobs.TICK_SCHEMA).coalesce(1).write.parquet(f"{root}/ticks/f{i}")
+        found = hourly_reports.corrected_hours(spark, f"{root}/ticks/*", f"{root}/job")
+    hours = [F.hour("hour_start"), F.hour("reported_at"), "events", "quantity", "change"]
+    assert sorted(tuple(r) for r in found.select(*hours).collect()) == [(0, 1, 2, 3, 3), (0, 4, 3, 8, 5), (1, 2, 1, 7, 7)]

@@ -22,10 +22,10 @@ TARGET = "trace_docs"
 ROUTABLE_SQL = "target_index IS NOT NULL AND target_index <> '' AND doc_id IS NOT NULL"
 
 
-def feed(spark: SparkSession, folder: str, op: str | None = None) -> DataFrame:
+def feed(spark: SparkSession, folder: str, op: str | None = None, targets: tuple[str, ...] = (TARGET,)) -> DataFrame:
     """Change rows for the trace collection (exact index name, id present), each seq once."""
     df = table(spark, folder, "doc_patches").filter(
-        (F.col("target_index") == TARGET) & F.col("doc_id").isNotNull() & F.col("op").isNotNull())
+        F.col("target_index").isin(*targets) & F.col("doc_id").isNotNull() & F.col("op").isNotNull())
     if op is not None:
         df = df.filter(F.col("op") == op)
     # Rows repeated with the same seq are identical copies: a hash distinct keeps one.

@@ -1,18 +1,19 @@
-"""Reports over the trace collection that follow its changes."""
+"""Reports over the trace collection that follow its changes, and its move to a successor."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import local_date
+from tidepool.functions.time import local_date, parse_local_timestamp
 from tidepool.operators import documents as docs
-from tidepool.plans.changes import FIELDS, PATCH_FIELDS, TARGET, feed
+from tidepool.plans.changes import FIELDS, PATCH_FIELDS, TARGET, feed, publish
 from tidepool.plans.common import table
+from tidepool.plans.traces import START_TIME_PATTERNS, ZONE
 from tidepool.session import fresh_folder, job_folder, shared_root
 from tidepool.streaming.sinks import latest_publication, publish_path
 
-ZONE = "+08:00"
+SUCCESSOR = "trace_docs_v2"
 GROUP = ["day", "application_name"]
 
 
@@ -72,3 +73,21 @@ def trace_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     report.write.mode("errorifexists").parquet(f"{path}/report")
     publish_path(spark, root, path, -1 if last is None else last)
     return spark.read.parquet(f"{path}/report")
+
+
+def migrate_trace_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The trace collection under its successor's mapping, where the start time written as text is an instant.
+
+    Changes addressed to either name apply together, in order. Documents whose text can't be read are rejected with it,
+    as are updates that found no document. The old collection stays as it is.
+    """
+    shared_root(spark)
+    changes = feed(spark, folder, targets=(TARGET, SUCCESSOR)).checkpoint()
+    stored = table(spark, folder, TARGET).select("_id", "demo_id", "agent_start_time", "agent_start_time_zh", *FIELDS)
+    rejects = docs.feed_rejects(stored, changes, "doc_id")
+    # Kept for two outputs: the readable documents and the others.
+    moved = docs.apply_feed(stored, changes, "doc_id", PATCH_FIELDS).withColumn("read", parse_local_timestamp("agent_start_time_zh", START_TIME_PATTERNS, ZONE)).checkpoint()
+    unread = F.col("agent_start_time_zh").isNotNull() & F.col("read").isNull()
+    out = moved.where(~unread).select("_id", "demo_id", "content_body", "agent_start_time", F.col("read").alias("agent_start_time_zh"),
+                                      "application_name", "name", "contrast_status", "order_id", "remark")
+    return publish(spark, out, "migrated-traces", {"unreadable": moved.where(unread).select("_id", "agent_start_time_zh"), "rejects": rejects})

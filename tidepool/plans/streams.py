@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.plans.common import log, log_path
 from tidepool.session import job_folder
 from tidepool.sources.tables import table_path
-from tidepool.streaming import jobs, window_rankings
+from tidepool.streaming import hourly_reports, jobs, window_rankings
 
 
 def stateful_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +46,11 @@ def watermarked_window_counts(spark: SparkSession, folder: str) -> DataFrame:
                                           job_folder(spark, "tick-windows"))
 
 
+def hourly_reports_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's quantity per hour, reported when the hour ends, with a new row whenever late events correct it."""
+    return hourly_reports.corrected_hours(spark, table_path(folder, "tick_events"), job_folder(spark, "hourly-reports"))
+
+
 def keyed_count_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-key count windows of 3 ticks, carried across batches and restarts."""
     out = jobs.stream_count_window_sums(spark, table_path(folder, "tick_events"), job_folder(spark, "tick-blocks"))
@@ -84,3 +89,11 @@ FROM log_records"""
 TICK_TOTALS_SQL = """
 WITH t AS (SELECT DISTINCT ON (event_id) * FROM tick_events)
 SELECT "key", count(*) AS events, coalesce(sum(n), 0)::BIGINT AS total FROM t GROUP BY "key\""""
+
+HOURLY_REPORTS_SQL = """
+WITH t AS (SELECT DISTINCT ON (event_id) "key", n, date_trunc('hour', event_time) AS hour_start,
+                  greatest(date_trunc('hour', event_time), date_trunc('hour', arrival_time)) + INTERVAL 1 HOUR AS reported_at
+           FROM tick_events WHERE event_time IS NOT NULL),
+added AS (SELECT "key", hour_start, reported_at, count(*) AS events, coalesce(sum(n), 0) AS change FROM t GROUP BY ALL)
+SELECT "key", hour_start, reported_at, (sum(events) OVER w)::BIGINT AS events, (sum(change) OVER w)::BIGINT AS quantity, change::BIGINT AS change
+FROM added WINDOW w AS (PARTITION BY "key", hour_start ORDER BY reported_at)"""
