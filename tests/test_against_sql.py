@@ -13,6 +13,7 @@ CASES = [
     (access.access_blocklist_filter, access.UNBLOCKED_ACCESS_LINES_SQL),
     (access.access_blocklist_flag, access.ACCESS_LINES_FLAGGED_SQL),
     (access.access_visits_catch_up, access.DAILY_VISITS_SINCE_COMMIT_SQL),
+    (access.user_activity_update, access.USERS_WITH_ACTIVITY_SQL),
     (access.daily_active_names, access.DAILY_DISTINCT_UNBLOCKED_NAMES_SQL),
     (text_topics.normalize_message_tokens, text_topics.NORMALIZED_TOKENS_SQL),
     (text_topics.network_word_count, text_topics.SPACE_WORD_COUNTS_SQL),

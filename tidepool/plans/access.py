@@ -115,6 +115,25 @@ def access_visits_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return sums
 
 
+def user_activity_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The user collection with each user's visits from the access log and traces from the trace collection.
+
+    Users are matched by exact name. The log is read as a stream: a later run on the same state folder adds only new
+    visits. The updated collection is published once it is written.
+    """
+    root = job_folder(spark, "user-activity")
+    from_start = spark.createDataFrame([], "topic string, partition int, next_offset long")
+    counted = FolderTable(f"{root}/visits", "day DATE, name STRING, visits BIGINT", ["day", "name"])
+    daily, _ = add_daily_visits(spark, log_path(folder), root, ACCESS_TOPIC, from_start, blocklist(spark, folder), counted)
+    visits = daily.groupBy("name").agg(F.sum("visits").alias("visits"), F.count("day").alias("active_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    traces = table(spark, folder, "trace_docs").groupBy("name").agg(F.count(F.lit(1)).alias("traces"), F.max("agent_start_time").alias("last_trace_at"))
+    none = F.lit(0).cast("long")
+    users = table(spark, folder, "user_docs").select("cid", "name").join(visits, "name", "left").join(traces, "name", "left").select(
+        "cid", "name", F.coalesce("visits", none).alias("visits"), F.coalesce("active_days", none).alias("active_days"), "first_day", "last_day",
+        F.coalesce("traces", none).alias("traces"), "last_trace_at")
+    return spark.read.parquet(publish_snapshot(users, f"{root}/users"))
+
+
 # DuckDB statements of the same results over tables registered under their own names.
 
 _ACCESS_NAMES = """
@@ -132,6 +151,16 @@ dated AS (SELECT name, CASE WHEN regexp_full_match(day_text, '[0-9]{8}') THEN tr
           WHERE "offset" >= coalesce(next_offset, 0) AND name IS NOT NULL AND name NOT IN (SELECT name FROM blocked))
 SELECT day, name, count(*) AS visits FROM dated WHERE day IS NOT NULL GROUP BY day, name"""
 
+USERS_WITH_ACTIVITY_SQL = _ACCESS_NAMES + """
+, dated AS (SELECT name, CASE WHEN regexp_full_match(day_text, '[0-9]{8}') THEN try_strptime(day_text, '%Y%m%d')::DATE END AS day
+            FROM named WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM blocked)),
+v AS (SELECT name, count(*) AS visits, count(DISTINCT day) AS active_days, min(day) AS first_day, max(day) AS last_day
+      FROM dated WHERE day IS NOT NULL GROUP BY name),
+t AS (SELECT name, count(*) AS traces, max(agent_start_time) AS last_trace_at FROM trace_docs GROUP BY name)
+SELECT cid, u.name, coalesce(visits, 0) AS visits, coalesce(active_days, 0) AS active_days, first_day, last_day,
+       coalesce(traces, 0) AS traces, last_trace_at
+FROM user_docs u LEFT JOIN v ON v.name = u.name LEFT JOIN t ON t.name = u.name"""
+
 UNBLOCKED_ACCESS_LINES_SQL = _ACCESS_NAMES + """
 SELECT "partition", "offset", line FROM named
 WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM blocked)"""
