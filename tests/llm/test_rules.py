@@ -197,6 +197,28 @@ def test_registers_agree_with_similarity():
     found = signatures(np.concatenate([one, two]), np.ones(1600, int), np.array([0, 800, 1600]))
     assert abs((found[0] == found[1]).mean() - 700 / 900) < 4 * (0.17 / REGISTERS) ** 0.5
 
+def test_sketches_keep_every_pair_that_is_alike(spark):
+    draw = random.Random(7)
+    original = [f"w{draw.randrange(10**6)}" for _ in range(150)]
+    texts = []
+    for i in range(60):
+        # Made up: edits in up to 20 places, some of which leave words out.
+        edited = list(original)
+        for j in draw.sample(range(150), i // 3):
+            edited[j] = draw.choice(["", f"x{draw.randrange(10**6)}"])
+        texts.append(" ".join(edited))
+    texts += ["", "one", "one two three four five six"]
+    shown = pa.Table.from_batches(near_duplicates.show([pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})]))
+    sets = [set(np.frombuffer(s, np.uint32).tolist()) for s in shown["shingles"].to_pylist()]
+    rows = spark.createDataFrame(shown.drop(["shingles"]))
+    others = rows.select(*[F.col(c).alias(f"other_{c}") for c in rows.columns])
+    passed = {(r.doc_id, r.other_doc_id) for r in rows.join(others, F.col("doc_id") < F.col("other_doc_id")).where(near_duplicates.may_be_alike()).collect()}
+    similarity = {(a, b): len(sets[a] & sets[b]) / max(1, len(sets[a] | sets[b])) for a in range(len(texts)) for b in range(a + 1, len(texts))}
+    alike = {pair for pair, s in similarity.items() if s >= 0.8}
+    assert alike and alike <= passed
+    assert not any(similarity[pair] < 0.6 for pair in passed)
+
+
 def test_edited_copies_are_in_the_class_of_their_original(spark):
     draw = random.Random(5)
     # Made up: copies are 0.86 like the original, which has a middle id, but only 0.75 like each other.

@@ -4,7 +4,8 @@ Texts are compared by their runs of five words. ProbMinHash signatures are cut i
 band may be alike, which their shingles then confirm (Jaccard similarity of 0.8 or more). Copies count once. In
 each band, all texts are compared with one of them, the center. While a band has texts of several classes, further
 centers are compared with the texts of other classes, more in each round, until one class is left or no pair. So
-copies that are alike to one original take about one comparison each; texts that are not quite alike take one a pair.
+copies that are alike to one original take about one comparison each. Other pairs are compared only if short sketches
+of their shingles leave it open whether they are alike, which rules out most texts that edits have moved apart.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.arrays import Spans, Words, slices, text_bytes, word_hashes
@@ -23,6 +24,8 @@ from tidepool.llm.saving import saved, short_batches, written
 LEAST_SIMILARITY = 0.8
 #: After its first center, a band has so many times more in each round.
 GROWTH = 8
+SKETCH_BITS = 512
+SHOWN = "doc_id long, shingles binary, size int, sketch array<long>"
 SIGNED = "doc_id long, copy_key binary, bands array<long>"
 
 
@@ -45,7 +48,7 @@ def sign(batches):
 
 
 def show(batches):
-    """The shingles of each text, as ascending numbers of 32 bits."""
+    """The shingles of each text, as ascending numbers of 32 bits, and a sketch: a bit is set if an odd number of them fall on it."""
     for batch in batches:
         for begin, end in slices(batch["text"]):
             data, bounds = text_bytes(batch["text"].slice(begin, end - begin))
@@ -53,8 +56,11 @@ def show(batches):
             hashes, _, edges = shingles(words, Spans(word_hashes(data, words)))
             # Hashes ascend within a text, and so do their upper halves.
             upper = (hashes >> np.uint64(32)).astype(np.uint32)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(begin, end - begin), pa.array([np.unique(upper[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())],
-                                             names=["doc_id", "shingles"])
+            held = [np.unique(upper[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+            odd = [np.packbits(np.bincount(h % SKETCH_BITS, minlength=SKETCH_BITS) % 2 == 1).view(np.int64) for h in held]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].slice(begin, end - begin), pa.array([h.tobytes() for h in held], pa.binary()),
+                 pa.array([len(h) for h in held], pa.int32()), pa.array(odd, pa.list_(pa.int64()))], names=["doc_id", "shingles", "size", "sketch"])
 
 
 def compare(batches):
@@ -68,10 +74,20 @@ def compare(batches):
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["other"], pa.array(found, pa.float64())], names=["doc_id", "other", "similarity"])
 
 
+def may_be_alike() -> Column:
+    """False only for pairs that cannot be alike, by their sizes and sketches.
+
+    A bit in which two sketches differ takes a shingle that one text has and the other lacks. Texts of a and b shingles
+    are alike if such shingles number (1 - s) / (1 + s) * (a + b) or less, s being the least similarity.
+    """
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return differing <= (F.col("size") + F.col("other_size")) * ((1 - LEAST_SIMILARITY) / (1 + LEAST_SIMILARITY)) + 1e-6
+
+
 def compared(pairs: DataFrame, shown: DataFrame) -> DataFrame:
     """(doc_id, other, similarity) of the distinct pairs, other being less."""
     pairs = pairs.select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct()
-    pairs = pairs.join(shown, "doc_id").join(shown.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
+    pairs = pairs.join(shown.select("doc_id", "shingles"), "doc_id").join(shown.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
     return saved(pairs.select("doc_id", "other", "shingles", "other_shingles").mapInArrow(compare, "doc_id long, other long, similarity double"))
 
 
@@ -85,7 +101,7 @@ def linked(signed: DataFrame, texts: DataFrame) -> DataFrame:
     met = saved(held.join(held.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
     # An original meets more texts than its edited copies do, so it becomes a center early and links them.
     weights = saved(met.groupBy("doc_id").agg(F.sum("n").alias("weight")))
-    shown = written(texts.join(weights, "doc_id", "left_semi").mapInArrow(show, "doc_id long, shingles binary"), "shingles")
+    shown = written(texts.join(weights, "doc_id", "left_semi").mapInArrow(show, SHOWN), "shingles")
     waiting = met.join(weights, "doc_id").select("band", "doc_id", "weight")
     first = waiting.groupBy("band").agg(F.max(F.struct("weight", "doc_id")).alias("center")).select("band", F.col("center.doc_id").alias("other"))
     met = saved(waiting.join(first, "band").where("doc_id != other"))
@@ -93,21 +109,32 @@ def linked(signed: DataFrame, texts: DataFrame) -> DataFrame:
     either = found.unionAll(found.select("other", "doc_id", "similarity"))
     waiting = saved(met.join(either, ["doc_id", "other"]).select("band", "doc_id", "weight", "similarity"))
     known, centers = classes(alike(found)), 1
+    sketches = shown.select("doc_id", "size", "sketch")
     while True:
         centers *= GROWTH
-        now = waiting.join(known, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        # Texts of a band's largest class needn't be centers: all others are, in time, and meet them.
-        largest = now.groupBy("band", "class_id").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "class_id")).alias("most"), F.count("*").alias("n")).where("n > 1")
-        now = saved(now.join(largest.select("band", F.col("most.class_id").alias("largest")), "band"))
+        now = saved(classed(waiting, known).join(sketches, "doc_id"))
         if now.isEmpty():
             return known
-        chosen = now.where("class_id != largest").groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(centers)).alias("part")).agg(F.max(F.struct("weight", "doc_id", "class_id", "similarity")).alias("center"))
-        chosen = saved(chosen.select("band", F.col("center.doc_id").alias("other"), F.col("center.class_id").alias("other_class"), F.col("center.similarity").alias("other_similarity")))
-        pairs = now.join(chosen, "band").where(F.col("class_id") != F.col("other_class")).where(F.abs(F.col("similarity") - F.col("other_similarity")) <= 1 - LEAST_SIMILARITY + 1e-9)
+        center = F.max(F.struct("weight", "doc_id", "class_id", "similarity", "size", "sketch")).alias("center")
+        chosen = now.where("class_id != largest").groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(centers)).alias("part")).agg(center)
+        chosen = saved(chosen.select("band", F.col("center.doc_id").alias("other"), *[F.col(f"center.{c}").alias(f"other_{c}") for c in ["class_id", "similarity", "size", "sketch"]]))
+        pairs = now.join(chosen, "band").where("class_id != other_class_id").where(may_be_alike())
+        pairs = pairs.where(F.abs(F.col("similarity") - F.col("other_similarity")) <= 1 - LEAST_SIMILARITY + 1e-9)
         found = alike(compared(pairs, shown))
         if not found.isEmpty():
             known = classes(known.withColumnRenamed("class_id", "other").unionAll(found))
-        waiting = saved(now.join(chosen.select("band", F.col("other").alias("doc_id")), ["band", "doc_id"], "left_anti").select("band", "doc_id", "weight", "similarity"))
+        left = now.join(chosen.select("band", F.col("other").alias("doc_id")), ["band", "doc_id"], "left_anti")
+        waiting = saved(left.select(*waiting.columns).distinct())
+
+
+def classed(waiting: DataFrame, known: DataFrame) -> DataFrame:
+    """The texts of bands that have more than one class, with their own class and the largest of their band.
+
+    Texts of the largest class needn't be centers: all others are, in time, and meet them.
+    """
+    now = waiting.join(known, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    largest = now.groupBy("band", "class_id").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "class_id")).alias("most"), F.count("*").alias("n")).where("n > 1")
+    return now.join(largest.select("band", F.col("most.class_id").alias("largest")), "band")
 
 
 def alike(found: DataFrame) -> DataFrame:
