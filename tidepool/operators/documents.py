@@ -202,6 +202,62 @@ def apply_feed(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str
     return base.filter(exists).select(*cols)
 
 
+def feed_events(target: DataFrame, feed: DataFrame, id_col: str, fields: list[str], time: str, op: str = "op",
+                order: str = "seq", target_id: str = "_id", chunk_size: int = 1 << 20) -> DataFrame:
+    """Every change in order with ``_exists``, whether its document existed before it, and the stored documents that
+    the feed changes as the first event of their id (``op`` and ``order`` null).
+
+    Rows are ordered by ``_order`` within an id and ``_chunk``, so an id with very many changes spreads over tasks.
+    """
+    kept = [c for c in target.columns if c != target_id]
+    changes = feed.select(F.col(id_col).alias(target_id), op, order, time, *fields,
+                          *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in kept if c not in fields])
+    stored = target.join(feed.select(F.col(id_col).alias(target_id)), target_id, "left_semi")
+    events = changes.unionByName(stored, allowMissingColumns=True)
+    # Before all changes, whose numbers are far from this one.
+    events = events.withColumn("_order", F.coalesce(F.col(order).cast("long"), F.lit(-(1 << 62))))
+    events = events.withColumn("_chunk", bucket_number(F.col("_order"), chunk_size))
+    leaves = F.when(F.col(op).isNull() | F.col(op).isin("index", "upsert"), True).when(F.col(op) == "delete", False)
+    before = Window.partitionBy(target_id, "_chunk").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(target_id).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (events.select(target_id, "_chunk", "_order", leaves.alias("_leaves")).groupBy(target_id, "_chunk")
+              .agg(latest_non_null("_leaves", "_order"))
+              .select(target_id, "_chunk", F.last("_leaves", ignorenulls=True).over(earlier).alias("_earlier")))
+    exists = F.coalesce(F.last(leaves, ignorenulls=True).over(before), F.col("_earlier"), F.lit(False))
+    return events.join(chunks, [target_id, "_chunk"]).withColumn("_exists", exists).drop("_earlier")
+
+
+def states(events: DataFrame, time: str, op: str = "op", order: str = "seq",
+           target_id: str = "_id") -> DataFrame:
+    """The states of each document that ``feed_events`` tells of: ``version`` from 1, ``from_seq``, ``valid_from``,
+    ``valid_to`` and all fields as they were.
+
+    A stored document, an index or upsert, and an update of an existing document start a state; a delete only ends
+    one. An index sets all fields, also to null, and so does a delete; updates and upserts set those they carry.
+    """
+    helpers = {target_id, op, order, time, "_order", "_chunk", "_exists"}
+    values = [c for c in events.columns if c not in helpers]
+    events = events.where(F.col(op).isNull() | F.col(op).isin("index", "upsert") | F.col("_exists"))
+    sets_all = F.col(op).isNull() | F.col(op).isin("index", "delete")
+    deleted = F.coalesce(F.col(op) == "delete", F.lit(False))  # whatever fields the change carries
+    # A struct tells a field set to null from one left alone.
+    events = events.select(target_id, "_chunk", "_order", order, time, (~deleted).cast("long").alias("_starts"),
+                           *[F.when(sets_all | F.col(c).isNotNull(), F.struct(F.when(~deleted, F.col(c)).alias("value"))).alias(c) for c in values])
+    by_chunk = Window.partitionBy(target_id).orderBy("_chunk")
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (events.groupBy(target_id, "_chunk")
+              .agg(F.sum("_starts").alias("_n"), F.min_by(time, "_order").alias("_first"), *[latest_non_null(c, "_order") for c in values])
+              .select(target_id, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n"), F.lead("_first").over(by_chunk).alias("_next"),
+                      *[F.last(c, ignorenulls=True).over(earlier).alias(f"_e_{c}") for c in values]))
+    within = Window.partitionBy(target_id, "_chunk").orderBy("_order")
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    told = events.join(chunks, [target_id, "_chunk"]).select(
+        target_id, (F.col("_n") + F.sum("_starts").over(so_far)).alias("version"), F.col(order).alias("from_seq"),
+        F.col(time).alias("valid_from"), F.coalesce(F.lead(time).over(within), F.col("_next")).alias("valid_to"), "_starts",
+        *[F.coalesce(F.last(c, ignorenulls=True).over(so_far), F.col(f"_e_{c}"))["value"].alias(c) for c in values])
+    return told.where("_starts = 1").drop("_starts")
+
+
 def version_decisions(target: DataFrame, writes: DataFrame, id_col: str, version: str = "version",
                       order: str = "seq", target_id: str = "_id", target_version: str = "_version",
                       chunk_size: int = 1 << 20) -> DataFrame:

@@ -91,6 +91,21 @@ def apply_change_feed(spark: SparkSession, folder: str) -> DataFrame:
                    {"rejects": rejects})
 
 
+def trace_document_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that a trace document has had, with the time it was valid, so that the collection can be read as it
+    was at any time: the rows with `valid_from` null or at most that time, and `valid_to` null or later."""
+    target = table(spark, folder, TARGET).select("_id", "demo_id", *FIELDS)
+    changes = feed(spark, folder)
+    # Read by the history, twice, and by the rejects: computed once, in the shared folder.
+    shared_root(spark)
+    events = docs.feed_events(target, changes, "doc_id", PATCH_FIELDS, "patched_at").checkpoint()
+    unchanged = target.join(changes.select(F.col("doc_id").alias("_id")), "_id", "left_anti").withColumn("version", F.lit(1).cast("long"))
+    out = docs.states(events, "patched_at").unionByName(unchanged, allowMissingColumns=True)
+    rejects = events.where("op = 'update' and not _exists").select("_id", "seq", "patched_at", *PATCH_FIELDS)
+    return publish(spark, out.select("_id", "version", "from_seq", "valid_from", "valid_to", "demo_id", *PATCH_FIELDS),
+                   "trace-document-history", {"rejects": rejects})
+
+
 def bulk_skipped_rows(spark: SparkSession, folder: str) -> DataFrame:
     """How many changes the routed bulk upsert skips: those without a target collection or an id."""
     rows = table(spark, folder, "doc_patches").select("seq", "target_index", "doc_id").distinct()
