@@ -95,6 +95,17 @@ def test_watermark_drops_events_of_closed_windows(spark):
     assert got == [(0, 2), (20, 3)]
 
 
+def test_many_small_files_make_few_watermarked_batches(spark):
+    root = tempfile.mkdtemp(prefix="stream-small-files-")
+    t0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    # Made-up ticks, one a minute, in a file each.
+    rows = [(i, "k", 1, t0 + dt.timedelta(minutes=i), t0 + dt.timedelta(minutes=i)) for i in range(12)]
+    spark.createDataFrame(rows, jobs.TICK_SCHEMA).repartitionByRange(12, "event_id").write.parquet(f"{root}/ticks")
+    out = jobs.watermarked_window_counts(spark, f"{root}/ticks", f"{root}/job")
+    assert out.count() == 11  # the last window is still open
+    assert len([f for f in os.listdir(f"{root}/job/checkpoint/commits") if f.isdigit()]) <= 2
+
+
 def test_sql_counts_per_batch_view(spark):
     root = tempfile.mkdtemp(prefix="stream-sql-")
     landing = os.path.join(root, "log")

@@ -31,6 +31,8 @@ from tidepool.streaming.seen_events import EventLedger
 from tidepool.streaming.outside import OutsideTable, append_once
 from tidepool.streaming.sinks import current_snapshot, latest_publication, publish_snapshot
 
+#: Size of the files that the watermark waits for: after so much input it advances and closes windows.
+WATERMARK_BYTES = 64 << 20
 TICK_SCHEMA = "event_id BIGINT, key STRING, n BIGINT, event_time TIMESTAMP, arrival_time TIMESTAMP"
 
 
@@ -171,14 +173,16 @@ def snapshot_totals(spark: SparkSession, tick_path: str, root: str,
 
 
 def watermarked_window_counts(spark: SparkSession, tick_path: str, root: str, size: str = "10 seconds",
-                              delay: str = "30 seconds", max_files_per_trigger: int | None = 1
+                              delay: str = "30 seconds", max_files_per_trigger: int | None = None
                               ) -> DataFrame:
     """Event-time window counts per key, emitted once the watermark closes a window.
 
     Events for windows the watermark has already closed are dropped, as on a live stream. Windows
     still open when the input ends are not emitted. Returns the emitted windows.
+
+    Each batch visits all of the state, so batches are bounded by size: many small files make few of them.
     """
-    ticks = tick_stream(spark, tick_path, max_files_per_trigger).filter(F.col("event_time").isNotNull())
+    ticks = stream_table(spark, tick_path, TICK_SCHEMA, max_files_per_trigger, WATERMARK_BYTES).filter(F.col("event_time").isNotNull())
     counts = (ticks.withWatermark("event_time", delay)
               .groupBy(F.window("event_time", size).alias("w"), "key")
               .agg(F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
