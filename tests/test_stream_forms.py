@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_spark
@@ -132,6 +134,33 @@ def test_windows_are_ranked_once_they_have_ended(spark):
     assert seen == [[(-20, "ant", 1)], [(-20, "ant", 1), (0, "bee", 2)], [(-20, "ant", 1), (0, "bee", 2), (20, "bee", 2)]]
 
 
+def ranked_by_rule(panes, windows, size, n, letter):
+    found = []
+    for ws in windows:
+        totals = {}
+        for pane, word, count in panes:
+            if ws <= pane < ws + size:
+                totals[word] = totals.get(word, 0) + count
+        for first in sorted({w[0] for w in totals}) if letter else [""]:
+            best = sorted((-c, w) for w, c in totals.items() if w.startswith(first))[:n]
+            found += [(ws, w, -c, i) for i, (c, w) in enumerate(best, 1)]
+    return sorted(found)
+
+
+@pytest.mark.parametrize("letter", [["letter"], []])
+@pytest.mark.parametrize("most", [10, 2_000_000])
+def test_windows_of_a_span_are_ranked_together(spark, monkeypatch, letter, most):
+    """Each pane count goes to one or two spans, not to each of its 30 windows; large spans are split by word."""
+    monkeypatch.setattr(window_rankings, "MOST_COUNTS", most)
+    draw = random.Random(4)
+    # Made-up counts with ties and gaps, before and after 1970.
+    panes = [(20 * draw.randint(-90, 200), draw.choice("ab") + draw.choice("xyz_0"), draw.randint(1, 3)) for _ in range(300)]
+    windows = sorted({p - 20 * draw.randint(0, 29) for p, _, _ in panes})
+    ranked = window_rankings.rank_windows(spark.createDataFrame(panes, "pane long, word string, n long"),
+                                          spark.createDataFrame([(w,) for w in windows], "ws long"), 600, 2, letter)
+    assert sorted((r.ws, r.word, r["count"], r["rank"]) for r in ranked.collect()) == ranked_by_rule(panes, windows, 600, 2, letter)
+
+
 def test_a_batch_reads_the_days_of_its_windows(spark):
     root, day = tempfile.mkdtemp(prefix="panes-"), window_rankings.DAY
     spark.createDataFrame([(d * day + 5, "w", 1, d) for d in range(9)], "pane long, word string, n long, day long").write.partitionBy("day").parquet(f"{root}/panes")
