@@ -150,9 +150,12 @@ def ranked_word_windows(spark: SparkSession, log_path: str, root: str, size: str
     rows = ledger.read_output(spark, "ranked", schema=ranked_schema)
     # Windows that have ended since the last batch.
     late = ledger.read_output(spark, "open", latest_only=True, schema="ws long, ended boolean").where(~F.col("ended") & (F.col("ws") <= now_us() - size_us)).select("ws")
+    again = (commits := ledger.commits(spark)) is not None and commits.count() > 1
     if not late.isEmpty():
+        again = True
         panes = panes_around(ledger.read_output(spark, "panes", schema=panes_schema), late, size_us)
         rows = rows.unionByName(ranked(panes, late, 1 << 62))
-    newest = F.max("ranked_in").over(Window.partitionBy("ws"))
-    return rows.withColumn("_newest", newest).filter("ranked_in = _newest").withColumn("window_start", instant(F.col("ws"))) \
+    if again:  # a single batch ranks each window once
+        rows = rows.withColumn("_newest", F.max("ranked_in").over(Window.partitionBy("ws"))).filter("ranked_in = _newest")
+    return rows.withColumn("window_start", instant(F.col("ws"))) \
         .withColumn("window_end", instant(F.col("ws") + F.lit(size_us))).select(*columns)
