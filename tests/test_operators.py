@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,29 @@ def test_word_tokens_are_ascii_only(spark):
     assert [r.t for r in df.select(word_tokens("s").alias("t")).collect()] == [["caf", "a_b"], [], []]
 
 
+def test_word_tokens_keep_letters_digits_and_underscores_only(spark):
+    codes = [*range(1, 0x250), 0x2028, 0x212A, 0xFF21, 0x1F600]
+    df = spark.createDataFrame([(c, f"x{chr(c)}y") for c in codes], "c int, s string")
+    joined = {r.c for r in df.where(F.size(word_tokens("s")) == 1).collect()}
+    # The Kelvin sign's lower case is an ordinary k.
+    assert joined == {c for c in range(128) if chr(c).isalnum() or chr(c) == "_"} | {0x212A}
+
+
+def test_word_tokens_take_about_as_long_as_a_split_on_white_space(spark):
+    # Made-up lines of ten words.
+    lines = spark.range(400_000).select(F.concat(F.lit("stroul, giondclil "), F.repeat(F.concat(F.hex("id"), F.lit(" wenbroux ")), 4)).alias("s")).persist()
+    lines.count()
+
+    def seconds(tokens):
+        start = time.perf_counter()
+        lines.select(tokens).write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - start
+
+    words, spaces = (min(seconds(t) for _ in range(3)) for t in (word_tokens("s"), word_tokens("s", r"\s+")))
+    lines.unpersist()
+    assert words < 4 * spaces
+
+
 def test_decode_and_trim_bodies(spark):
     # Made-up bodies: padding, an invalid UTF-8 byte and a trailing control byte.
     df = spark.createDataFrame([(b"\t a \n",), (b"\xff ok\x01",), (None,)], "b binary")
